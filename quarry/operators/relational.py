@@ -116,3 +116,18 @@ def key_coverage(left: DataFrame, right: DataFrame, key_expr_left: Column, key_e
             .when(F.col(lc).isNotNull(), F.lit(labels[0])).otherwise(F.lit(labels[1])))
     return j.select(key_name, side.alias("side"), F.coalesce(lc, F.lit(0)).alias(lc),
                     F.coalesce(rc, F.lit(0)).alias(rc))
+
+
+def exact_quantile_lower(df: DataFrame, col: str, q: float):
+    """Exact ``q``-quantile of ``col``, taking the lower neighbour (0-based position floor((n-1)q)).
+
+    Rows are numbered through range partitions (see :func:`dense_keys`), so no
+    task or buffer ever holds all values; only the scalar reaches the driver.
+    """
+    values = df.select(col).where(F.col(col).isNotNull())
+    n = values.count()
+    if n == 0:
+        return None
+    k = int((n - 1) * q) + 1
+    numbered = dense_keys(values, [col], "__pos")
+    return numbered.where(F.col("__pos") == k).select(col).first()[0]
