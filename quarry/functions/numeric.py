@@ -22,3 +22,9 @@ def safe_ratio(a, b) -> Column:
     ca = F.col(a) if isinstance(a, str) else a
     cb = F.col(b) if isinstance(b, str) else b
     return F.try_divide(ca, cb)
+
+
+def exact_mean(x) -> Column:
+    """Mean computed in decimal(28,12), so a later round is not preceded by a coarser one."""
+    c = F.col(x) if isinstance(x, str) else x
+    return F.avg(c.cast("decimal(28,12)"))

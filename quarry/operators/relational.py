@@ -131,3 +131,20 @@ def exact_quantile_lower(df: DataFrame, col: str, q: float):
     k = int((n - 1) * q) + 1
     numbered = dense_keys(values, [col], "__pos")
     return numbered.where(F.col("__pos") == k).select(col).first()[0]
+
+
+def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, name: str = "position",
+                    salt_buckets: int = 32) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, numbered 1..n (ties take separate positions).
+
+    Two stages keep a hot group from landing in one sorting task: rows are
+    first cut to their top ``n`` within (group, salt) buckets, then the at most
+    ``n * salt_buckets`` survivors per group are ranked. ``order`` should be
+    total for the positions to be deterministic.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
+    staged = df.withColumn("__salt", salt)
+    first = staged.withColumn("__r", F.row_number().over(Window.partitionBy(*keys, "__salt").orderBy(*order)))
+    survivors = first.where(F.col("__r") <= n).drop("__r", "__salt")
+    ranked = survivors.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
+    return ranked.where(F.col(name) <= n)
