@@ -301,8 +301,9 @@ def mart_json_export(spark: SparkSession, root: str) -> DataFrame:
     """
     mart = (monthly_sales_of(clean_orders_of(spark, root)).where(F.col("grain") == "total")
             .select("month", "transactions", "total_quantity", "revenue", "avg_sale"))
+    from quarry.sources.files import export_json
     path = f"{new_run_dir(spark, 'mart-export')}/monthly_sales_json"
-    mart.orderBy("month").coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    export_json(mart.coalesce(1), path, ["month"])
     back = spark.read.schema(mart.schema).json(path)
     return back.select(F.row_number().over(Window.orderBy("month")).cast("int").alias("position"), *mart.columns)
 

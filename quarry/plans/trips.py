@@ -17,6 +17,7 @@ from quarry import tables
 from quarry.functions import utc_date, wall_clock
 from quarry.operators.relational import top_n_per_group
 from quarry.session import new_run_dir, write_table
+from quarry.sources.files import compact, write_partitioned
 
 KM_PER_MILE = 1.60934
 # Distance bands in miles: (upper bound, label); the rest is long.
@@ -95,12 +96,6 @@ def trip_describe(spark: SparkSession, root: str) -> DataFrame:
     return describe(_trips(spark, root), ["trip_distance", "fare_amount", "total_amount", "passenger_count"])
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Write one directory per value of ``by``; rows are clustered by those columns first so each
-    task writes few files."""
-    df.repartition(*[F.col(c) for c in by]).write.mode("overwrite").partitionBy(*by).parquet(path)
-
-
 def trips_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     """Write trips by UTC year and month and read March 2026 back (other months are pruned)."""
     path = f"{new_run_dir(spark, 'trips-partitioned')}/trips"
@@ -111,15 +106,6 @@ def trips_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     return back.where((F.col("year") == 2026) & (F.col("month") == 3)).select(*TRIP_COLUMNS, "year", "month")
 
 
-def compact(spark: SparkSession, src: str, dst: str, rows_per_file: int = ROWS_PER_FILE,
-            target_files: int | None = None) -> DataFrame:
-    """Rewrite the table at ``src`` as few files of at most ``rows_per_file`` rows; rows unchanged."""
-    df = spark.read.parquet(src)
-    n = target_files or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
-    df.repartition(n).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(dst)
-    return spark.read.parquet(dst)
-
-
 def medallion(raw: DataFrame, run_dir: str) -> DataFrame:
     """Bronze (all rows), silver (valid trips), rejected rows and daily gold; returns gold."""
     bronze = write_table(raw, f"{run_dir}/bronze")
