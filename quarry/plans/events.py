@@ -16,7 +16,8 @@ from quarry.functions import epoch_bin, local_date, money, seconds_between
 from quarry.operators.relational import broadcast_if_bounded, exact_quantile_lower, first_per_key
 from quarry.session import new_run_dir, write_table
 from quarry.streaming.events import (ACCEPTED_EVENT_TYPES, CANCELLED, CREATED, dedupe_events, late_flag, line_amount,
-                                     live_summary, parse_order_payload, validate_events)
+                                     live_summary, live_totals, parse_order_payload, read_event_stream, reconcile,
+                                     run_event_worker, validate_events)
 
 # Orders above this amount (EUR) raise an alert; an equal amount does not.
 ALERT_LIMIT_EUR = 100.00
@@ -61,21 +62,32 @@ def order_event_validation(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def run_worker(spark: SparkSession, root: str) -> str:
+    """Run the streaming event worker over the event log twice (a stop and a restart); returns its folder."""
+    run_dir = new_run_dir(spark, "event-worker")
+    for _ in range(2):
+        run_event_worker(read_event_stream(spark, root.rstrip("/"), "order_events.parquet"), f"{run_dir}/tables",
+                         f"{run_dir}/checkpoint")
+    return f"{run_dir}/tables"
+
+
 def order_event_worker(spark: SparkSession, root: str) -> DataFrame:
-    """The event worker's live per-store, per-product summary, with its side tables written.
+    """The worker's live per-store, per-product summary after the stream has consumed the log.
 
-    Dead letters, the order fact and late-event records are written from one
-    stored validation result, so the log is parsed once.
+    The worker also keeps dead letters, the order fact and late-event records,
+    each partitioned by micro-batch so a restart never double counts.
     """
-    run_dir = new_run_dir(spark, "event-worker")
-    v = write_table(validated(spark, root), f"{run_dir}/validated_events")
-    write_table(v.where(~F.col("is_valid")).select("event_id", "event_type", "payload", "reason"),
-                f"{run_dir}/dead_letters")
-    fact = write_table(v.where("is_valid").select("event_id", "event_sequence", "order_id", "store_id", "product_id",
-                                                  "quantity", "unit_price_eur", "event_time", "processed_at",
-                                                  late_flag().alias("is_late")), f"{run_dir}/order_fact")
-    write_table(late_events_of(v), f"{run_dir}/late_events")
-    return live_summary(fact)
+    tables_dir = run_worker(spark, root)
+    return live_summary(spark.read.parquet(f"{tables_dir}/order_fact"))
+
+
+def live_vs_batch_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """The worker's live totals (sum of per-batch partials) against a batch rebuild from its fact."""
+    tables_dir = run_worker(spark, root)
+    live = live_totals(spark.read.parquet(f"{tables_dir}/live_partials"))
+    rebuilt = live_summary(spark.read.parquet(f"{tables_dir}/order_fact"))
+    return reconcile(live, rebuilt, ["store_id", "product_id"],
+                     ["event_count", "total_quantity", "total_amount", "last_event_time"])
 
 
 def late_events_of(deduped: DataFrame) -> DataFrame:

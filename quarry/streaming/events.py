@@ -117,3 +117,97 @@ def live_summary(valid: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum(line_amount()).cast("decimal(18,2)").alias("total_amount"),
         F.max("event_time").alias("last_event_time"))
+
+
+# --------------------------------------------------------------------------- streaming worker
+
+EVENT_SCHEMA = ("event_id string, event_sequence bigint, event_type string, event_key string, "
+                "event_time timestamp, payload string, processed_at timestamp")
+
+
+def read_event_stream(spark, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None):
+    """Stream order events from Parquet files in ``folder`` (locally standing in for the queue)."""
+    r = spark.readStream.schema(EVENT_SCHEMA).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(folder)
+
+
+def _earlier(spark, path: str, batch_id: int):
+    """Rows of earlier micro-batches stored at ``path`` (partitioned by batch_id), or None."""
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def apply_event_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Apply one micro-batch of order events to the worker's tables.
+
+    Every output is partitioned by ``batch_id`` and a batch rewrites only its
+    own partition, so a batch replayed after a restart replaces what it wrote
+    before: each event counts once. Events already processed by earlier batches
+    and orders already created are recognised from the stored tables.
+    """
+    spark = batch.sparkSession
+    fresh = first_per_key(batch, ["event_id"], ["event_sequence"])
+    seen = _earlier(spark, f"{out}/processed", batch_id)
+    if seen is not None:
+        fresh = fresh.join(seen.select("event_id").distinct(), "event_id", "left_anti")
+    parsed = parse_order_payload(fresh)
+    orders = _earlier(spark, f"{out}/order_fact", batch_id)
+    if orders is not None:
+        known = orders.select(F.col("order_id").alias("__known")).distinct()
+        parsed = (parsed.join(known, parsed["order_id"] == known["__known"], "left")
+                  .withColumn("reason", F.when(F.col("is_valid") & F.col("__known").isNotNull(),
+                                               F.lit("duplicate_order_id")).otherwise(F.col("reason")))
+                  .withColumn("is_valid", F.col("reason").isNull()).drop("__known"))
+    parsed = flag_repeated_orders(parsed)
+    _write_batch(parsed, f"{out}/processed", batch_id)
+    stored = spark.read.parquet(f"{out}/processed").where(F.col("batch_id") == batch_id).drop("batch_id")
+    valid = stored.where("is_valid")
+    _write_batch(valid.select("event_id", "event_sequence", "order_id", "store_id", "product_id", "quantity",
+                              "unit_price_eur", "event_time", "processed_at", late_flag().alias("is_late")),
+                 f"{out}/order_fact", batch_id)
+    _write_batch(stored.where(~F.col("is_valid")).select("event_id", "event_type", "payload", "reason"),
+                 f"{out}/dead_letters", batch_id)
+    _write_batch(stored.where(late_flag()).select(
+        "event_id", "event_type", "event_key", "event_time", "processed_at",
+        seconds_between("event_time", "processed_at").alias("delay_seconds")), f"{out}/late_events", batch_id)
+    _write_batch(live_summary(valid), f"{out}/live_partials", batch_id)
+
+
+def run_event_worker(events: DataFrame, out: str, checkpoint: str) -> None:
+    """Run the worker stream to completion (``availableNow``); rerunning resumes at the checkpoint."""
+    q = (events.writeStream.foreachBatch(lambda df, bid: apply_event_batch(df, bid, out))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def live_totals(partials: DataFrame) -> DataFrame:
+    """The live per-store, per-product totals: the sum of every micro-batch's partial totals."""
+    return partials.groupBy("store_id", "product_id").agg(
+        F.sum("event_count").cast("bigint").alias("event_count"),
+        F.sum("total_quantity").cast("bigint").alias("total_quantity"),
+        F.sum("total_amount").cast("decimal(18,2)").alias("total_amount"),
+        F.max("last_event_time").alias("last_event_time"))
+
+
+def reconcile(live: DataFrame, batch: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Live against batch figures per key; a key on one side only is a mismatch."""
+    lv = live.select(*keys, *[F.col(m).alias(f"live_{m}") for m in measures], F.lit(True).alias("__l"))
+    bt = batch.select(*keys, *[F.col(m).alias(f"batch_{m}") for m in measures], F.lit(True).alias("__b"))
+    j = lv.join(bt, keys, "full")
+    same = F.lit(True)
+    for m in measures:
+        same = same & F.col(f"live_{m}").eqNullSafe(F.col(f"batch_{m}"))
+    status = (F.when(F.col("__l").isNull(), "batch_only").when(F.col("__b").isNull(), "live_only")
+              .when(same, "match").otherwise("mismatch"))
+    return j.withColumn("status", status).drop("__l", "__b")
