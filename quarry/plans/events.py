@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry import tables
 from quarry.functions import epoch_bin, local_date, money, seconds_between
-from quarry.operators.relational import broadcast_if_bounded, exact_quantile_lower, first_per_key
+from quarry.operators.relational import exact_quantile_lower, first_per_key
 from quarry.session import new_run_dir, write_table
 from quarry.streaming.events import (ACCEPTED_EVENT_TYPES, CANCELLED, CREATED, dedupe_events, late_flag, line_amount,
                                      live_summary, live_totals, parse_order_payload, read_event_stream, reconcile,
@@ -26,7 +26,6 @@ BIN_SECONDS = 300
 # Events per micro-batch of the sequence loader, and page size of the backfill reader.
 MICROBATCH_SIZE = 12
 BACKFILL_PAGE = 500
-MAX_STORES_BROADCAST = 1_000_000
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -169,8 +168,7 @@ def latest_store_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def order_event_store_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Valid order events with store name and region from the latest register row (kept when unknown)."""
-    stores = broadcast_if_bounded(latest_store_rows(spark, root).select("store_id", "store_name", "region"),
-                                  MAX_STORES_BROADCAST)
+    stores = latest_store_rows(spark, root).select("store_id", "store_name", "region")
     v = valid_orders(spark, root)
     return v.join(stores, "store_id", "left").select("event_id", "store_id", "store_name", "region", "order_id",
                                                      "product_id", "quantity", "unit_price_eur", "event_time")
@@ -182,7 +180,7 @@ def sales_views_local_date(spark: SparkSession, root: str) -> DataFrame:
     g = v.groupBy("business_date", "store_id").agg(
         F.count_distinct("order_id").alias("orders"), F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum(line_amount()).cast("decimal(18,2)").alias("gross_eur"))
-    stores = broadcast_if_bounded(latest_store_rows(spark, root).select("store_id", "region"), MAX_STORES_BROADCAST)
+    stores = latest_store_rows(spark, root).select("store_id", "region")
     return g.join(stores, "store_id", "left").select(
         "business_date", "store_id", "region", "orders", "total_quantity", "gross_eur",
         money(F.try_divide(F.col("gross_eur"), F.col("orders")), 18, 2).alias("avg_order_eur"))

@@ -4,10 +4,12 @@ The raw order extract is checked against monthly product and store history;
 rows that fail a rule are quarantined with their reasons, and the daily,
 monthly and analytical marts are built from clean rows only.
 
-Scale notes: the histories are dimension-sized (members x snapshots) and are
-written once, then broadcast after a row-count check; without the check
-passing the joins stay shuffle joins that adaptive execution may still turn into
-broadcasts or split when a store is hot. Duplicate-id detection is a grouped
+Scale notes: the histories are dimension-sized (members x snapshots). The
+planner broadcasts them only when their size estimate (exact file sizes once a
+run has written them) is under ``spark.sql.autoBroadcastJoinThreshold``;
+otherwise the as-of joins stay sort-merge joins that adaptive execution still
+turns into broadcasts when the measured side is small, or splits when a store
+is hot. Duplicate-id detection is a grouped
 count (partial aggregation first) joined back on a key whose NULLs are spread,
 so missing ids never pile into one task. All eight rules are evaluated in one
 projection, and clean rows, failures, the overview and the issue summary are
@@ -23,12 +25,10 @@ from quarry import tables
 from quarry.functions import blank_to_null, money
 from quarry.operators.modeling import hour_band, overlapping_versions, scd2_from_snapshots
 from quarry.operators.quality import Rule, explode_failures, failed_rules
-from quarry.operators.relational import (aggregate_with_zeros, broadcast_if_bounded, first_per_key, join_as_of,
-                                         key_coverage, share_of_total, spread_null_key)
+from quarry.operators.relational import (aggregate_with_zeros, first_per_key, join_as_of, key_coverage,
+                                         share_of_total, spread_null_key)
 from quarry.session import new_run_dir, write_table
 
-# Largest history (rows) that is broadcast to every executor.
-MAX_BROADCAST_VERSIONS = 2_000_000
 # Allowed distance between an order's unit price and the catalog base price, EUR (inclusive).
 PRICE_TOLERANCE_EUR = 2.00
 
@@ -92,8 +92,8 @@ def evaluate_orders(orders_raw: DataFrame, products: DataFrame, stores: DataFram
                         "base_price_eur", F.col("valid_from").alias("p_from"), F.col("valid_to").alias("p_to"))
     s = stores.select(F.col("store_id").alias("s_id"), "store_version_key", "store_name", "city", "region",
                       F.col("valid_from").alias("s_from"), F.col("valid_to").alias("s_to"))
-    p = broadcast_if_bounded(p, MAX_BROADCAST_VERSIONS)
-    s = broadcast_if_bounded(s, MAX_BROADCAST_VERSIONS)
+    p = p
+    s = s
     m = join_as_of(base, p, "product_id_clean", "p_id", "order_date", "p_from", "p_to")
     m = join_as_of(m, s, "store_id_clean", "s_id", "order_date", "s_from", "s_to")
 
@@ -183,9 +183,10 @@ def _histories(spark: SparkSession, root: str, run_dir: str | None):
     return orders, products, stores, run_dir
 
 
-def evaluated_orders(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    orders, products, stores, _ = _histories(spark, root, run_dir)
-    return evaluate_orders(orders, products, stores)
+def evaluated_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluated orders as one lazy plan (histories computed inline, nothing written)."""
+    orders, psnap, ssnap = _inputs(spark, root)
+    return evaluate_orders(orders, product_history(psnap), store_history(ssnap))
 
 
 def clean_orders_of(spark: SparkSession, root: str) -> DataFrame:
@@ -367,7 +368,7 @@ def order_last_known_price(spark: SparkSession, root: str) -> DataFrame:
     o = tables.read(spark, root, "orders_raw").withColumn("pid", F.trim("product_id"))
     h = product_history_job(spark, root).select(F.col("product_id").alias("h_id"), "valid_from", "valid_to",
                                                   "base_price_eur")
-    j = join_as_of(o, broadcast_if_bounded(h, MAX_BROADCAST_VERSIONS), "pid", "h_id", "order_date")
+    j = join_as_of(o, h, "pid", "h_id", "order_date")
     return j.select("staging_row_id", F.col("pid").alias("product_id"), "order_date", "unit_price_eur",
                     F.col("valid_from").alias("snapshot_month"), "base_price_eur",
                     (F.col("unit_price_eur") - F.col("base_price_eur")).cast("decimal(11,2)").alias("price_gap"))

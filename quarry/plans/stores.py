@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry import tables
 from quarry.functions import exact_mean, money
-from quarry.operators.relational import broadcast_if_bounded, first_per_key
+from quarry.operators.relational import first_per_key
 
 # Revenue per visitor (EUR) of one hour: high from 30, medium from 20, on the unrounded ratio.
 HOURLY_LEVELS = [(30, "high"), (20, "medium")]
@@ -40,7 +40,7 @@ def hourly_efficiency(store_hours: DataFrame, store_snaps: DataFrame) -> DataFra
     dow = F.dayofweek("measured_at") - 1
     latest = first_per_key(store_snaps.select("store_id", "snapshot_month", "store_name", "region"),
                            ["store_id"], ["snapshot_month"], descending=True).drop("snapshot_month")
-    j = h.join(broadcast_if_bounded(latest, 1_000_000), "store_id", "left")
+    j = h.join(latest, "store_id", "left")
     return j.select(
         "store_id", "measured_at", "store_name", "region", "visitors", "revenue_eur",
         money(ratio, 12, 2).alias("revenue_per_visitor"), _level(ratio, HOURLY_LEVELS).alias("level"),
@@ -86,3 +86,44 @@ def store_daily_efficiency(spark: SparkSession, root: str) -> DataFrame:
 
 def store_best_hours(spark: SparkSession, root: str) -> DataFrame:
     return best_hours(store_efficiency_run_of(spark, root))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+STORE_HOURLY_SQL_CTE = """
+WITH h AS (SELECT DISTINCT ON (store_id, measured_at) * FROM store_hours WHERE visitors > 0 AND revenue_eur > 0),
+s AS (SELECT DISTINCT ON (store_id) store_id, store_name, region FROM store_snapshots ORDER BY store_id, snapshot_month DESC),
+r AS (
+  SELECT h.store_id, h.measured_at, s.store_name, s.region, h.visitors, h.revenue_eur,
+         CAST(((2 * CAST(h.revenue_eur * 100 AS BIGINT) + h.visitors) // (2 * h.visitors)) / 100.0 AS DECIMAL(12,2))
+           AS revenue_per_visitor,
+         CASE WHEN CAST(h.revenue_eur * 100 AS BIGINT) >= 3000 * h.visitors THEN 'high'
+              WHEN CAST(h.revenue_eur * 100 AS BIGINT) >= 2000 * h.visitors THEN 'medium' ELSE 'low' END AS level,
+         CAST(hour(h.measured_at) AS INTEGER) AS hour, CAST(dayofweek(h.measured_at) AS INTEGER) AS weekday,
+         dayofweek(h.measured_at) IN (0, 6) AS is_weekend,
+         CASE WHEN hour(h.measured_at) BETWEEN 8 AND 11 THEN 'morning' WHEN hour(h.measured_at) BETWEEN 12 AND 15 THEN 'midday'
+              WHEN hour(h.measured_at) BETWEEN 16 AND 19 THEN 'afternoon' WHEN hour(h.measured_at) BETWEEN 20 AND 21 THEN 'evening'
+              ELSE 'other' END AS daypart
+  FROM h LEFT JOIN s USING (store_id))
+"""
+
+STORE_EFFICIENCY_RUN_SQL = STORE_HOURLY_SQL_CTE + "SELECT * FROM r"
+
+STORE_DAILY_EFFICIENCY_SQL = STORE_HOURLY_SQL_CTE + """
+SELECT store_id, CAST(measured_at AS DATE) AS sales_date, COUNT(*) AS hours, CAST(SUM(visitors) AS BIGINT) AS visitors,
+       CAST(SUM(revenue_eur) AS DECIMAL(14,2)) AS revenue_eur,
+       CAST(ROUND(AVG(revenue_per_visitor), 2) AS DECIMAL(12,2)) AS avg_revenue_per_visitor,
+       CASE WHEN ROUND(AVG(revenue_per_visitor), 2) >= 28 THEN 'high' WHEN ROUND(AVG(revenue_per_visitor), 2) >= 22 THEN 'medium'
+            ELSE 'low' END AS level
+FROM r GROUP BY 1, 2
+"""
+
+STORE_BEST_HOURS_SQL = STORE_HOURLY_SQL_CTE + """
+SELECT store_id, hour,
+       CAST(ROUND(AVG(visitors::DECIMAL(28,12)) FILTER (WHERE NOT is_weekend), 2) AS DECIMAL(12,2)) AS weekday_avg_visitors,
+       CAST(ROUND(AVG(visitors::DECIMAL(28,12)) FILTER (WHERE is_weekend), 2) AS DECIMAL(12,2)) AS weekend_avg_visitors,
+       CAST(ROUND(AVG(revenue_eur) FILTER (WHERE NOT is_weekend), 2) AS DECIMAL(14,2)) AS weekday_avg_revenue,
+       CAST(ROUND(AVG(revenue_eur) FILTER (WHERE is_weekend), 2) AS DECIMAL(14,2)) AS weekend_avg_revenue,
+       CAST(ROUND(AVG(revenue_per_visitor), 2) AS DECIMAL(12,2)) AS avg_revenue_per_visitor
+FROM r GROUP BY 1, 2
+"""

@@ -128,3 +128,51 @@ def approx_trip_profile(spark: SparkSession, root: str) -> DataFrame:
     from quarry.operators.quality import profile
     p = profile(_trips(spark, root), exact_distinct=False, rsd=0.05)
     return p.withColumnRenamed("distinct_count", "approx_distinct")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+TRIP_DISTANCE_BANDS_SQL = """
+SELECT pickup_zip, CASE WHEN trip_distance < 2 THEN 'short' WHEN trip_distance < 5 THEN 'medium' ELSE 'long' END AS distance_band,
+       COUNT(*) AS trips, AVG(fare_amount) AS avg_fare, AVG(trip_distance) * 1.60934 AS avg_distance_km
+FROM trips WHERE fare_amount > 0 AND trip_distance > 0 AND pickup_zip IS NOT NULL GROUP BY ALL
+"""
+
+HOLIDAY_EFFECT_SQL = """
+SELECT CAST(timezone('UTC', pickup_ts) AS DATE) IN ('2026-01-01','2026-02-24','2026-04-03','2026-04-05','2026-05-01',
+       '2026-05-24','2026-06-23','2026-06-24') AS is_holiday, COUNT(*) AS trips, AVG(fare_amount) AS avg_fare,
+       AVG(total_amount) AS avg_total
+FROM trips GROUP BY ALL
+"""
+
+TOP_FARES_PER_ZIP_SQL = """
+SELECT pickup_zip, position, fare_amount, pickup_ts, trip_distance FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY pickup_zip ORDER BY fare_amount DESC, pickup_ts, dropoff_ts, trip_distance,
+         total_amount) AS INTEGER) AS position FROM trips WHERE pickup_zip IS NOT NULL) WHERE position <= 3
+"""
+
+DAILY_TRIP_CHANGE_SQL = """
+WITH d AS (SELECT pickup_zip, CAST(timezone('UTC', pickup_ts) AS DATE) AS day, COUNT(*) AS trips
+           FROM trips WHERE pickup_zip IS NOT NULL GROUP BY ALL)
+SELECT pickup_zip, day, trips, LAG(trips) OVER (PARTITION BY pickup_zip ORDER BY day) AS previous_trips,
+       trips - LAG(trips) OVER (PARTITION BY pickup_zip ORDER BY day) AS change FROM d
+"""
+
+FIRST_LAST_TRIP_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', pickup_ts) AS DATE) AS day,
+       MIN(pickup_ts) AS first_pickup_ts, arg_min(fare_amount, (epoch_us(pickup_ts), -fare_amount)) AS first_fare,
+       MAX(pickup_ts) AS last_pickup_ts, arg_max(fare_amount, (epoch_us(pickup_ts), fare_amount)) AS last_fare
+FROM trips GROUP BY 1
+"""
+
+TAXI_MEDALLION_SQL = """
+SELECT CAST(timezone('UTC', pickup_ts) AS DATE) AS pickup_date, COUNT(*) AS trips, SUM(total_amount) AS revenue,
+       AVG(fare_amount) AS avg_fare, AVG(trip_distance) AS avg_distance,
+       AVG((epoch_us(dropoff_ts) - epoch_us(pickup_ts)) / 60000000.0) AS avg_duration_min
+FROM trips WHERE fare_amount > 0 AND trip_distance > 0 AND dropoff_ts > pickup_ts GROUP BY 1
+"""
+
+TRIPS_PARTITIONED_WRITE_SQL = """
+SELECT *, 2026 AS year, 3 AS month FROM trips
+WHERE year(timezone('UTC', pickup_ts)) = 2026 AND month(timezone('UTC', pickup_ts)) = 3
+"""

@@ -3,9 +3,10 @@ extract, rebuilding a star from normalized order tables, and ranked country figu
 
 These take DataFrames (the callers bind them to concrete tables). Surrogate
 keys come from range partitions plus per-partition offsets, never from a
-global single-task ``row_number``; small dimensions are broadcast only after
-a row-count check, and the fact-to-header join, the one big-to-big join,
-stays a shuffle join on the order key.
+global single-task ``row_number``; dimensions are broadcast only when the
+planner's size estimate is under ``spark.sql.autoBroadcastJoinThreshold`` (or
+adaptive execution measures them under it at runtime), and the fact-to-header
+join, the one big-to-big join, stays a shuffle join on the order key.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import broadcast_if_bounded, dense_keys
+from quarry.operators.relational import dense_keys
 
-MAX_DIMENSION_BROADCAST = 5_000_000
 
 
 def build_dimension(df: DataFrame, natural_key: Sequence[str], attrs: Sequence[str], key_name: str) -> DataFrame:
@@ -38,7 +38,7 @@ def build_fact(facts: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str],
     """
     out = facts
     for dim, nk, key in dims:
-        lookup = broadcast_if_bounded(dim.select(key, *nk), MAX_DIMENSION_BROADCAST)
+        lookup = dim.select(key, *nk)
         out = out.join(lookup, list(nk), "inner").drop(*nk)
     return out
 
@@ -58,14 +58,14 @@ def category_totals(lines: DataFrame, products: DataFrame, product_key: str, cat
     give the same totals.
     """
     rev = lines.select(product_key, F.col("__revenue"))
-    prod = broadcast_if_bounded(products.select(product_key, category), MAX_DIMENSION_BROADCAST)
+    prod = products.select(product_key, category)
     star = rev.join(prod, product_key).groupBy(category).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("__revenue").cast("decimal(24,2)").alias("revenue_star"))
     cats = dense_keys(products.select(category).where(F.col(category).isNotNull()).distinct(), [category],
                       "category_key")
     snow_prod = products.select(product_key, category).join(F.broadcast(cats), category).select(product_key,
                                                                                                   "category_key")
-    snow = (rev.join(broadcast_if_bounded(snow_prod, MAX_DIMENSION_BROADCAST), product_key).groupBy("category_key")
+    snow = (rev.join(snow_prod, product_key).groupBy("category_key")
             .agg(F.sum("__revenue").cast("decimal(24,2)").alias("revenue_snowflake"))
             .join(F.broadcast(cats), "category_key").drop("category_key"))
     return star.join(snow, category, "full").select(category, "lines", "revenue_star", "revenue_snowflake")
@@ -116,12 +116,12 @@ def star_from_oltp(lines: DataFrame, headers: DataFrame, customers: DataFrame, a
     (order_id, customer_id, order_date, status), ``customers`` (customer_id, customer_name, segment),
     ``addresses`` (customer_id, is_primary_billing, country, region), ``products`` (product_id,
     product_name, category, brand), ``stores`` (store_id, store_name, store_country).
-    Lines meet headers in a shuffle join on the order id (both sides are large); the
-    other tables are joined after a size check decides between broadcast and shuffle.
+    Lines meet headers in a shuffle join on the order id (both sides are large); for the
+    other tables the planner's size check decides between broadcast and shuffle.
     """
     billing = addresses.where(F.col("is_primary_billing")).drop("is_primary_billing")
     fact = lines.join(headers, "order_id")
     for dim, key in [(customers, "customer_id"), (billing, "customer_id"), (products, "product_id"),
                      (stores, "store_id")]:
-        fact = fact.join(broadcast_if_bounded(dim, MAX_DIMENSION_BROADCAST), key, "left")
+        fact = fact.join(dim, key, "left")
     return fact.withColumn("revenue", line_revenue("extended_price", "discount"))
