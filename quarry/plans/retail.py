@@ -533,7 +533,7 @@ MONTHLY_SALES_SQL = EVALUATED_SQL_CTE + """
 )
 SELECT grain, month, group_value, COUNT(*) AS transactions, CAST(SUM(quantity) AS BIGINT) AS total_quantity,
        CAST(SUM(line_amount_eur) AS DECIMAL(18,2)) AS revenue,
-       CAST(ROUND(SUM(line_amount_eur) / COUNT(*), 2) AS DECIMAL(18,2)) AS avg_sale
+       CAST(((2 * CAST(SUM(line_amount_eur) * 100 AS BIGINT) + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS DECIMAL(18,2)) AS avg_sale
 FROM g GROUP BY ALL
 """
 
@@ -554,3 +554,68 @@ ORDER_ID_UNIQUE_CHECK_SQL = """
 SELECT TRIM(order_id) AS order_id, COUNT(*) AS occurrences, COUNT(DISTINCT loaded_at) AS distinct_loads
 FROM orders_raw WHERE NULLIF(TRIM(order_id), '') IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1
 """
+
+ORDER_LAST_KNOWN_PRICE_SQL = """
+SELECT o.staging_row_id, TRIM(o.product_id) AS product_id, o.order_date, o.unit_price_eur, s.snapshot_month, s.base_price_eur,
+       CAST(o.unit_price_eur - s.base_price_eur AS DECIMAL(11,2)) AS price_gap
+FROM orders_raw o LEFT JOIN LATERAL (
+  SELECT snapshot_month, base_price_eur FROM product_snapshots p
+  WHERE p.product_id = TRIM(o.product_id) AND p.snapshot_month <= o.order_date ORDER BY snapshot_month DESC LIMIT 1) s ON TRUE
+"""
+
+STORE_DIMENSION_COVERAGE_SQL = """
+WITH o AS (SELECT LOWER(TRIM(store_id)) AS k, COUNT(*) AS n FROM orders_raw WHERE NULLIF(TRIM(store_id), '') IS NOT NULL GROUP BY 1),
+r AS (SELECT LOWER(TRIM(store_id)) AS k, COUNT(*) AS n FROM store_snapshots WHERE NULLIF(TRIM(store_id), '') IS NOT NULL GROUP BY 1)
+SELECT COALESCE(o.k, r.k) AS store_key,
+       CASE WHEN o.k IS NOT NULL AND r.k IS NOT NULL THEN 'both' WHEN o.k IS NOT NULL THEN 'orders_only' ELSE 'register_only' END AS side,
+       COALESCE(o.n, 0) AS order_rows, COALESCE(r.n, 0) AS register_rows
+FROM o FULL JOIN r ON o.k = r.k
+"""
+
+PRODUCT_DIMENSION_KEYS_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY product_id COLLATE "C") AS product_key, product_id, TRIM(product_name) AS product_name, category
+FROM (SELECT DISTINCT ON (product_id) * FROM product_snapshots ORDER BY product_id, snapshot_month DESC)
+"""
+
+DATE_DIMENSION_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date, year(d) AS year, quarter(d) AS quarter,
+       month(d) AS month, day(d) AS day, dayofyear(d) AS day_of_year, weekofyear(d) AS iso_week, isodow(d) AS iso_weekday,
+       strftime(d, '%A') AS day_name, strftime(d, '%B') AS month_name, isodow(d) >= 6 AS is_weekend, isodow(d) < 6 AS is_workday
+FROM range((SELECT MIN(order_date) FROM orders_raw), (SELECT MAX(order_date) FROM orders_raw) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+"""
+
+STORE_CHANGES_SCD2_SQL = """
+WITH s AS (SELECT DISTINCT ON (store_id, snapshot_month) * FROM store_snapshots),
+c AS (SELECT *, LAG(store_name) OVER w AS pn, LAG(city) OVER w AS pc, LAG(region) OVER w AS pr,
+             ROW_NUMBER() OVER w AS rn FROM s WINDOW w AS (PARTITION BY store_id ORDER BY snapshot_month)),
+k AS (SELECT * FROM c WHERE rn = 1 OR store_name IS DISTINCT FROM pn OR city IS DISTINCT FROM pc OR region IS DISTINCT FROM pr)
+SELECT store_id, CAST(ROW_NUMBER() OVER (PARTITION BY store_id ORDER BY snapshot_month) AS INTEGER) AS version_no, store_name,
+       city, region, snapshot_month AS valid_from,
+       COALESCE(CAST(LEAD(snapshot_month) OVER (PARTITION BY store_id ORDER BY snapshot_month) - INTERVAL 1 DAY AS DATE),
+                DATE '9999-12-31') AS valid_to,
+       LEAD(snapshot_month) OVER (PARTITION BY store_id ORDER BY snapshot_month) IS NULL AS is_current
+FROM k
+"""
+
+PRODUCTS_WITH_ZERO_SALES_SQL = EVALUATED_SQL_CTE + """
+SELECT m.product_id, COUNT(c.staging_row_id) AS orders, CAST(COALESCE(SUM(c.quantity), 0) AS BIGINT) AS total_quantity,
+       CAST(COALESCE(SUM(c.line_amount_eur), 0) AS DECIMAL(18,2)) AS revenue
+FROM (SELECT DISTINCT product_id FROM product_snapshots) m LEFT JOIN c ON c.product_id = m.product_id GROUP BY m.product_id
+"""
+
+REGIONAL_RUNNING_TOTAL_SQL = EVALUATED_SQL_CTE + """
+SELECT region, order_date, CAST(SUM(line_amount_eur) AS DECIMAL(18,2)) AS daily_revenue,
+       CAST(SUM(SUM(line_amount_eur)) OVER (PARTITION BY region ORDER BY order_date) AS DECIMAL(22,2)) AS running_revenue
+FROM c GROUP BY region, order_date
+"""
+
+SALES_BREAKDOWN_SQL = EVALUATED_SQL_CTE + """
+SELECT CAST(isodow(order_date) AS INTEGER) AS weekday,
+       CASE WHEN hour(timezone('UTC', source_updated_at)) BETWEEN 6 AND 11 THEN 'morning'
+            WHEN hour(timezone('UTC', source_updated_at)) BETWEEN 12 AND 13 THEN 'noon'
+            WHEN hour(timezone('UTC', source_updated_at)) BETWEEN 14 AND 17 THEN 'afternoon'
+            WHEN hour(timezone('UTC', source_updated_at)) BETWEEN 18 AND 22 THEN 'evening' ELSE 'night' END AS hour_band,
+       COUNT(*) AS transactions, CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(line_amount_eur) AS DECIMAL(18,2)) AS revenue,
+       CAST(ROUND(100 * SUM(line_amount_eur) / SUM(SUM(line_amount_eur)) OVER (), 1) AS DECIMAL(5,1)) AS revenue_share_pct
+FROM c GROUP BY 1, 2
+"""
