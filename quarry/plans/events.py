@@ -253,3 +253,117 @@ def event_microbatch_load(spark: SparkSession, root: str) -> DataFrame:
     write_table(audit, f"{run_dir}/load_audit")
     write_table(audit.agg(F.max("cursor").alias("cursor")), f"{run_dir}/cursor")
     return fact.drop("batch_no")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+VALIDATED_SQL_CTE = """
+WITH d AS (SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY event_sequence) AS rn
+                                       FROM order_events) WHERE rn = 1),
+p AS (SELECT *, COALESCE(json_valid(payload), FALSE) AS ok_json,
+             CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.order_id') END AS order_id,
+             CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.store_id') END AS store_id,
+             CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.product_id') END AS product_id,
+             CASE WHEN json_valid(payload) AND json_type(payload, '$.quantity') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                  AND abs(CAST(json_extract(payload, '$.quantity') AS DOUBLE)) < 2e9
+                  THEN CAST(trunc(CAST(json_extract(payload, '$.quantity') AS DOUBLE)) AS INTEGER) END AS quantity,
+             CASE WHEN json_valid(payload) THEN TRY_CAST(json_extract_string(payload, '$.unit_price_eur') AS DECIMAL(38,18))
+                  END AS price
+      FROM d),
+r AS (SELECT *, CASE WHEN NOT ok_json THEN 'invalid_json'
+                     WHEN event_type IS DISTINCT FROM 'order_created' THEN 'unsupported_event_type'
+                     WHEN order_id IS NULL OR trim(order_id) = '' THEN 'missing_order_id'
+                     WHEN store_id IS NULL OR trim(store_id) = '' THEN 'missing_store_id'
+                     WHEN product_id IS NULL OR trim(product_id) = '' THEN 'missing_product_id'
+                     WHEN quantity IS NULL OR quantity <= 0 THEN 'invalid_quantity'
+                     WHEN price IS NULL OR price <= 0 THEN 'invalid_price' END AS reason0
+      FROM p),
+f AS (SELECT order_id AS foid, MIN(event_sequence) AS first_seq FROM r WHERE reason0 IS NULL GROUP BY order_id),
+v AS (SELECT r.*, CASE WHEN reason0 IS NULL AND event_sequence > first_seq THEN 'duplicate_order_id' ELSE reason0 END AS reason,
+             TRY_CAST(round_even(price, 2) AS DECIMAL(10,2)) AS unit_price_eur
+      FROM r LEFT JOIN f ON r.order_id = f.foid AND r.reason0 IS NULL),
+ok AS (SELECT * FROM v WHERE reason IS NULL)
+"""
+
+ORDER_EVENT_VALIDATION_SQL = VALIDATED_SQL_CTE + """
+SELECT event_id, event_sequence, reason IS NULL AS is_valid, reason, order_id, store_id, product_id, quantity, unit_price_eur,
+       payload FROM v
+"""
+
+ORDER_EVENT_WORKER_SQL = VALIDATED_SQL_CTE + """
+SELECT store_id, product_id, COUNT(*) AS event_count, CAST(SUM(quantity) AS BIGINT) AS total_quantity,
+       CAST(SUM(quantity * unit_price_eur) AS DECIMAL(18,2)) AS total_amount, MAX(event_time) AS last_event_time
+FROM ok GROUP BY 1, 2
+"""
+
+ORDER_EVENT_DEDUPE_SQL = VALIDATED_SQL_CTE + "SELECT * FROM d"
+
+LATE_EVENT_LOG_SQL = VALIDATED_SQL_CTE + """
+SELECT event_id, event_type, event_key, event_time, processed_at, (epoch_us(processed_at) - epoch_us(event_time)) / 1e6 AS delay_seconds
+FROM d WHERE epoch_us(processed_at) - epoch_us(event_time) > 120000000
+"""
+
+EVENT_TYPE_ACCEPTED_CHECK_SQL = """
+SELECT event_type, COUNT(*) AS rows, COUNT(DISTINCT event_id) AS events FROM order_events
+WHERE event_type IS NOT NULL AND event_type NOT IN ('order_created', 'order_cancelled') GROUP BY 1
+"""
+
+EVENT_DELIVERY_REPORT_SQL = VALIDATED_SQL_CTE + """
+, c AS (SELECT event_id, COUNT(*) AS copies FROM order_events GROUP BY 1)
+SELECT v.event_type, COALESCE(v.reason, 'valid') AS outcome, CAST(SUM(c.copies) AS BIGINT) AS deliveries,
+       COUNT(*) AS distinct_events, COUNT(*) FILTER (WHERE c.copies > 1) AS redelivered_events
+FROM v JOIN c USING (event_id) GROUP BY 1, 2
+"""
+
+DUAL_TIME_WINDOWS_SQL = VALIDATED_SQL_CTE + """
+, b AS (SELECT 'event_time' AS time_basis, store_id, make_timestamp(epoch_us(event_time) - epoch_us(event_time) % 300000000) AS ws,
+               quantity, quantity * unit_price_eur AS amount FROM ok
+        UNION ALL
+        SELECT 'processing_time', store_id, make_timestamp(epoch_us(processed_at) - epoch_us(processed_at) % 300000000),
+               quantity, quantity * unit_price_eur FROM ok)
+SELECT time_basis, store_id, ws AS window_start, COUNT(*) AS orders, CAST(SUM(quantity) AS BIGINT) AS total_quantity,
+       CAST(SUM(amount) AS DECIMAL(18,2)) AS total_amount FROM b GROUP BY 1, 2, 3
+"""
+
+ORDER_THRESHOLD_ALERTS_SQL = VALIDATED_SQL_CTE + """
+SELECT order_id, event_id, store_id, CAST(quantity * unit_price_eur AS DECIMAL(18,2)) AS amount, event_time
+FROM ok WHERE quantity * unit_price_eur > 100.00
+"""
+
+ORDER_EVENT_STORE_ENRICH_SQL = VALIDATED_SQL_CTE + """
+, s AS (SELECT DISTINCT ON (store_id) store_id AS sid, store_name, region FROM store_snapshots ORDER BY store_id, snapshot_month DESC)
+SELECT event_id, store_id, store_name, region, order_id, product_id, quantity, unit_price_eur, event_time
+FROM ok LEFT JOIN s ON ok.store_id = s.sid
+"""
+
+SALES_VIEWS_LOCAL_DATE_SQL = VALIDATED_SQL_CTE + """
+, s AS (SELECT DISTINCT ON (store_id) store_id AS sid, region FROM store_snapshots ORDER BY store_id, snapshot_month DESC),
+g AS (SELECT CAST(timezone('Europe/Tallinn', event_time) AS DATE) AS business_date, store_id, COUNT(DISTINCT order_id) AS orders,
+             CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(quantity * unit_price_eur) AS DECIMAL(18,2)) AS gross_eur
+      FROM ok GROUP BY 1, 2)
+SELECT business_date, store_id, region, orders, total_quantity, gross_eur,
+       CAST(((2 * CAST(gross_eur * 100 AS BIGINT) + orders) // (2 * orders)) / 100.0 AS DECIMAL(18,2)) AS avg_order_eur
+FROM g LEFT JOIN s ON g.store_id = s.sid
+"""
+
+PERIOD_KPIS_SQL = VALIDATED_SQL_CTE + """
+, g AS (SELECT CAST(timezone('Europe/Tallinn', event_time) AS DATE) AS business_date, COUNT(DISTINCT order_id) AS orders,
+               SUM(quantity * unit_price_eur) AS revenue FROM ok GROUP BY 1)
+SELECT COUNT(*) AS days, MIN(business_date) AS first_date, MAX(business_date) AS last_date,
+       CAST(COALESCE(SUM(orders), 0) AS BIGINT) AS total_orders, CAST(SUM(revenue) AS DECIMAL(18,2)) AS total_revenue,
+       CAST(((2 * CAST(SUM(revenue) * 100 AS BIGINT) + SUM(orders)) // (2 * SUM(orders))) / 100.0 AS DECIMAL(18,2)) AS basket_size
+FROM g
+"""
+
+SALES_NET_OF_CANCELLATIONS_SQL = VALIDATED_SQL_CTE + """
+, cx AS (SELECT DISTINCT trim(json_extract_string(payload, '$.order_id')) AS oid FROM d
+         WHERE event_type = 'order_cancelled' AND json_valid(payload)
+           AND NULLIF(trim(json_extract_string(payload, '$.order_id')), '') IS NOT NULL),
+o AS (SELECT trim(order_id) AS oid, store_id, CAST(quantity * unit_price_eur AS DECIMAL(18,2)) AS amount FROM ok)
+SELECT store_id, COUNT(*) AS gross_orders, COUNT(cx.oid) AS cancelled_orders, COUNT(*) - COUNT(cx.oid) AS net_orders,
+       CAST(SUM(amount) AS DECIMAL(18,2)) AS gross_amount,
+       CAST(SUM(CASE WHEN cx.oid IS NULL THEN amount ELSE 0 END) AS DECIMAL(18,2)) AS net_amount
+FROM o LEFT JOIN cx ON o.oid = cx.oid GROUP BY store_id
+UNION ALL
+SELECT NULL, 0, COUNT(*), 0, 0, 0 FROM cx WHERE oid NOT IN (SELECT oid FROM o) HAVING COUNT(*) > 0
+"""
