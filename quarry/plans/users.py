@@ -253,3 +253,87 @@ def small_group_report(spark: SparkSession, root: str) -> DataFrame:
     u = newest_users(spark, root).withColumn("registered_year", F.year(utc_date("registered_at")))
     return small_groups(u, ["country", "postcode", "registered_year"], "user_id", K_ANONYMITY).select(
         "country", "postcode", F.col("registered_year").cast("int").alias("registered_year"), "people")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+NEWEST_USERS_SQL_CTE = """
+WITH u AS (SELECT user_id, name.first AS first_name, name.last AS last_name, email, phone, location.street.number AS street_number,
+                  location.street.name AS street_name, location.city AS city, location.country AS country,
+                  location.postcode AS postcode, registered_at, loaded_at FROM user_loads),
+nu AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY loaded_at DESC) AS rn FROM u) WHERE rn = 1),
+fp AS (SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY post_id ORDER BY loaded_at) AS rn FROM posts) WHERE rn = 1),
+hist AS (
+  SELECT user_id, loaded_at AS valid_from, LEAD(loaded_at) OVER (PARTITION BY user_id ORDER BY loaded_at) AS valid_to, email,
+         first_name, last_name, city, street_name, street_number
+  FROM (SELECT *, LAG((email, city, street_name, street_number, first_name, last_name))
+                    OVER (PARTITION BY user_id ORDER BY loaded_at) AS prev,
+               ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY loaded_at) AS k
+        FROM (SELECT DISTINCT ON (user_id, loaded_at) * FROM u))
+  WHERE k = 1 OR prev IS DISTINCT FROM (email, city, street_name, street_number, first_name, last_name))
+"""
+
+USER_SNAPSHOT_HISTORY_SQL = NEWEST_USERS_SQL_CTE + "SELECT * FROM hist"
+
+USER_CURRENT_PREVIOUS_SQL = NEWEST_USERS_SQL_CTE + """
+, prev AS (SELECT user_id, arg_max_null(city, valid_to) AS previous_city, arg_max_null(street_name, valid_to) AS previous_street_name,
+                  arg_max_null(email, valid_to) AS previous_email FROM hist WHERE valid_to IS NOT NULL GROUP BY 1)
+SELECT h.user_id, h.city, h.street_name, h.email, p.previous_city, p.previous_street_name, p.previous_email, h.valid_from AS changed_at
+FROM hist h LEFT JOIN prev p USING (user_id) WHERE h.valid_to IS NULL
+"""
+
+USER_ACTIVITY_REPORT_SQL = NEWEST_USERS_SQL_CTE + """
+, prev AS (SELECT user_id, arg_max_null(city, valid_to) AS previous_city FROM hist WHERE valid_to IS NOT NULL GROUP BY 1),
+st AS (SELECT user_id, COUNT(*) AS n, SUM(length(body)) AS chars, MAX(loaded_at) AS last_post FROM fp GROUP BY 1)
+SELECT h.user_id, h.city, p.previous_city, COALESCE(st.n, 0) AS post_count,
+       CAST(COALESCE(((200 * st.chars + st.n) // (2 * st.n)) / 100.0, 0) AS DECIMAL(12,2)) AS avg_body_length,
+       st.last_post AS last_post_loaded_at
+FROM hist h LEFT JOIN prev p USING (user_id) LEFT JOIN st USING (user_id) WHERE h.valid_to IS NULL
+"""
+
+USER_EMAIL_CHECK_SQL = """
+SELECT user_id, loaded_at, email FROM user_loads WHERE email IS NOT NULL AND NOT email LIKE '%_@_%._%'
+"""
+
+ORPHAN_POSTS_CHECK_SQL = NEWEST_USERS_SQL_CTE + """
+SELECT post_id, user_id FROM fp WHERE user_id NOT IN (SELECT user_id FROM user_loads)
+"""
+
+USER_POST_INTEGRATION_SQL = NEWEST_USERS_SQL_CTE + """
+SELECT post_id, fp.user_id, title, body, CAST(length(body) AS INTEGER) AS body_length, fp.loaded_at,
+       nu.first_name || ' ' || nu.last_name AS author_name, lower(trim(nu.email)) AS author_email, nu.city AS author_city
+FROM fp LEFT JOIN nu USING (user_id)
+"""
+
+USER_MASKED_RELEASE_SQL = NEWEST_USERS_SQL_CTE + """
+SELECT user_id,
+       CASE WHEN first_name IS NULL THEN NULL ELSE left(first_name, 1) || repeat('*', greatest(length(first_name) - 1, 0)) END AS first_name_masked,
+       CASE WHEN last_name IS NULL THEN NULL ELSE left(last_name, 1) || repeat('*', greatest(length(last_name) - 1, 0)) END AS last_name_masked,
+       CASE WHEN email IS NULL OR strpos(email, '@') <= 1 THEN '***'
+            ELSE left(email, 1) || '***@' || substr(email, strpos(email, '@') + 1) END AS email_masked,
+       left(phone, 4) || ' *** ' || right(phone, 2) AS phone_masked,
+       CASE WHEN city IS NULL THEN NULL ELSE left(city, 1) || repeat('*', greatest(length(city) - 1, 0)) END AS city_masked
+FROM nu
+"""
+
+USER_GENERALIZED_RELEASE_SQL = NEWEST_USERS_SQL_CTE + """
+SELECT user_id, CAST(date_trunc('month', CAST(timezone('UTC', registered_at) AS DATE)) AS DATE) AS registered_month,
+       CASE WHEN regexp_full_match(postcode, '[0-9]+') THEN CAST(CAST(postcode AS BIGINT) // 1000 * 1000 AS INTEGER) END AS postcode_block,
+       country, CAST(NULL AS VARCHAR) AS email, CAST(NULL AS VARCHAR) AS phone, CAST(NULL AS VARCHAR) AS full_name
+FROM nu
+"""
+
+REGIONAL_ROW_POLICY_SQL = NEWEST_USERS_SQL_CTE + """
+SELECT user_id, city, country, registered_at FROM nu WHERE country = 'Latvia'
+"""
+
+POST_ACTIVITY_RELEASE_SQL = NEWEST_USERS_SQL_CTE + """
+SELECT nu.country, COUNT(DISTINCT fp.user_id) AS users, COUNT(*) AS posts,
+       CAST(timezone('UTC', MIN(fp.loaded_at)) AS DATE) AS first_post_date, CAST(timezone('UTC', MAX(fp.loaded_at)) AS DATE) AS last_post_date
+FROM fp LEFT JOIN nu USING (user_id) GROUP BY 1
+"""
+
+SMALL_GROUP_REPORT_SQL = NEWEST_USERS_SQL_CTE + """
+SELECT country, postcode, CAST(year(timezone('UTC', registered_at)) AS INTEGER) AS registered_year, COUNT(DISTINCT user_id) AS people
+FROM nu GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT user_id) < 3
+"""
