@@ -337,3 +337,37 @@ SMALL_GROUP_REPORT_SQL = NEWEST_USERS_SQL_CTE + """
 SELECT country, postcode, CAST(year(timezone('UTC', registered_at)) AS INTEGER) AS registered_year, COUNT(DISTINCT user_id) AS people
 FROM nu GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT user_id) < 3
 """
+
+
+def email_key(c) -> "F.Column":
+    """The join key of e-mail sources: trimmed and lower-cased, blank as NULL."""
+    return F.nullif(F.lower(F.trim(c if not isinstance(c, str) else F.col(c))), F.lit(""))
+
+
+def user_profile(users: DataFrame, status: DataFrame, preferences: DataFrame, loyalty: DataFrame,
+                 order_col: str = "updated_at") -> DataFrame:
+    """Users joined with status, preference and loyalty sources on the normalized e-mail.
+
+    Each source is first cut to one row per normalized key (its newest by
+    ``order_col``), so keys that collide after normalizing cannot multiply
+    users. ``has_missing_data`` flags users that some source does not cover.
+    """
+    def one_per_key(src: DataFrame, cols: list[str]) -> DataFrame:
+        keyed = src.withColumn("email_key", email_key("email")).where(F.col("email_key").isNotNull())
+        return first_per_key(keyed.select("email_key", order_col, *cols), ["email_key"], [order_col],
+                             descending=True).drop(order_col)
+
+    s = one_per_key(status, ["account_status", "source_system"]).withColumn("__s", F.lit(True))
+    p = one_per_key(preferences, ["newsletter_opt_in", "preferred_channel"]).withColumn("__p", F.lit(True))
+    lo = one_per_key(loyalty, ["loyalty_tier", "risk_level"]).withColumn("__l", F.lit(True))
+    u = users.withColumn("email_key", email_key("email"))
+    j = u.join(s, "email_key", "left").join(p, "email_key", "left").join(lo, "email_key", "left")
+    missing = F.col("__s").isNull() | F.col("__p").isNull() | F.col("__l").isNull()
+    return j.select("user_id", F.concat_ws(" ", "first_name", "last_name").alias("full_name"),
+                    F.col("email_key").alias("email"), "city", "account_status", "source_system", "newsletter_opt_in",
+                    "preferred_channel", "loyalty_tier", "risk_level", missing.alias("has_missing_data"))
+
+
+def profile_counts(profiles: DataFrame) -> DataFrame:
+    """Users per account status and preferred channel (NULL where a source is missing)."""
+    return profiles.groupBy("account_status", "preferred_channel").agg(F.count(F.lit(1)).alias("users"))
