@@ -68,3 +68,8 @@ def mask_phone(c) -> Column:
     """First four characters, `` *** ``, then the last two."""
     x = _col(c)
     return F.concat(F.substring(x, 1, 4), F.lit(" *** "), F.right(x, F.lit(2)))
+
+
+def first_entry(map_col) -> Column:
+    """Key and value of a map's first entry in document order (as parsed by ``from_json``), or NULL."""
+    return F.try_element_at(F.map_entries(_col(map_col)), F.lit(1))

@@ -100,3 +100,35 @@ def time_dimension(spark: SparkSession) -> DataFrame:
     h = F.col("id").cast("int")
     return spark.range(24).select(h.alias("hour"), hour_band(h).alias("time_of_day"),
                                   h.between(*BUSINESS_HOURS).alias("is_business_hour"))
+
+
+def scd2_apply(dim: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str], effective: str,
+               surrogate: str, valid_from: str = "valid_from", valid_to: str = "valid_to",
+               is_current: str = "is_current") -> DataFrame:
+    """Apply a change set to a type-2 dimension.
+
+    For a key whose tracked values differ (NULL-safe) from its open version, the
+    open version closes the day before ``effective`` and a new version opens
+    with the next surrogate key. Keys not in the dimension get a first version.
+    Old facts keep pointing at the old surrogate keys. ``changes`` holds one row
+    per key (the last change of a day when several came in).
+    """
+    cur = dim.where(F.col(is_current))
+    j = changes.alias("c").join(cur.alias("d"), F.col(f"c.{key}") == F.col(f"d.{key}"), "left")
+    same = F.lit(True)
+    for c in tracked:
+        same = same & F.col(f"c.{c}").eqNullSafe(F.col(f"d.{c}"))
+    changed = j.where(F.col(f"d.{key}").isNull() | ~same).select(
+        F.col(f"c.{key}").alias(key), *[F.col(f"c.{c}").alias(c) for c in tracked],
+        F.col(f"c.{effective}").alias(valid_from))
+    from quarry.operators.relational import dense_keys
+    top = dim.agg(F.max(surrogate)).first()[0] or 0
+    numbered = dense_keys(changed, [key], "__n")
+    new_rows = numbered.select((F.lit(top) + F.col("__n")).cast("bigint").alias(surrogate), key, *tracked, valid_from,
+                               F.lit(OPEN_END).alias(valid_to), F.lit(True).alias(is_current))
+    closing = changed.select(F.col(key).alias("__k"), F.col(valid_from).alias("__eff"))
+    d = dim.join(closing, (dim[key] == closing["__k"]) & dim[is_current], "left")
+    closed = d.select(*[F.col(c) for c in dim.columns if c not in (valid_to, is_current)],
+                      F.when(F.col("__eff").isNotNull(), F.date_sub("__eff", 1)).otherwise(F.col(valid_to)).alias(valid_to),
+                      F.when(F.col("__eff").isNotNull(), F.lit(False)).otherwise(F.col(is_current)).alias(is_current))
+    return closed.select(*dim.columns).unionByName(new_rows.select(*dim.columns))

@@ -211,3 +211,12 @@ def reconcile(live: DataFrame, batch: DataFrame, keys: list[str], measures: list
     status = (F.when(F.col("__l").isNull(), "batch_only").when(F.col("__b").isNull(), "live_only")
               .when(same, "match").otherwise("mismatch"))
     return j.withColumn("status", status).drop("__l", "__b")
+
+
+def enrich_stream(events: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join a (streaming or batch) event frame to a static lookup table on ``key``.
+
+    The lookup is re-read for every micro-batch; when it is small the planner
+    broadcasts it, so the stream side is never shuffled.
+    """
+    return events.join(lookup, key, "left")

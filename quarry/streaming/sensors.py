@@ -111,19 +111,46 @@ def watermarked_windows(readings: DataFrame, delay_seconds: int, size: str = "1
         "w", "__seen_max")
 
 
-def land_bronze(envelopes: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                dedupe_within: str = "10 minutes"):
-    """Append decoded raw records to a bronze Parquet table; a restart resumes at the checkpoint.
+def _earlier_batches(spark: SparkSession, path: str, batch_id: int):
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def land_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append one micro-batch to bronze: each (partition, offset) once across all batches.
+
+    Records already landed by earlier batches are removed with an anti-join on
+    (partition, offset); the earlier side is read only from the smallest offset
+    of this batch on, so Parquet statistics skip old files. The batch's rows go
+    to its own batch_id partition, so a replay after a restart replaces them.
+    """
+    spark = batch.sparkSession
+    recs = distinct_records(batch)
+    prior = _earlier_batches(spark, path, batch_id)
+    if prior is not None:
+        low = recs.agg(F.min("offset")).first()[0]
+        if low is not None:
+            seen = prior.where(F.col("offset") >= F.lit(low)).select("partition", "offset")
+            recs = recs.join(seen, RECORD_ID, "left_anti")
+    out = recs.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
+                      F.col("value").cast("string").alias("value"), "timestamp",
+                      F.lit(batch_id).cast("bigint").alias("batch_id"))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+     .parquet(path))
+
+
+def land_bronze(envelopes: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Land raw records in an append-only bronze Parquet table; a restart resumes at the checkpoint.
 
-    Redelivered copies (same partition and offset, same broker time) are
-    dropped with state bounded by a watermark on broker time.
+    Exactly once per record: redelivered copies are dropped within and across
+    micro-batches without a watermark, so a late record is never lost.
     """
-    bronze = (envelopes.withWatermark("timestamp", dedupe_within)
-              .dropDuplicatesWithinWatermark(RECORD_ID)
-              .select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
-                      F.col("value").cast("string").alias("value"), "timestamp"))
-    w = bronze.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint) \
-        .outputMode("append")
+    w = (envelopes.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, path))
+         .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 
