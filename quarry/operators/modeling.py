@@ -16,15 +16,17 @@ def scd2_from_snapshots(df: DataFrame, key: str, snapshot: str, version_key: str
 
     ``valid_from`` is the snapshot date, ``valid_to`` the day before the key's
     next snapshot or the open end 9999-12-31; a key missing from later snapshots
-    stays current. Repeated (key, snapshot) rows are one version.
+    stays current. Repeated (key, snapshot) rows are one version: of a run of
+    equal snapshot dates only the last row (whose next date differs) is kept,
+    within the same window, so no separate deduplication shuffle is needed.
     """
     w = Window.partitionBy(key).orderBy(snapshot)
-    nxt = F.lead(snapshot).over(w)
-    valid_to = F.coalesce(F.date_sub(nxt, 1), F.lit(OPEN_END))
-    out = (df.dropDuplicates([key, snapshot])
+    out = (df.withColumn("__next", F.lead(snapshot).over(w))
+           .where(F.col("__next").isNull() | (F.col("__next") != F.col(snapshot)))
            .withColumn(version_key, F.concat(F.col(key), F.lit(":"), F.date_format(snapshot, "yyyy-MM-dd")))
            .withColumn("valid_from", F.col(snapshot))
-           .withColumn("valid_to", valid_to))
+           .withColumn("valid_to", F.coalesce(F.date_sub("__next", 1), F.lit(OPEN_END)))
+           .drop("__next"))
     return out.withColumn("is_current", F.col("valid_to") == F.lit(OPEN_END))
 
 

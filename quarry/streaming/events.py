@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import seconds_between
-from quarry.operators.relational import first_per_key
+from quarry.operators.relational import first_per_key, spread_null_key
 
 CREATED = "order_created"
 CANCELLED = "order_cancelled"
@@ -87,10 +87,13 @@ def flag_repeated_orders(parsed: DataFrame) -> DataFrame:
     """
     first = (parsed.where("is_valid").groupBy(F.col("order_id").alias("__oid"))
              .agg(F.min("event_sequence").alias("__first_seq")))
-    j = parsed.join(first, (parsed["order_id"] == first["__oid"]) & parsed["is_valid"], "left")
+    # Only valid events look up their order; the others (often the bulk of a log, with
+    # NULL order ids) get distinct never-matching keys instead of piling into one partition.
+    key = spread_null_key(F.when(F.col("is_valid"), F.col("order_id")), F.col("event_id"))
+    j = parsed.withColumn("__key", key).join(first, F.col("__key") == first["__oid"], "left")
     repeated = F.col("is_valid") & (F.col("event_sequence") > F.col("__first_seq"))
     return (j.withColumn("reason", F.when(repeated, F.lit("duplicate_order_id")).otherwise(F.col("reason")))
-            .withColumn("is_valid", F.col("reason").isNull()).drop("__oid", "__first_seq"))
+            .withColumn("is_valid", F.col("reason").isNull()).drop("__key", "__oid", "__first_seq"))
 
 
 def validate_events(events: DataFrame, repeated_orders: bool = True) -> DataFrame:
