@@ -255,7 +255,7 @@ def event_microbatch_load(spark: SparkSession, root: str) -> DataFrame:
     return fact.drop("batch_no")
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- the same results as DuckDB SQL (checked by tests)
 
 VALIDATED_SQL_CTE = """
 WITH d AS (SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY event_sequence) AS rn

@@ -443,7 +443,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return row_counts({name: tables.read(spark, root, name) for name in tables.RAW_TABLES}, 1)
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- the same results as DuckDB SQL (checked by tests)
 
 HISTORY_SQL = """
 WITH p AS (

@@ -88,7 +88,7 @@ def store_best_hours(spark: SparkSession, root: str) -> DataFrame:
     return best_hours(store_efficiency_run_of(spark, root))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- the same results as DuckDB SQL (checked by tests)
 
 STORE_HOURLY_SQL_CTE = """
 WITH h AS (SELECT DISTINCT ON (store_id, measured_at) * FROM store_hours WHERE visitors > 0 AND revenue_eur > 0),

@@ -130,7 +130,7 @@ def approx_trip_profile(spark: SparkSession, root: str) -> DataFrame:
     return p.withColumnRenamed("distinct_count", "approx_distinct")
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- the same results as DuckDB SQL (checked by tests)
 
 TRIP_DISTANCE_BANDS_SQL = """
 SELECT pickup_zip, CASE WHEN trip_distance < 2 THEN 'short' WHEN trip_distance < 5 THEN 'medium' ELSE 'long' END AS distance_band,

@@ -255,7 +255,7 @@ def small_group_report(spark: SparkSession, root: str) -> DataFrame:
         "country", "postcode", F.col("registered_year").cast("int").alias("registered_year"), "people")
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- the same results as DuckDB SQL (checked by tests)
 
 NEWEST_USERS_SQL_CTE = """
 WITH u AS (SELECT user_id, name.first AS first_name, name.last AS last_name, email, phone, location.street.number AS street_number,

@@ -1,4 +1,4 @@
-"""Order quality run and sales marts against DuckDB reference SQL and invariants."""
+"""Order quality run and sales marts against DuckDB SQL of the same results, and invariants."""
 
 from __future__ import annotations
 
