@@ -367,3 +367,19 @@ FROM o LEFT JOIN cx ON o.oid = cx.oid GROUP BY store_id
 UNION ALL
 SELECT NULL, 0, COUNT(*), 0, 0, 0 FROM cx WHERE oid NOT IN (SELECT oid FROM o) HAVING COUNT(*) > 0
 """
+
+EVENT_MICROBATCH_LOAD_SQL = VALIDATED_SQL_CTE + """
+SELECT event_id, event_sequence, order_id, store_id, product_id, quantity, TRY_CAST(round_even(price, 2) AS DECIMAL(10,2)),
+       event_time, processed_at, CAST(timezone('Europe/Tallinn', event_time) AS DATE) AS business_date
+FROM r WHERE reason0 IS NULL
+"""
+
+EVENT_SEQUENCE_BACKFILL_SQL = """
+WITH s AS (SELECT event_sequence, ROW_NUMBER() OVER (ORDER BY event_sequence) AS rn, COUNT(*) OVER () AS n FROM order_events),
+lo AS (SELECT event_sequence AS a FROM s WHERE rn = CAST(floor((n - 1) * 0.25) AS BIGINT) + 1),
+hi AS (SELECT event_sequence AS b FROM s WHERE rn = CAST(floor((n - 1) * 0.75) AS BIGINT) + 1),
+d AS (SELECT DISTINCT ON (event_id) * FROM order_events ORDER BY event_id, event_sequence)
+SELECT event_id, event_sequence, event_type, event_time, payload, TRUE AS is_backfill,
+       CAST(floor((event_sequence - (SELECT a FROM lo) - 1) / 500) + 1 AS BIGINT) AS page_no
+FROM d WHERE event_sequence > (SELECT a FROM lo) AND event_sequence <= (SELECT b FROM hi)
+"""

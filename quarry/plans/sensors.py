@@ -101,3 +101,53 @@ def sensor_gold_merge(spark: SparkSession, root: str) -> DataFrame:
                     "avg_temperature")
 
 
+
+
+# --------------------------------------------------------------------------- the same results as DuckDB SQL (checked by tests)
+
+READINGS_SQL_CTE = """
+WITH d AS (SELECT DISTINCT ON (partition, "offset") * FROM sensor_envelopes),
+j AS (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS doc FROM d),
+r AS (SELECT partition, "offset", timestamp AS broker_time, json_extract_string(doc, '$.sensor_id') AS sensor_id,
+             TRY_CAST(json_extract(doc, '$.temperature') AS DOUBLE) AS temperature,
+             TRY_CAST(json_extract_string(doc, '$.event_time') AS TIMESTAMPTZ) AS event_time
+      FROM j WHERE doc IS NOT NULL),
+k AS (SELECT * FROM r WHERE event_time IS NOT NULL),
+m AS (SELECT *, MAX(event_time) OVER (ORDER BY broker_time, partition, "offset"
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen,
+             to_timestamp((epoch_us(event_time) - epoch_us(event_time) % 60000000) / 1e6) AS minute_start,
+             to_timestamp((epoch_us(event_time) - epoch_us(event_time) % 30000000) / 1e6) AS slide_start
+      FROM k)
+"""
+
+SENSOR_EVENT_DECODE_SQL = READINGS_SQL_CTE + """
+SELECT partition, "offset", sensor_id, temperature, event_time, broker_time FROM k
+"""
+
+SENSOR_TUMBLING_COMPLETE_SQL = READINGS_SQL_CTE + """
+SELECT sensor_id, minute_start AS window_start, minute_start + INTERVAL 1 MINUTE AS window_end, AVG(temperature) AS avg_temperature,
+       COUNT(*) AS reading_count FROM m GROUP BY 1, 2, 3
+"""
+
+SENSOR_GOLD_MERGE_SQL = READINGS_SQL_CTE + """
+SELECT sensor_id, minute_start AS window_start, SUM(temperature) AS temperature_sum, COUNT(temperature) AS temperature_count,
+       COUNT(*) AS reading_count, SUM(temperature) / NULLIF(COUNT(temperature), 0) AS avg_temperature FROM m GROUP BY 1, 2
+"""
+
+SENSOR_STREAM_WINDOWS_SQL = READINGS_SQL_CTE + """
+SELECT sensor_id, minute_start AS window_start, minute_start + INTERVAL 1 MINUTE AS window_end, AVG(temperature) AS avg_temperature,
+       COUNT(*) AS reading_count
+FROM m WHERE seen IS NULL OR minute_start + INTERVAL 1 MINUTE > seen - INTERVAL 5 MINUTE GROUP BY 1, 2, 3
+"""
+
+SENSOR_SLIDING_WINDOWS_SQL = READINGS_SQL_CTE + """
+, w AS (SELECT *, slide_start - k * INTERVAL 30 SECOND AS ws FROM m, (SELECT unnest(range(0, 4)) AS k))
+SELECT sensor_id, ws AS window_start, ws + INTERVAL 2 MINUTE AS window_end, MIN(temperature) AS min_temperature,
+       MAX(temperature) AS max_temperature, COUNT(*) AS reading_count
+FROM w WHERE seen IS NULL OR ws + INTERVAL 2 MINUTE > seen - INTERVAL 3 MINUTE GROUP BY 1, 2, 3
+"""
+
+SENSOR_BRONZE_LANDING_SQL = """
+SELECT DISTINCT ON (partition, "offset") topic, partition, "offset", decode(key) AS key, decode(value) AS value, timestamp
+FROM sensor_envelopes
+"""
