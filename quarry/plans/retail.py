@@ -619,3 +619,40 @@ SELECT CAST(isodow(order_date) AS INTEGER) AS weekday,
        CAST(ROUND(100 * SUM(line_amount_eur) / SUM(SUM(line_amount_eur)) OVER (), 1) AS DECIMAL(5,1)) AS revenue_share_pct
 FROM c GROUP BY 1, 2
 """
+
+STORE_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT ON (store_id, snapshot_month) * FROM store_snapshots ORDER BY store_id, snapshot_month)
+SELECT store_id || ':' || strftime(snapshot_month, '%Y-%m-%d') AS store_version_key, store_id, store_name, city, region,
+       snapshot_month AS valid_from,
+       COALESCE(CAST(LEAD(snapshot_month) OVER (PARTITION BY store_id ORDER BY snapshot_month) - INTERVAL 1 DAY AS DATE),
+                DATE '9999-12-31') AS valid_to,
+       LEAD(snapshot_month) OVER (PARTITION BY store_id ORDER BY snapshot_month) IS NULL AS is_current
+FROM s
+"""
+
+PRODUCT_KEY_COVERAGE_SQL = """
+WITH o AS (SELECT LOWER(TRIM(product_id)) AS k, COUNT(*) AS n FROM orders_raw WHERE NULLIF(TRIM(product_id), '') IS NOT NULL GROUP BY 1),
+c AS (SELECT LOWER(TRIM(product_id)) AS k, COUNT(*) AS n FROM product_snapshots WHERE NULLIF(TRIM(product_id), '') IS NOT NULL GROUP BY 1)
+SELECT COALESCE(o.k, c.k) AS product_key,
+       CASE WHEN o.k IS NOT NULL AND c.k IS NOT NULL THEN 'both' WHEN o.k IS NOT NULL THEN 'orders_only' ELSE 'catalog_only' END AS side,
+       COALESCE(o.n, 0) AS order_rows, COALESCE(c.n, 0) AS catalog_rows
+FROM o FULL JOIN c ON o.k = c.k
+"""
+
+SNAPSHOT_SCHEMA_EVOLVE_SQL = """
+SELECT snapshot_month, store_id, store_name, city, region, loaded_at, TRUE AS is_active, store_id || ' ' || store_name AS store_label
+FROM store_snapshots
+"""
+
+MART_JSON_EXPORT_SQL = EVALUATED_SQL_CTE + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY month) AS INTEGER) AS position, * FROM (
+  SELECT date_trunc('month', order_date)::DATE AS month, COUNT(*) AS transactions, CAST(SUM(quantity) AS BIGINT) AS total_quantity,
+         CAST(SUM(line_amount_eur) AS DECIMAL(18,2)) AS revenue,
+         CAST(((2 * CAST(SUM(line_amount_eur) * 100 AS BIGINT) + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS DECIMAL(18,2)) AS avg_sale
+  FROM c GROUP BY 1)
+"""
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count, CAST(1 AS BIGINT) AS min_rows, "
+    f"CASE WHEN COUNT(*) >= 1 THEN 'pass' ELSE 'fail' END AS status FROM {t}"
+    for t in tables.RAW_TABLES)

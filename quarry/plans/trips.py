@@ -176,3 +176,8 @@ TRIPS_PARTITIONED_WRITE_SQL = """
 SELECT *, 2026 AS year, 3 AS month FROM trips
 WHERE year(timezone('UTC', pickup_ts)) = 2026 AND month(timezone('UTC', pickup_ts)) = 3
 """
+
+TRIP_DESCRIBE_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, COUNT({m}) AS count, AVG({m}::DOUBLE) AS mean, STDDEV_SAMP({m}::DOUBLE) AS stddev, "
+    f"MIN({m})::DOUBLE AS min, MAX({m})::DOUBLE AS max FROM trips"
+    for m in ["trip_distance", "fare_amount", "total_amount", "passenger_count"])

@@ -371,3 +371,27 @@ def user_profile(users: DataFrame, status: DataFrame, preferences: DataFrame, lo
 def profile_counts(profiles: DataFrame) -> DataFrame:
     """Users per account status and preferred channel (NULL where a source is missing)."""
     return profiles.groupBy("account_status", "preferred_channel").agg(F.count(F.lit(1)).alias("users"))
+
+USER_ROLE_VIEW_SQL = NEWEST_USERS_SQL_CTE + """
+, m AS (SELECT *, CASE WHEN first_name IS NULL THEN NULL ELSE left(first_name, 1) || repeat('*', greatest(length(first_name) - 1, 0)) END AS mf,
+               CASE WHEN last_name IS NULL THEN NULL ELSE left(last_name, 1) || repeat('*', greatest(length(last_name) - 1, 0)) END AS ml,
+               CASE WHEN email IS NULL OR strpos(email, '@') <= 1 THEN '***'
+                    ELSE left(email, 1) || '***@' || substr(email, strpos(email, '@') + 1) END AS me,
+               CASE WHEN city IS NULL THEN NULL ELSE left(city, 1) || repeat('*', greatest(length(city) - 1, 0)) END AS mc,
+               CAST(timezone('UTC', registered_at) AS DATE) AS reg FROM nu)
+SELECT 'auditor' AS role, user_id, first_name, last_name, email, city, country, reg AS registered FROM m
+UNION ALL SELECT 'analyst', user_id, mf, ml, me, mc, country, CAST(date_trunc('month', reg) AS DATE) FROM m
+UNION ALL SELECT 'marketing', user_id, NULL, NULL, 'REDACTED', city, country, CAST(date_trunc('month', reg) AS DATE) FROM m
+"""
+
+POST_ROLE_VIEW_SQL = NEWEST_USERS_SQL_CTE + """
+, p AS (SELECT fp.post_id, fp.user_id, nu.first_name || ' ' || nu.last_name AS author_name, fp.title, fp.body,
+               CAST(length(fp.body) AS INTEGER) AS body_length FROM fp LEFT JOIN nu USING (user_id))
+SELECT 'auditor' AS role, post_id, user_id, author_name, title, body, body_length FROM p
+UNION ALL SELECT 'analyst', post_id, user_id,
+       CASE WHEN author_name IS NULL THEN NULL ELSE left(author_name, 1) || repeat('*', greatest(length(author_name) - 1, 0)) END,
+       title, body, body_length FROM p
+UNION ALL SELECT 'marketing', post_id, user_id, NULL, NULL, NULL, body_length FROM p
+"""
+
+COLUMN_GRANT_POLICY_SQL = NEWEST_USERS_SQL_CTE + "SELECT user_id, city, country, registered_at FROM nu"
