@@ -54,21 +54,21 @@ def category_totals(lines: DataFrame, products: DataFrame, product_key: str, cat
     """Revenue by category through the star (lines joined to products) and the snowflake.
 
     The snowflake splits the category into its own keyed table (keys 1..n in
-    ascending category) and reaches it from the product; both routes must
-    give the same totals.
+    ascending category, a missing category being a member too) and reaches it
+    from the product; both routes must give the same totals.
     """
     rev = lines.select(product_key, F.col("__revenue"))
     prod = products.select(product_key, category)
     star = rev.join(prod, product_key).groupBy(category).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("__revenue").cast("decimal(24,2)").alias("revenue_star"))
-    cats = dense_keys(products.select(category).where(F.col(category).isNotNull()).distinct(), [category],
-                      "category_key")
-    snow_prod = products.select(product_key, category).join(F.broadcast(cats), category).select(product_key,
-                                                                                                  "category_key")
+    cats = dense_keys(products.select(F.col(category).alias("__cat")).distinct(), ["__cat"], "category_key")
+    snow_prod = (products.select(product_key, category)
+                 .join(F.broadcast(cats), F.col(category).eqNullSafe(F.col("__cat"))).select(product_key, "category_key"))
     snow = (rev.join(snow_prod, product_key).groupBy("category_key")
             .agg(F.sum("__revenue").cast("decimal(24,2)").alias("revenue_snowflake"))
             .join(F.broadcast(cats), "category_key").drop("category_key"))
-    return star.join(snow, category, "full").select(category, "lines", "revenue_star", "revenue_snowflake")
+    return star.join(snow, F.col(category).eqNullSafe(F.col("__cat")), "full").select(
+        F.coalesce(F.col(category), F.col("__cat")).alias(category), "lines", "revenue_star", "revenue_snowflake")
 
 
 def density_ranking(countries: DataFrame, top: int = 20) -> DataFrame:
