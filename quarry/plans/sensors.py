@@ -45,6 +45,8 @@ def sensor_tumbling_complete(spark: SparkSession, root: str) -> DataFrame:
     out = f"{work}/windows"
 
     def write_complete(df: DataFrame, batch_id: int) -> None:
+        # Each micro-batch of a complete-mode query carries the whole result; it replaces the
+        # table this same query wrote for the previous batch.
         df.write.mode("overwrite").parquet(out)
 
     q = (agg.writeStream.outputMode("complete").foreachBatch(write_complete)

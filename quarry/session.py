@@ -74,12 +74,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back.
+    """Write ``df`` as Parquet to a new ``path`` and return the table read back.
 
     Reading back cuts the lineage, so later steps start from stored files
     rather than recomputing the plan, and a lost executor only loses tasks.
+    An existing path is an error: jobs write into fresh run folders.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -41,10 +41,11 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     return spark.read.option("header", True).option("sep", sep).option("inferSchema", True).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8", null_value: str = "") -> None:
+def write_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8", null_value: str = "",
+              mode: str = "errorifexists") -> None:
     """CSV with a header, spaces and microseconds kept; NULL written as ``null_value``."""
     _allow_charset(df.sparkSession, encoding)
-    (df.write.mode("overwrite").option("header", True).option("sep", sep).option("encoding", encoding)
+    (df.write.mode(mode).option("header", True).option("sep", sep).option("encoding", encoding)
      .option("nullValue", null_value)
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))
@@ -95,19 +96,20 @@ def read_parquet(spark: SparkSession, path: str, columns: dict[str, str] | Seque
     return df.select(*columns)
 
 
-def write_files(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite ``path`` as Parquet or as CSV with a header."""
-    w = df.write.mode("overwrite")
+def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write ``path`` as Parquet or as CSV with a header (an existing path is an error unless ``mode`` says
+    otherwise)."""
+    w = df.write.mode(mode)
     if fmt == "csv":
         w.option("header", True).csv(path)
     else:
         w.format(fmt).save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> None:
     """One directory per value of ``by``; rows are clustered by those columns first so each task
     writes few files. A filter on the columns then skips other directories."""
-    df.repartition(*[F.col(c) for c in by]).write.mode("overwrite").partitionBy(*by).parquet(path)
+    df.repartition(*[F.col(c) for c in by]).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", table_comment: str | None = None,
@@ -126,19 +128,19 @@ def materialize(df: DataFrame, name: str, kind: str = "view", table_comment: str
     else:
         if path is None:
             raise ValueError("a table needs a path")
-        out.write.mode("overwrite").option("path", path).saveAsTable(name)
+        out.write.mode("errorifexists").option("path", path).saveAsTable(name)
         if table_comment:
             spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = '{table_comment.replace(chr(39), '')}')")
     return spark.table(name)
 
 
-def export_json(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
+def export_json(df: DataFrame, path: str, order_by: Sequence[str], mode: str = "errorifexists") -> None:
     """Write ordered JSON lines with NULL fields written out.
 
     Range partitioning on ``order_by`` keeps the order across part files
     (part-00000 holds the first range), so no single task sorts everything.
     """
-    (df.orderBy(*order_by).write.mode("overwrite").option("ignoreNullFields", "false").json(path))
+    (df.orderBy(*order_by).write.mode(mode).option("ignoreNullFields", "false").json(path))
 
 
 def compact(spark: SparkSession, src: str, dst: str, rows_per_file: int = 1_000_000,
@@ -146,5 +148,5 @@ def compact(spark: SparkSession, src: str, dst: str, rows_per_file: int = 1_000_
     """Rewrite the table at ``src`` as few files of at most ``rows_per_file`` rows; rows unchanged."""
     df = spark.read.parquet(src)
     n = target_files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
-    df.repartition(n).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(dst)
+    df.repartition(n).write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(dst)
     return spark.read.parquet(dst)
