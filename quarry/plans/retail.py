@@ -27,7 +27,7 @@ from quarry.operators.modeling import hour_band, overlapping_versions, scd2_from
 from quarry.operators.quality import Rule, explode_failures, failed_rules
 from quarry.operators.relational import (aggregate_with_zeros, first_per_key, join_as_of, key_coverage,
                                          share_of_total, spread_null_key)
-from quarry.session import new_run_dir, write_table
+from quarry.session import new_run_dir, write_table, write_tables
 
 # Allowed distance between an order's unit price and the catalog base price, EUR (inclusive).
 PRICE_TOLERANCE_EUR = 2.00
@@ -178,8 +178,8 @@ def _inputs(spark: SparkSession, root: str):
 def _histories(spark: SparkSession, root: str, run_dir: str | None):
     orders, psnap, ssnap = _inputs(spark, root)
     run_dir = run_dir or new_run_dir(spark, "orders-quality")
-    products = write_table(product_history(psnap), f"{run_dir}/product_history")
-    stores = write_table(store_history(ssnap), f"{run_dir}/store_history")
+    products, stores = write_tables([(product_history(psnap), f"{run_dir}/product_history"),
+                                     (store_history(ssnap), f"{run_dir}/store_history")])
     return orders, products, stores, run_dir
 
 
@@ -214,13 +214,13 @@ def orders_quality_run(spark: SparkSession, root: str) -> DataFrame:
     """
     orders, products, stores, run_dir = _histories(spark, root, None)
     evaluated = write_table(evaluate_orders(orders, products, stores), f"{run_dir}/evaluated_orders")
-    write_table(attach_comments(rule_failures(evaluated), TABLE_COMMENTS["order_rule_failures"]),
-                f"{run_dir}/order_rule_failures")
-    clean = write_table(attach_comments(clean_rows(evaluated), TABLE_COMMENTS["clean_orders"]), f"{run_dir}/clean_orders")
-    write_table(attach_comments(quality_overview_of(evaluated), TABLE_COMMENTS["quality_overview"]),
-                f"{run_dir}/quality_overview")
-    mart = write_table(attach_comments(daily_product_sales(clean), TABLE_COMMENTS["daily_product_sales"]),
-                       f"{run_dir}/daily_product_sales")
+    _, _, mart = write_tables([
+        (attach_comments(rule_failures(evaluated), TABLE_COMMENTS["order_rule_failures"]), f"{run_dir}/order_rule_failures"),
+        (attach_comments(quality_overview_of(evaluated), TABLE_COMMENTS["quality_overview"]), f"{run_dir}/quality_overview"),
+        (attach_comments(daily_product_sales(clean_rows(evaluated)), TABLE_COMMENTS["daily_product_sales"]),
+         f"{run_dir}/daily_product_sales"),
+    ])
+    write_table(attach_comments(clean_rows(evaluated), TABLE_COMMENTS["clean_orders"]), f"{run_dir}/clean_orders")
     return mart
 
 

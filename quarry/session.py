@@ -85,3 +85,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_tables(items: list[tuple[DataFrame, str]], parallel: int = 4) -> list[DataFrame]:
+    """Write independent tables concurrently and return them read back, in order.
+
+    Each write is its own Spark job; submitting them from separate threads lets
+    the scheduler run their stages side by side instead of one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(items)))) as pool:
+        futures = [pool.submit(write_table, df, path) for df, path in items]
+        return [f.result() for f in futures]
