@@ -78,3 +78,44 @@ def small_groups(df: DataFrame, quasi_ids: Sequence[str], person: str, k: int =
     """Quasi-identifier combinations held by fewer than ``k`` distinct people (NULL is its own value)."""
     return (df.groupBy(*quasi_ids).agg(F.count_distinct(person).alias("people"))
             .where(F.col("people") < k))
+
+
+def audit_grants(grants: DataFrame, register: DataFrame, roles_col: str = "role") -> tuple[DataFrame, DataFrame]:
+    """Access matrix (role x object) and grants that expose a forbidden personal column.
+
+    ``grants``: role, object, column (NULL column = whole object). ``register``:
+    object, column, forbidden_roles (array of roles that may not read it).
+    Returns (matrix with one row per role and object and its granted columns,
+    violations with one row per offending grant).
+    """
+    matrix = grants.groupBy(roles_col, "object").agg(
+        F.array_sort(F.collect_set(F.coalesce(F.col("column"), F.lit("*")))).alias("granted_columns"))
+    whole = grants.where(F.col("column").isNull()).select(roles_col, "object").join(
+        register, "object").select(roles_col, "object", "column", "forbidden_roles")
+    single = grants.where(F.col("column").isNotNull()).join(register, ["object", "column"]).select(
+        roles_col, "object", "column", "forbidden_roles")
+    hits = whole.unionByName(single).where(F.array_contains("forbidden_roles", F.col(roles_col)))
+    return matrix, hits.select(roles_col, "object", "column").distinct()
+
+
+# The nine fields after "AUDIT:" in a session audit line, in order.
+AUDIT_FIELDS = ["audit_type", "statement_id", "substatement_id", "audit_class", "command", "object_type",
+                "object_name", "statement", "parameter"]
+
+
+def analyze_audit_log(lines: DataFrame, pii_columns: list[str], text_col: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Parse ``AUDIT:`` log lines into fields and find statements that touched a personal-data column.
+
+    The part after ``AUDIT:`` is CSV (quoted statements may hold commas). Returns
+    (parsed lines, statements whose text names one of ``pii_columns``, with the
+    columns named).
+    """
+    body = F.regexp_extract(F.col(text_col), r"AUDIT:\s*(.*)$", 1)
+    schema = ", ".join(f"{f} STRING" for f in AUDIT_FIELDS)
+    parsed = (lines.where(F.col(text_col).contains("AUDIT:"))
+              .select(F.from_csv(body, schema).alias("a")).select("a.*"))
+    pattern = r"(?i)\b(" + "|".join(pii_columns) + r")\b"
+    touched = (parsed.withColumn("pii_columns", F.array_distinct(F.regexp_extract_all(
+        F.lower(F.col("statement")), F.lit(pattern), 1)))
+        .where(F.size("pii_columns") > 0))
+    return parsed, touched
