@@ -656,3 +656,15 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS row_count, CAST(1 AS BIGINT) AS min_rows, "
     f"CASE WHEN COUNT(*) >= 1 THEN 'pass' ELSE 'fail' END AS status FROM {t}"
     for t in tables.RAW_TABLES)
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT({c}) AS null_count, "
+    f"COUNT(DISTINCT {c}) AS distinct_count, {fmt.format(f'MIN({c})')} AS min_value, {fmt.format(f'MAX({c})')} AS max_value "
+    f"FROM orders_raw"
+    for c, fmt in [
+        ("staging_row_id", "CAST({} AS VARCHAR)"), ("order_id", "{}"), ("order_date", "strftime({}, '%Y-%m-%d')"),
+        ("store_id", "{}"), ("product_id", "{}"), ("quantity", "CAST({} AS VARCHAR)"),
+        ("unit_price_eur", "CAST({} AS VARCHAR)"),
+        ("source_updated_at", "strftime(timezone('UTC', {}), '%Y-%m-%dT%H:%M:%S.%fZ')"),
+        ("loaded_at", "strftime(timezone('UTC', {}), '%Y-%m-%dT%H:%M:%S.%fZ')"),
+    ])

@@ -395,3 +395,32 @@ UNION ALL SELECT 'marketing', post_id, user_id, NULL, NULL, NULL, body_length FR
 """
 
 COLUMN_GRANT_POLICY_SQL = NEWEST_USERS_SQL_CTE + "SELECT user_id, city, country, registered_at FROM nu"
+
+USER_NAME_NORMALIZE_SQL = NEWEST_USERS_SQL_CTE + r"""
+, c AS (SELECT user_id, lower(regexp_replace(trim(first_name), '\s+', ' ', 'g')) AS f,
+               lower(regexp_replace(trim(last_name), '\s+', ' ', 'g')) AS l, email FROM nu),
+t AS (SELECT user_id, email,
+             array_to_string(list_transform(string_split(f, ''), lambda ch, i: CASE WHEN i = 1
+                 OR NOT regexp_full_match(string_split(f, '')[i - 1], '[\p{L}\p{N}]') THEN upper(ch) ELSE ch END), '') AS fn,
+             array_to_string(list_transform(string_split(l, ''), lambda ch, i: CASE WHEN i = 1
+                 OR NOT regexp_full_match(string_split(l, '')[i - 1], '[\p{L}\p{N}]') THEN upper(ch) ELSE ch END), '') AS ln
+      FROM c)
+SELECT user_id, fn AS first_name, ln AS last_name, fn || ' ' || ln AS full_name, lower(trim(email)) AS email,
+       'USR-' || CASE WHEN length(CAST(user_id AS VARCHAR)) >= 6 THEN CAST(user_id AS VARCHAR)
+                      ELSE lpad(CAST(user_id AS VARCHAR), 6, '0') END AS user_code,
+       upper(substr(md5(CAST(user_id AS VARCHAR) || lower(trim(email))), 1, 8)) AS short_code
+FROM t
+"""
+
+PII_REGISTER_RELEASE_SQL = NEWEST_USERS_SQL_CTE + """
+SELECT user_id,
+       CASE WHEN first_name IS NULL THEN NULL ELSE left(first_name, 1) || repeat('*', greatest(length(first_name) - 1, 0)) END AS first_name,
+       CASE WHEN last_name IS NULL THEN NULL ELSE left(last_name, 1) || repeat('*', greatest(length(last_name) - 1, 0)) END AS last_name,
+       CASE WHEN email IS NULL OR strpos(email, '@') <= 1 THEN '***'
+            ELSE left(email, 1) || '***@' || substr(email, strpos(email, '@') + 1) END AS email,
+       CAST(NULL AS VARCHAR) AS phone,
+       CASE WHEN city IS NULL THEN NULL ELSE left(city, 1) || repeat('*', greatest(length(city) - 1, 0)) END AS city,
+       CASE WHEN regexp_full_match(postcode, '[0-9]+') THEN CAST(CAST(postcode AS BIGINT) // 1000 * 1000 AS INTEGER) END AS postcode,
+       country, CAST(date_trunc('month', CAST(timezone('UTC', registered_at) AS DATE)) AS DATE) AS registered_at
+FROM nu
+"""
