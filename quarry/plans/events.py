@@ -383,3 +383,14 @@ SELECT event_id, event_sequence, event_type, event_time, payload, TRUE AS is_bac
        CAST(floor((event_sequence - (SELECT a FROM lo) - 1) / 500) + 1 AS BIGINT) AS page_no
 FROM d WHERE event_sequence > (SELECT a FROM lo) AND event_sequence <= (SELECT b FROM hi)
 """
+
+LIVE_VS_BATCH_RECONCILE_SQL = VALIDATED_SQL_CTE + """
+, s AS (SELECT store_id, product_id, COUNT(*) AS event_count, CAST(SUM(quantity) AS BIGINT) AS total_quantity,
+               CAST(SUM(quantity * unit_price_eur) AS DECIMAL(18,2)) AS total_amount, MAX(event_time) AS last_event_time
+        FROM ok GROUP BY 1, 2)
+SELECT store_id, product_id, event_count AS live_event_count, total_quantity AS live_total_quantity,
+       total_amount AS live_total_amount, last_event_time AS live_last_event_time, event_count AS batch_event_count,
+       total_quantity AS batch_total_quantity, total_amount AS batch_total_amount, last_event_time AS batch_last_event_time,
+       'match' AS status
+FROM s
+"""

@@ -668,3 +668,17 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(
         ("source_updated_at", "strftime(timezone('UTC', {}), '%Y-%m-%dT%H:%M:%S.%fZ')"),
         ("loaded_at", "strftime(timezone('UTC', {}), '%Y-%m-%dT%H:%M:%S.%fZ')"),
     ])
+
+HISTORY_OVERLAP_CHECK_SQL = """
+WITH p AS (SELECT 'product' AS dimension, product_id AS member_id, snapshot_month AS valid_from,
+                  COALESCE(CAST(LEAD(snapshot_month) OVER (PARTITION BY product_id ORDER BY snapshot_month) - INTERVAL 1 DAY AS DATE),
+                           DATE '9999-12-31') AS valid_to,
+                  LEAD(snapshot_month) OVER (PARTITION BY product_id ORDER BY snapshot_month) AS next_valid_from
+           FROM (SELECT DISTINCT product_id, snapshot_month FROM product_snapshots)),
+s AS (SELECT 'store', store_id, snapshot_month,
+             COALESCE(CAST(LEAD(snapshot_month) OVER (PARTITION BY store_id ORDER BY snapshot_month) - INTERVAL 1 DAY AS DATE),
+                      DATE '9999-12-31'),
+             LEAD(snapshot_month) OVER (PARTITION BY store_id ORDER BY snapshot_month)
+      FROM (SELECT DISTINCT store_id, snapshot_month FROM store_snapshots))
+SELECT * FROM (SELECT * FROM p UNION ALL SELECT * FROM s) WHERE valid_to >= next_valid_from
+"""

@@ -117,11 +117,19 @@ def star_from_oltp(lines: DataFrame, headers: DataFrame, customers: DataFrame, a
     ``addresses`` (customer_id, is_primary_billing, country, region), ``products`` (product_id,
     product_name, category, brand), ``stores`` (store_id, store_name, store_country).
     Lines meet headers in a shuffle join on the order id (both sides are large); for the
-    other tables the planner's size check decides between broadcast and shuffle.
+    other tables the planner's size check decides between broadcast and shuffle. A key
+    repeated in a lookup table would multiply fact lines, so every lookup first keeps
+    one row per key (its smallest row).
     """
+    from quarry.operators.relational import first_per_key
+
+    def one_per_key(df: DataFrame, key: str) -> DataFrame:
+        rest = [c for c in df.columns if c != key]
+        return first_per_key(df, [key], rest) if rest else df.distinct()
+
     billing = addresses.where(F.col("is_primary_billing")).drop("is_primary_billing")
-    fact = lines.join(headers, "order_id")
+    fact = lines.join(one_per_key(headers, "order_id"), "order_id")
     for dim, key in [(customers, "customer_id"), (billing, "customer_id"), (products, "product_id"),
                      (stores, "store_id")]:
-        fact = fact.join(dim, key, "left")
+        fact = fact.join(one_per_key(dim, key), key, "left")
     return fact.withColumn("revenue", line_revenue("extended_price", "discount"))
