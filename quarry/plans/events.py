@@ -223,36 +223,63 @@ def event_type_accepted_check(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("event_type").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("event_id").alias("events")))
 
 
-def event_microbatch_load(spark: SparkSession, root: str) -> DataFrame:
-    """Move created events into the sales fact in batches of twelve sequence positions after a cursor.
-
-    Batch numbers come from dense numbering of the distinct sequence values
-    (range partitions and offsets), so all batches are computed in one job;
-    the fact keeps the first write per event id, and the audit table has one
-    row per batch (``skipped`` when a batch inserts nothing).
+def _stored(spark: SparkSession, path: str):
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def microbatch_load(events: DataFrame, target: str, batch_size: int = MICROBATCH_SIZE) -> DataFrame:
+    """Move created events after the stored cursor into the sales fact, ``batch_size`` sequence positions per batch.
+
+    The cursor only moves forward: a run takes the distinct sequence values
+    above it, numbers them densely (range partitions and offsets, no single
+    task), cuts them into batches, inserts valid events whose id is not yet in
+    the fact (first write wins) and appends one audit row per batch (``skipped``
+    when a batch inserts nothing) and the new cursor. All tables under
+    ``target`` are append-only, so a rerun over the same log inserts nothing.
     """
     from quarry.operators.relational import dense_keys
-    run_dir = new_run_dir(spark, "microbatch")
-    created = _events(spark, root).where(F.col("event_type") == CREATED)
-    seqs = dense_keys(created.select("event_sequence").distinct(), ["event_sequence"], "__pos")
-    batched = created.join(seqs.select("event_sequence", (F.floor((F.col("__pos") - 1) / MICROBATCH_SIZE) + 1)
-                                       .cast("bigint").alias("batch_no")), "event_sequence")
-    parsed = parse_order_payload(dedupe_events(batched))
-    fact = write_table(parsed.where("is_valid").select(
-        "event_id", "event_sequence", "order_id", "store_id", "product_id", "quantity", "unit_price_eur",
-        "event_time", "processed_at", local_date("event_time").alias("business_date"), "batch_no"),
-        f"{run_dir}/sales_fact")
-    batches = seqs.select((F.floor((F.col("__pos") - 1) / MICROBATCH_SIZE) + 1).cast("bigint").alias("batch_no"),
-                          "event_sequence").groupBy("batch_no").agg(F.max("event_sequence").alias("cursor"))
-    inserted = fact.groupBy("batch_no").agg(F.count(F.lit(1)).alias("rows"), F.min("event_time").alias("min_event_time"),
-                                            F.max("event_time").alias("max_event_time"))
-    audit = batches.join(inserted, "batch_no", "left").select(
+    spark = events.sparkSession
+    cursors = _stored(spark, f"{target}/cursor")
+    cursor = (cursors.agg(F.max("cursor")).first()[0] if cursors is not None else None) or 0
+    last_batch = (cursors.agg(F.max("last_batch")).first()[0] if cursors is not None else None) or 0
+    created = events.where((F.col("event_type") == CREATED) & (F.col("event_sequence") > F.lit(cursor)))
+    seqs = dense_keys(created.select("event_sequence").distinct(), ["event_sequence"], "__pos") \
+        .withColumn("batch_no", (F.floor((F.col("__pos") - 1) / batch_size) + 1 + F.lit(last_batch)).cast("bigint"))
+    batched = created.join(seqs.select("event_sequence", "batch_no"), "event_sequence")
+    parsed = parse_order_payload(dedupe_events(batched)).where("is_valid")
+    fact_cols = ["event_id", "event_sequence", "order_id", "store_id", "product_id", "quantity", "unit_price_eur",
+                 "event_time", "processed_at", "business_date", "batch_no"]
+    fresh = parsed.withColumn("business_date", local_date("event_time")).select(*fact_cols)
+    existing = _stored(spark, f"{target}/sales_fact")
+    if existing is not None:
+        fresh = fresh.join(existing.select("event_id"), "event_id", "left_anti")
+    run = new_run_dir(spark, "microbatch-run")
+    fresh = write_table(fresh, f"{run}/inserted")
+    fresh.write.mode("append").parquet(f"{target}/sales_fact")
+    per_batch = seqs.groupBy("batch_no").agg(F.max("event_sequence").alias("cursor"))
+    inserted = fresh.groupBy("batch_no").agg(F.count(F.lit(1)).alias("rows"), F.min("event_time").alias("min_event_time"),
+                                             F.max("event_time").alias("max_event_time"))
+    audit = per_batch.join(inserted, "batch_no", "left").select(
         "batch_no", "cursor", F.coalesce("rows", F.lit(0)).alias("rows"),
         F.when(F.col("rows").isNull(), "skipped").otherwise("loaded").alias("status"),
         "min_event_time", "max_event_time")
-    write_table(audit, f"{run_dir}/load_audit")
-    write_table(audit.agg(F.max("cursor").alias("cursor")), f"{run_dir}/cursor")
-    return fact.drop("batch_no")
+    audit = write_table(audit, f"{run}/audit")
+    audit.write.mode("append").parquet(f"{target}/load_audit")
+    (audit.agg(F.coalesce(F.max("cursor"), F.lit(cursor)).cast("bigint").alias("cursor"),
+               F.coalesce(F.max("batch_no"), F.lit(last_batch)).cast("bigint").alias("last_batch"))
+     .write.mode("append").parquet(f"{target}/cursor"))
+    return spark.read.parquet(f"{target}/sales_fact")
+
+
+def event_microbatch_load(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact after the micro-batch loader has consumed the whole event log."""
+    target = f"{new_run_dir(spark, 'microbatch')}/tables"
+    return microbatch_load(_events(spark, root), target).drop("batch_no")
 
 
 # --------------------------------------------------------------------------- the same results as DuckDB SQL (checked by tests)

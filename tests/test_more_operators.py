@@ -63,3 +63,16 @@ def test_scd2_apply_closes_and_opens_versions(spark):
         (3, "S1", "Tallinn", d(2026, 3, 1), OPEN_END, True),
         (4, "S3", None, d(2026, 3, 1), OPEN_END, True),
     ]
+
+
+def test_approx_profile_within_error_of_exact(spark, medium):
+    from quarry.plans.trips import approx_trip_profile
+    from quarry.operators.quality import profile
+    approx = {r.column_name: r for r in approx_trip_profile(spark, medium).collect()}
+    exact = {r.column_name: r for r in profile(spark.read.parquet(f"{medium}/trips.parquet")).collect()}
+    assert approx.keys() == exact.keys()
+    for name, e in exact.items():
+        a = approx[name]
+        assert (a.row_count, a.null_count, a.min_value, a.max_value) == (e.row_count, e.null_count, e.min_value,
+                                                                        e.max_value)
+        assert abs(a.approx_distinct - e.distinct_count) <= 0.15 * e.distinct_count

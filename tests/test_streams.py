@@ -91,3 +91,19 @@ def test_watermark_drops_late_record(spark):
                                      "broker_time timestamp, partition int, offset long")
     kept = {r.offset for r in sensors.watermarked_windows(df, 300).collect()}
     assert kept == {0, 1, 3}
+
+
+def test_microbatch_loader_rerun_inserts_nothing(spark, small):
+    from quarry.plans.events import microbatch_load
+    target = tempfile.mkdtemp(prefix="microbatch-test-") + "/tables"
+    log = spark.read.parquet(f"{small}/order_events.parquet")
+    first = microbatch_load(log, target).count()
+    audit_rows = spark.read.parquet(f"{target}/load_audit").count()
+    again = microbatch_load(log, target)
+    assert again.count() == first
+    assert spark.read.parquet(f"{target}/load_audit").count() == audit_rows
+    cursors = [r.cursor for r in spark.read.parquet(f"{target}/cursor").collect()]
+    assert len(set(cursors)) == 1 and cursors[0] == log.where("event_type = 'order_created'").agg(
+        F.max("event_sequence")).first()[0]
+    audit = spark.read.parquet(f"{target}/load_audit")
+    assert audit.where("status = 'skipped'").where("rows <> 0").count() == 0
