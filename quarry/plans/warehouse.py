@@ -63,10 +63,10 @@ def category_totals(lines: DataFrame, products: DataFrame, product_key: str, cat
         F.count(F.lit(1)).alias("lines"), F.sum("__revenue").cast("decimal(24,2)").alias("revenue_star"))
     cats = dense_keys(products.select(F.col(category).alias("__cat")).distinct(), ["__cat"], "category_key")
     snow_prod = (products.select(product_key, category)
-                 .join(F.broadcast(cats), F.col(category).eqNullSafe(F.col("__cat"))).select(product_key, "category_key"))
+                 .join(cats, F.col(category).eqNullSafe(F.col("__cat"))).select(product_key, "category_key"))
     snow = (rev.join(snow_prod, product_key).groupBy("category_key")
             .agg(F.sum("__revenue").cast("decimal(24,2)").alias("revenue_snowflake"))
-            .join(F.broadcast(cats), "category_key").drop("category_key"))
+            .join(cats, "category_key").drop("category_key"))
     return star.join(snow, F.col(category).eqNullSafe(F.col("__cat")), "full").select(
         F.coalesce(F.col(category), F.col("__cat")).alias(category), "lines", "revenue_star", "revenue_snowflake")
 
