@@ -24,9 +24,14 @@ def build_dimension(df: DataFrame, natural_key: Sequence[str], attrs: Sequence[s
     """Distinct members with surrogate keys 1..n in natural-key order (composite keys allowed).
 
     When a member appears with several attribute values the smallest wins, so
-    each natural key gets exactly one key.
+    each natural key gets exactly one key. A row with a NULL natural key is not
+    a member.
     """
     nk = list(natural_key)
+    present = F.lit(True)
+    for k in nk:
+        present = present & F.col(k).isNotNull()
+    df = df.where(present)
     members = df.groupBy(*nk).agg(*[F.min(a).alias(a) for a in attrs]) if attrs else df.select(*nk).distinct()
     return dense_keys(members, nk, key_name).select(key_name, *nk, *attrs)
 
