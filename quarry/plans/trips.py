@@ -17,7 +17,7 @@ from quarry import tables
 from quarry.functions import utc_date, wall_clock
 from quarry.operators.relational import top_n_per_group
 from quarry.session import new_run_dir, write_table
-from quarry.sources.files import compact, write_partitioned
+from quarry.sources.files import write_partitioned
 
 KM_PER_MILE = 1.60934
 # Distance bands in miles: (upper bound, label); the rest is long.
