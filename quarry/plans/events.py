@@ -421,3 +421,47 @@ SELECT store_id, product_id, event_count AS live_event_count, total_quantity AS
        'match' AS status
 FROM s
 """
+
+
+def latest_product_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's row from its latest catalog snapshot."""
+    p = tables.read(spark, root, "product_snapshots").select("product_id", "snapshot_month", "category")
+    return first_per_key(p, ["product_id"], ["snapshot_month"], descending=True)
+
+
+def _business_view(v: DataFrame, by: str) -> DataFrame:
+    g = v.groupBy(local_date("event_time").alias("business_date"), by).agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum(line_amount()).cast("decimal(18,2)").alias("gross_eur"))
+    return g.withColumn("avg_order_eur", money(F.try_divide(F.col("gross_eur"), F.col("orders")), 18, 2))
+
+
+def sales_views_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by Tallinn business date and store region (latest register row; NULL when the store is unknown)."""
+    v = valid_orders(spark, root).join(latest_store_rows(spark, root).select("store_id", "region"), "store_id", "left")
+    return _business_view(v, "region")
+
+
+def sales_views_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by Tallinn business date and product category (latest catalog row; NULL when unknown)."""
+    v = valid_orders(spark, root).join(latest_product_rows(spark, root).select("product_id", "category"),
+                                       "product_id", "left")
+    return _business_view(v, "category")
+
+
+SALES_VIEWS_BY_REGION_SQL = VALIDATED_SQL_CTE + """
+, s AS (SELECT DISTINCT ON (store_id) store_id AS sid, region FROM store_snapshots ORDER BY store_id, snapshot_month DESC),
+g AS (SELECT CAST(timezone('Europe/Tallinn', event_time) AS DATE) AS business_date, s.region, COUNT(DISTINCT order_id) AS orders,
+             CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(quantity * unit_price_eur) AS DECIMAL(18,2)) AS gross_eur
+      FROM ok LEFT JOIN s ON ok.store_id = s.sid GROUP BY 1, 2)
+SELECT *, CAST(((2 * CAST(gross_eur * 100 AS BIGINT) + orders) // (2 * orders)) / 100.0 AS DECIMAL(18,2)) AS avg_order_eur FROM g
+"""
+
+SALES_VIEWS_BY_CATEGORY_SQL = VALIDATED_SQL_CTE + """
+, cat AS (SELECT DISTINCT ON (product_id) product_id AS pid, category FROM product_snapshots
+              ORDER BY product_id, snapshot_month DESC),
+g AS (SELECT CAST(timezone('Europe/Tallinn', event_time) AS DATE) AS business_date, cat.category, COUNT(DISTINCT order_id) AS orders,
+             CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(quantity * unit_price_eur) AS DECIMAL(18,2)) AS gross_eur
+      FROM ok LEFT JOIN cat ON ok.product_id = cat.pid GROUP BY 1, 2)
+SELECT *, CAST(((2 * CAST(gross_eur * 100 AS BIGINT) + orders) // (2 * orders)) / 100.0 AS DECIMAL(18,2)) AS avg_order_eur FROM g
+"""

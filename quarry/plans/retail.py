@@ -682,3 +682,19 @@ s AS (SELECT 'store', store_id, snapshot_month,
       FROM (SELECT DISTINCT store_id, snapshot_month FROM store_snapshots))
 SELECT * FROM (SELECT * FROM p UNION ALL SELECT * FROM s) WHERE valid_to >= next_valid_from
 """
+
+
+def monthly_sales_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly transactions, quantity and revenue per region and store from clean orders."""
+    c = clean_orders_of(spark, root)
+    g = c.groupBy(F.trunc("order_date", "month").alias("month"), "region", "store_id", "store_name").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum("line_amount_eur").cast("decimal(18,2)").alias("revenue"))
+    return g
+
+
+MONTHLY_SALES_BY_STORE_SQL = EVALUATED_SQL_CTE + """
+SELECT date_trunc('month', order_date)::DATE AS month, region, store_id, store_name, COUNT(*) AS transactions,
+       CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(line_amount_eur) AS DECIMAL(18,2)) AS revenue
+FROM c GROUP BY ALL
+"""
