@@ -163,6 +163,11 @@ def apply_event_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     fresh = first_per_key(batch, ["event_id"], ["event_sequence"])
     seen = _earlier(spark, f"{out}/processed", batch_id)
     if seen is not None:
+        # A redelivered copy repeats its event's sequence number, so only earlier events in this
+        # batch's sequence range can match; Parquet statistics skip the rest of the history.
+        lo, hi = batch.agg(F.min("event_sequence"), F.max("event_sequence")).first()
+        if lo is not None:
+            seen = seen.where(F.col("event_sequence").between(lo, hi))
         fresh = fresh.join(seen.select("event_id").distinct(), "event_id", "left_anti")
     parsed = parse_order_payload(fresh)
     orders = _earlier(spark, f"{out}/order_fact", batch_id)
