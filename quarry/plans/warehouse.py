@@ -114,7 +114,7 @@ def normalize_sales(flat: DataFrame) -> dict[str, DataFrame]:
 
 
 def star_from_oltp(lines: DataFrame, headers: DataFrame, customers: DataFrame, addresses: DataFrame,
-                   products: DataFrame, stores: DataFrame) -> DataFrame:
+                   products: DataFrame, stores: DataFrame, dedupe_lookups: bool = False) -> DataFrame:
     """One wide sales star from normalized tables, using each customer's primary billing address.
 
     ``lines`` (order_id, product_id, store_id, quantity, extended_price, discount), ``headers``
@@ -122,9 +122,11 @@ def star_from_oltp(lines: DataFrame, headers: DataFrame, customers: DataFrame, a
     ``addresses`` (customer_id, is_primary_billing, country, region), ``products`` (product_id,
     product_name, category, brand), ``stores`` (store_id, store_name, store_country).
     Lines meet headers in a shuffle join on the order id (both sides are large); for the
-    other tables the planner's size check decides between broadcast and shuffle. A key
-    repeated in a lookup table would multiply fact lines, so every lookup first keeps
-    one row per key (its smallest row).
+    other tables the planner's size check decides between broadcast and shuffle.
+    ``headers`` must hold one row per order id and each lookup one row per key;
+    a repeated key would multiply fact lines. For sources without that guarantee,
+    ``dedupe_lookups`` keeps one row per key (its smallest row) first, at the cost
+    of one aggregation per lookup.
     """
     from quarry.operators.relational import first_per_key
 
@@ -133,8 +135,8 @@ def star_from_oltp(lines: DataFrame, headers: DataFrame, customers: DataFrame, a
         return first_per_key(df, [key], rest) if rest else df.distinct()
 
     billing = addresses.where(F.col("is_primary_billing")).drop("is_primary_billing")
-    fact = lines.join(one_per_key(headers, "order_id"), "order_id")
+    fact = lines.join(headers, "order_id")
     for dim, key in [(customers, "customer_id"), (billing, "customer_id"), (products, "product_id"),
                      (stores, "store_id")]:
-        fact = fact.join(one_per_key(dim, key), key, "left")
+        fact = fact.join(one_per_key(dim, key) if dedupe_lookups else dim, key, "left")
     return fact.withColumn("revenue", line_revenue("extended_price", "discount"))

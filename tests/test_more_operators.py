@@ -76,3 +76,19 @@ def test_approx_profile_within_error_of_exact(spark, medium):
         assert (a.row_count, a.null_count, a.min_value, a.max_value) == (e.row_count, e.null_count, e.min_value,
                                                                         e.max_value)
         assert abs(a.approx_distinct - e.distinct_count) <= 0.15 * e.distinct_count
+
+
+def test_star_lookup_dedupe_prevents_fan_out(spark):
+    from quarry.plans.warehouse import star_from_oltp
+    # Order rows below are made up for the test; customer C1 appears twice in its source.
+    lines = spark.createDataFrame([(1, "P1", "S1", 2.0, 10.0, 0.0)],
+                                  "order_id long, product_id string, store_id string, quantity double, "
+                                  "extended_price double, discount double")
+    headers = spark.createDataFrame([(1, "C1")], "order_id long, customer_id string")
+    customers = spark.createDataFrame([("C1", "Ann"), ("C1", "Ann B")], "customer_id string, customer_name string")
+    addresses = spark.createDataFrame([("C1", True, "EE")], "customer_id string, is_primary_billing boolean, country string")
+    products = spark.createDataFrame([("P1", "Tea")], "product_id string, product_name string")
+    stores = spark.createDataFrame([("S1", "Main")], "store_id string, store_name string")
+    assert star_from_oltp(lines, headers, customers, addresses, products, stores).count() == 2
+    out = star_from_oltp(lines, headers, customers, addresses, products, stores, dedupe_lookups=True).collect()
+    assert len(out) == 1 and out[0].customer_name == "Ann"
