@@ -114,13 +114,20 @@ def dual_time_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_delivery_report(spark: SparkSession, root: str) -> DataFrame:
-    """Deliveries, distinct events and redelivered events per event type and outcome."""
+    """Deliveries, distinct events and redelivered events per event type and outcome.
+
+    One aggregation per event id gives both its first copy (for validation) and
+    its number of copies, so the log is shuffled by event id once.
+    """
+    from quarry.streaming.events import flag_repeated_orders
     e = _events(spark, root)
-    copies = e.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"))
-    outcome = validated(spark, root).select("event_id", "event_type",
-                                            F.coalesce("reason", F.lit("valid")).alias("outcome"))
-    j = outcome.join(copies, "event_id")
-    return j.groupBy("event_type", "outcome").agg(
+    others = [c for c in e.columns if c != "event_id"]
+    per_event = e.groupBy("event_id").agg(F.min(F.struct("event_sequence", F.struct(*others).alias("row"))).alias("first"),
+                                          F.count(F.lit(1)).alias("copies"))
+    first = per_event.select("event_id", *[F.col(f"first.row.{c}").alias(c) for c in others], "copies")
+    checked = flag_repeated_orders(parse_order_payload(first))
+    outcome = checked.select("event_type", F.coalesce("reason", F.lit("valid")).alias("outcome"), "copies")
+    return outcome.groupBy("event_type", "outcome").agg(
         F.sum("copies").cast("bigint").alias("deliveries"),
         F.count(F.lit(1)).alias("distinct_events"),
         F.count_if(F.col("copies") > 1).alias("redelivered_events"))
