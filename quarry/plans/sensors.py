@@ -153,3 +153,18 @@ SENSOR_BRONZE_LANDING_SQL = """
 SELECT DISTINCT ON (partition, "offset") topic, partition, "offset", decode(key) AS key, decode(value) AS value, timestamp
 FROM sensor_envelopes
 """
+
+
+def sensor_watermark_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Records the five-minute watermark of the one-minute job ignores, for auditing late delivery."""
+    from quarry.streaming.sensors import watermark_dropped
+    readings = decode(distinct_records(tables.read(spark, root, TABLE)))
+    return watermark_dropped(readings, TUMBLING_DELAY_S, "1 minute")
+
+
+SENSOR_WATERMARK_DROPPED_SQL = READINGS_SQL_CTE + """
+SELECT partition, "offset", sensor_id, event_time, broker_time, minute_start AS window_start,
+       minute_start + INTERVAL 1 MINUTE AS window_end,
+       (epoch_us(seen - INTERVAL 5 MINUTE) - epoch_us(minute_start + INTERVAL 1 MINUTE)) / 1e6 AS seconds_behind_watermark
+FROM m WHERE seen IS NOT NULL AND minute_start + INTERVAL 1 MINUTE <= seen - INTERVAL 5 MINUTE
+"""

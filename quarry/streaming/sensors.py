@@ -216,3 +216,18 @@ def scratch(spark: SparkSession, label: str) -> str:
     shared_dir(spark)
     return new_run_dir(spark, label)
 
+
+
+def watermark_dropped(readings: DataFrame, delay_seconds: int, size: str = "1 minute") -> DataFrame:
+    """Records a watermark of ``delay_seconds`` ignores (one record per micro-batch in broker order).
+
+    One row per ignored record and window, with how far behind the watermark it arrived.
+    """
+    with_wm = prefix_max_before(readings, ["broker_time", "partition", "offset"], "event_time", "__seen_max")
+    w = with_wm.withColumn("w", F.window("event_time", size))
+    limit = F.col("__seen_max") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
+    late = w.where(F.col("__seen_max").isNotNull() & (F.col("w.end") <= limit))
+    return late.select("partition", "offset", "sensor_id", "event_time", "broker_time",
+                       F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                       ((F.unix_micros(limit) - F.unix_micros(F.col("w.end"))) / F.lit(1_000_000.0))
+                       .alias("seconds_behind_watermark"))

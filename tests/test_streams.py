@@ -107,3 +107,12 @@ def test_microbatch_loader_rerun_inserts_nothing(spark, small):
         F.max("event_sequence")).first()[0]
     audit = spark.read.parquet(f"{target}/load_audit")
     assert audit.where("status = 'skipped'").where("rows <> 0").count() == 0
+
+
+def test_watermark_kept_plus_dropped_is_everything(spark, medium):
+    env = spark.read.parquet(f"{medium}/sensor_envelopes.parquet")
+    readings = sensors.decode(sensors.distinct_records(env))
+    kept = sensors.watermarked_windows(readings, 300).select("partition", "offset")
+    dropped = sensors.watermark_dropped(readings, 300).select("partition", "offset")
+    assert kept.count() + dropped.count() == readings.count()
+    assert kept.intersect(dropped).count() == 0
