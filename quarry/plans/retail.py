@@ -698,3 +698,18 @@ SELECT date_trunc('month', order_date)::DATE AS month, region, store_id, store_n
        CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(line_amount_eur) AS DECIMAL(18,2)) AS revenue
 FROM c GROUP BY ALL
 """
+
+
+def daily_store_category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily clean sales per store and product category (the category of each row's covering version)."""
+    c = clean_orders_of(spark, root)
+    return c.groupBy(F.col("order_date").alias("sales_date"), "store_id", "store_name", "region", "category").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum("line_amount_eur").cast("decimal(18,2)").alias("revenue"))
+
+
+DAILY_STORE_CATEGORY_SALES_SQL = EVALUATED_SQL_CTE + """
+SELECT order_date AS sales_date, store_id, store_name, region, category, COUNT(*) AS transactions,
+       CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(line_amount_eur) AS DECIMAL(18,2)) AS revenue
+FROM c GROUP BY ALL
+"""
