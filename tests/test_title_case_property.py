@@ -1,0 +1,31 @@
+"""Title case agrees with a character-by-character Python version on generated names."""
+
+from __future__ import annotations
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from quarry.functions import title_case
+
+ALPHABET = "abcdefghijklmnopqrstuvwxyzõäöüšžABCÕÄÖÜŠŽ0123456789 -'."
+
+
+def brute_force(text: str) -> str:
+    out, prev = [], None
+    for ch in text.lower():
+        out.append(ch.upper() if prev is None or not prev.isalnum() else ch)
+        prev = ch
+    return "".join(out)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet=ALPHABET, max_size=24), min_size=30, max_size=60))
+def test_title_case_matches_brute_force(spark, names):
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = [r.t for r in df.select(title_case("name").alias("t")).collect()]
+    assert got == [brute_force(n) for n in names]
+
+
+def test_title_case_keeps_null(spark):
+    assert spark.createDataFrame([(None,)], "name string").select(title_case(F.col("name"))).first()[0] is None
