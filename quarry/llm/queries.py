@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, packing, toxicity, warc
+from quarry.llm import bpe, html_text, packing, secrets, toxicity, warc
 from quarry.tables import read
 
 
@@ -40,3 +40,23 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 def pack_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Place every token of every document in sequences of 2048 tokens."""
     return packing.pack_documents(read(spark, root, "documents"), vocabulary(), window=2048, end_id=1, keep_ids=False)
+
+
+def corpus_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts per pattern, a digest of the pattern spans, and all spans."""
+    found = secrets.find_secrets(read(spark, root, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s.kind != "entropy")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return html_text.extract_pages(read(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
