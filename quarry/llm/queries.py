@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, html_text, packing, secrets, toxicity, warc
+from quarry.llm import bpe, html_text, license_scan, near_dedup, packing, secrets, toxicity, warc
 from quarry.tables import read
 
 
@@ -60,3 +60,23 @@ def corpus_secrets(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page and its length."""
     return html_text.extract_pages(read(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def corpus_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Component of every document under 85 % common five-word shingles."""
+    return near_dedup.near_duplicates(read(spark, root, "documents"), percent=85, shingle=5)
+
+
+def corpus_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices of every document, with a score of the best match."""
+    found = license_scan.scan_licences(read(spark, root, "documents"))
+    phrases = F.transform("places", lambda p: p.label)
+    notices = F.transform("notices", lambda n: n.label)
+    starts = F.transform("places", lambda p: p.start)
+    best = F.array_max(F.transform("notices", lambda n: n.containment))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(phrases)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(F.concat(phrases, notices))), ",").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(best, F.lit(0.0))).alias("score"))
