@@ -4,9 +4,9 @@ Documents of equal word-shingle sets form one class. Classes whose signatures ag
 band are candidates; their signatures are compared in batches, and a pair is dropped as
 soon as the posterior probability of reaching the similarity limit falls below a chosen
 miss probability. Survivors are confirmed on their full sets. Only components matter, so
-a bucket first compares all members with its smallest one; members that are then still in
-different components are compared with more and more of the bucket until every such pair
-has been tried. Large groups of near copies thus cost a few comparisons per member.
+a bucket first compares all members with its smallest one. Where members are then still in
+different components, their signatures are compared block by block, and only pairs that
+pass the sequential test leave a block.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ HASHES = BANDS * ROWS
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, HASHES), np.uint64) | np.uint64(1)
-FIRST_CENTERS = 16
+BLOCK = 256  # members of a bucket that one row holds
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -128,20 +128,72 @@ def full_sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(run, "set_key binary, shingles binary")
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Pairs (a, b) of set keys that pass the sequential test and then reach the limit on their full sets."""
-    needed, batch = least_matches(percent / 100, miss), BANDS
+def passing(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray, needed: list[int]) -> np.ndarray:
+    """Positions of the pairs (a[left], b[right]) of signatures that pass every batch of the sequential test."""
+    alive, same = np.arange(len(left)), np.zeros(len(left), np.int64)
+    for turn, least in enumerate(needed):
+        cut = slice(turn * BANDS, (turn + 1) * BANDS)
+        same[alive] += (a[left[alive], cut] == b[right[alive], cut]).sum(1)
+        alive = alive[same[alive] >= least]
+    return alive
 
-    def likely(batches):
+
+def signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, HASHES)
+
+
+def star_pairs(members: DataFrame, classes: DataFrame, needed: list[int]) -> DataFrame:
+    """Likely pairs of each bucket's smallest member with the others."""
+    def run(batches):
         for part in batches:
-            a, b = (np.frombuffer(b"".join(part.column(c).to_pylist()), "<u2").reshape(-1, HASHES) for c in ("sa", "sb"))
-            alive, same = np.arange(len(a)), np.zeros(len(a), int)
-            for turn, least in enumerate(needed):
-                cut = slice(turn * batch, (turn + 1) * batch)
-                same[alive] += (a[alive, cut] == b[alive, cut]).sum(1)
-                alive = alive[same[alive] >= least]
-            yield part.select(["a", "b"]).take(pa.array(alive))
+            a, b, at = signatures(part.column("sa")), signatures(part.column("sb")), np.arange(part.num_rows)
+            yield part.select(["a", "b"]).take(pa.array(passing(a, b, at, at, needed)))
+
+    pairs = members.where("set_key <> center").select(F.col("center").alias("a"), F.col("set_key").alias("b")).distinct()
+    return with_both(pairs, classes, "signature", ("sa", "sb")).mapInArrow(run, "a binary, b binary")
+
 
+def open_pairs(members: DataFrame, classes: DataFrame, needed: list[int]) -> DataFrame:
+    """Likely pairs of members of one bucket whose components (``root``) differ.
+
+    A row holds two blocks of at most about BLOCK members. A pair is tested in the first
+    band on which it agrees, so no pair appears twice.
+    """
+    def run(batches):
+        for part in batches:
+            out = []
+            for band, same_block, left, right in zip(*(part.column(c).to_pylist() for c in (
+                    "band", "same", "left", "right")), strict=True):
+                a, b = (np.frombuffer(b"".join(m["signature"] for m in side), "<u2").reshape(-1, HASHES)
+                        for side in (left, right))
+                ra, rb = (np.frombuffer(b"".join(m["root"] for m in side), "<u8").reshape(-1, 2) for side in (left, right))
+                apart = (ra[:, None] != rb[None]).any(2)
+                i, j = np.nonzero(np.triu(apart, 1) if same_block else apart)
+                keep = passing(a, b, i, j, needed)
+                i, j = i[keep], j[keep]
+                agree = (a[i] == b[j]).reshape(-1, BANDS, ROWS).all(2)
+                first = agree.argmax(1) == band
+                out += [(left[x]["set_key"], right[y]["set_key"]) for x, y in zip(i[first], j[first], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in out], pa.binary()) for k in (0, 1)], ["a", "b"])
+
+    block = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("n") / BLOCK))
+    blocks = (members.join(classes.select("set_key", "signature"), "set_key").withColumn("block", block)
+              .groupBy("bucket", "band", "block").agg(F.collect_list(F.struct("set_key", "root", "signature")).alias("side")))
+    others = blocks.select("bucket", "band", F.col("block").alias("other"), F.col("side").alias("right"))
+    return (blocks.join(others, ["bucket", "band"]).where("block <= other")
+            .select("band", (F.col("block") == F.col("other")).alias("same"), F.col("side").alias("left"), "right")
+            .mapInArrow(run, "a binary, b binary"))
+
+
+def with_both(frame: DataFrame, table: DataFrame, column: str, names: tuple[str, str]) -> DataFrame:
+    """Pairs (a, b) with a column of both members."""
+    for side, name in zip("ab", names, strict=True):
+        frame = frame.join(table.select(F.col("set_key").alias(side), F.col(column).alias(name)), side)
+    return frame.select("a", "b", *names)
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of set keys that reach the limit on their full sets."""
     def exact(batches):
         for part in batches:
             keep = []
@@ -152,14 +204,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: in
                     keep.append(i)
             yield part.select(["a", "b"]).take(pa.array(keep, pa.int64()))
 
-    def both(frame: DataFrame, table: DataFrame, column: str, names: tuple[str, str]) -> DataFrame:
-        for side, name in zip("ab", names, strict=True):
-            frame = frame.join(table.select(F.col("set_key").alias(side), F.col(column).alias(name)), side)
-        return frame.select("a", "b", *names)
-
-    schema = "a binary, b binary"
-    left = both(pairs, classes, "signature", ("sa", "sb")).mapInArrow(likely, schema)
-    return both(left, sets, "shingles", ("xa", "xb")).mapInArrow(exact, schema)
+    return with_both(pairs, sets, "shingles", ("xa", "xb")).mapInArrow(exact, "a binary, b binary")
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -183,7 +228,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         before, turn = state, turn + 1
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, miss: float = 1e-6,
+def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, miss: float = 1e-4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -199,34 +244,21 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, miss:
         prints.where("n_shingles > 0").groupBy("set_key").agg(
             F.min("id").alias("id"), F.any_value("buckets").alias("buckets"),
             F.any_value("signature").alias("signature")), f"{folder}/classes")
-    listed = classes.select("set_key", F.explode("buckets").alias("bucket"))
+    listed = classes.select("set_key", F.posexplode("buckets").alias("band", "bucket"))
     shared = listed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("set_key").alias("center")).where("n > 1")
     members = write_table(listed.join(shared, "bucket"), f"{folder}/members")
     wanted = members.select("set_key").distinct().join(classes.select("set_key", "id"), "set_key").select("id").distinct()
     sets = write_table(full_sets(source.join(wanted, source.id.eqNullSafe(wanted.id), "left_semi"), shingle)
                        .dropDuplicates(["set_key"]), f"{folder}/sets")
 
-    pairs = members.where("set_key <> center").select(F.col("center").alias("a"), F.col("set_key").alias("b")).distinct()
-    links, turn, done = None, 0, 1
-    while True:
-        new = write_table(confirmed(pairs, classes, sets, percent, miss), f"{folder}/links-{turn}")
-        links = new if links is None else links.union(new)
-        roots = components(links, f"{folder}/components-{turn}")
-        placed = members.where("n > 2").join(roots, "set_key", "left").withColumn(
-            "root", F.coalesce("root", "set_key"))
-        still = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-        placed = write_table(placed.join(still.select("bucket"), "bucket", "left_semi"), f"{folder}/open-{turn}")
-        largest = placed.agg(F.max("n")).first()[0]
-        if largest is None or done >= largest:
-            break
-        # A growing share of each open bucket is compared with all of its other components.
-        reach = FIRST_CENTERS * 4 ** turn
-        chance = F.pmod(F.xxhash64("bucket", "set_key"), F.lit(1 << 20)) / float(1 << 20) * F.col("n")
-        centers = placed.where((chance < reach) & ((chance >= done) | F.lit(turn == 0))).select(
-            "bucket", F.col("set_key").alias("c"), F.col("root").alias("c_root"))
-        pairs = placed.join(centers, "bucket").where("root <> c_root").select(
-            F.least("c", "set_key").alias("a"), F.greatest("c", "set_key").alias("b")).distinct()
-        turn, done = turn + 1, reach
+    needed = least_matches(percent / 100, miss)
+    stars = write_table(confirmed(star_pairs(members, classes, needed), sets, percent), f"{folder}/stars")
+    roots = components(stars, f"{folder}/star-components")
+    placed = members.where("n > 2").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    still = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
+    placed = placed.join(still.select("bucket"), "bucket", "left_semi")
+    rest = write_table(confirmed(open_pairs(placed, classes, needed), sets, percent), f"{folder}/rest")
+    roots = components(stars.union(rest), f"{folder}/components")
 
     placed = classes.select("set_key", "id").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     named = placed.groupBy("root").agg(F.min("id").alias("component_id"))
