@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, html_text, license_scan, near_dedup, packing, secrets, toxicity, warc
+from quarry.llm import (bpe, edit_fingerprint, html_text, license_scan, near_dedup, packing, secrets, toxicity,
+                        vector_search, warc)
 from quarry.tables import read
 
 
@@ -80,3 +81,13 @@ def corpus_licences(spark: SparkSession, root: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(phrases)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_distinct(F.concat(phrases, notices))), ",").alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(best, F.lit(0.0))).alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector against all others."""
+    return vector_search.top_k(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def corpus_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Edit-distance fingerprints of every document, compared with an edited copy and with the next document."""
+    return edit_fingerprint.edit_probe(read(spark, root, "documents"))

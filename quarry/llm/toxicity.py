@@ -116,7 +116,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_
               .agg(F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("u")).where("p >= 5"))
     n_toxic, n_other = (max(1, sizes.get(k, 0)) for k in (True, False))
     pooled = (F.col("p") + F.col("u")) / (n_toxic + n_other)
-    lift = (F.col("p") / n_toxic - F.col("u") / n_other) / F.sqrt(pooled * (1.0 - pooled) * (1 / n_toxic + 1 / n_other))
+    spread = F.greatest(pooled * (1.0 - pooled), F.lit(1e-12)) * (1 / n_toxic + 1 / n_other)
+    lift = (F.col("p") / n_toxic - F.col("u") / n_other) / F.sqrt(spread)
     names = [r[0] for r in counts.withColumn("lift", lift).where(F.col("lift") >= min_lift)
              .orderBy(F.col("lift").desc(), "feature").limit(max_features).select("feature").collect()]
     index = {f: i for i, f in enumerate(names)}
@@ -146,3 +147,12 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text scores below ``limit``."""
+    def run(batches):
+        for part, texts in text_slices(batches, text_col):
+            yield part.filter(pa.array([model.score(t) < limit for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
