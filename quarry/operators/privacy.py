@@ -113,7 +113,7 @@ def analyze_audit_log(lines: DataFrame, pii_columns: list[str], text_col: str =
     body = F.regexp_extract(F.col(text_col), r"AUDIT:\s*(.*)$", 1)
     schema = ", ".join(f"{f} STRING" for f in AUDIT_FIELDS)
     parsed = (lines.where(F.col(text_col).contains("AUDIT:"))
-              .select(F.from_csv(body, schema).alias("a")).select("a.*"))
+              .select(F.from_csv(body, schema, {"escape": '"'}).alias("a")).select("a.*"))
     pattern = r"(?i)\b(" + "|".join(pii_columns) + r")\b"
     touched = (parsed.withColumn("pii_columns", F.array_distinct(F.regexp_extract_all(
         F.lower(F.col("statement")), F.lit(pattern), 1)))

@@ -81,9 +81,9 @@ def read_snapshots(spark: SparkSession, folder: str, pattern: str = r"(\d{4})-(\
     return df.withColumn("snapshot_month", month)
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """One row per element of a top-level JSON array (or per JSON line)."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+def read_json(spark: SparkSession, path: str, schema: T.StructType | str, lines: bool = False) -> DataFrame:
+    """One row per element of a top-level JSON array, or with ``lines`` per line of a JSON-lines file."""
+    return spark.read.schema(schema).option("multiLine", not lines).json(path)
 
 
 def read_parquet(spark: SparkSession, path: str, columns: dict[str, str] | Sequence[str] | None = None) -> DataFrame:

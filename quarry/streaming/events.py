@@ -49,15 +49,17 @@ def parse_order_payload(events: DataFrame) -> DataFrame:
 
     Adds ``order_id``, ``store_id``, ``product_id`` (text as sent), ``quantity``
     (a JSON number truncated to an integer; text is not a quantity),
-    ``unit_price_eur`` (half-even to two places, after the > 0 check),
+    ``unit_price_eur`` (half-even to two places, after the > 0 check; a price too
+    large for its column is invalid),
     ``reason`` (NULL when the event passes) and ``is_valid``. The repeated-order
     check needs other events and is added by :func:`flag_repeated_orders`.
     """
     v = F.try_parse_json("payload")
     qtype = F.schema_of_variant(F.try_variant_get(v, "$.quantity", "variant"))
     qnum = F.when(qtype.rlike(_NUMBER_TYPES), F.try_variant_get(v, "$.quantity", "double"))
-    qint = F.when(qnum.isNotNull() & (F.abs(qnum) < F.lit(2.0e9)), qnum.cast("bigint"))
+    qint = F.when(qnum.isNotNull() & (F.abs(qnum) < F.lit(2.0 ** 31)), qnum.cast("bigint"))
     price = _text(v, "unit_price_eur").try_cast("decimal(38,18)")
+    cents = F.bround(F.col("__price"), 2).try_cast("decimal(10,2)")
     out = events.withColumns({
         "__v": v,
         "order_id": _text(v, "order_id"),
@@ -72,9 +74,9 @@ def parse_order_payload(events: DataFrame) -> DataFrame:
               .when(_blank(F.col("store_id")), F.lit("missing_store_id"))
               .when(_blank(F.col("product_id")), F.lit("missing_product_id"))
               .when(F.coalesce(F.col("quantity") <= 0, F.lit(True)), F.lit("invalid_quantity"))
-              .when(F.coalesce(F.col("__price") <= 0, F.lit(True)), F.lit("invalid_price")))
+              .when(F.coalesce(F.col("__price") <= 0, F.lit(True)) | cents.isNull(), F.lit("invalid_price")))
     return (out.withColumn("reason", reason)
-            .withColumn("unit_price_eur", F.bround(F.col("__price"), 2).try_cast("decimal(10,2)"))
+            .withColumn("unit_price_eur", cents)
             .withColumn("is_valid", F.col("reason").isNull())
             .drop("__v", "__price"))
 
@@ -130,10 +132,11 @@ EVENT_SCHEMA = ("event_id string, event_sequence bigint, event_type string, even
 
 def read_event_stream(spark, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None):
     """Stream order events from Parquet files in ``folder`` (locally standing in for the queue)."""
-    r = spark.readStream.schema(EVENT_SCHEMA).option("pathGlobFilter", file_glob)
+    r = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    # The braces make the path a pattern, which may name files as well as folders of part files.
+    return r.parquet(f"{folder}/{{{file_glob}}}")
 
 
 def _earlier(spark, path: str, batch_id: int):

@@ -29,16 +29,18 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 RECORD_ID = ["partition", "offset"]
+ZONED_TIME = r"^\s*\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)\s*$"
 BROKER_ORDER = ["timestamp", "partition", "offset"]
 
 
 def read_envelopes(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream queue records from Parquet files in ``folder`` (locally standing in for a topic)."""
-    r = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", file_glob)
+    r = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    # The braces make the path a pattern, which may name files as well as folders of part files.
+    return r.parquet(f"{folder}/{{{file_glob}}}")
 
 
 def decode(envelopes: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ def decode(envelopes: DataFrame) -> DataFrame:
     ISO-8601 with a zone, are dropped.
     """
     v = F.try_parse_json(F.col("value").cast("string"))
-    t_text = F.try_variant_get(v, "$.event_time", "string")
+    sent = F.try_variant_get(v, "$.event_time", "string")
+    t_text = F.when(sent.rlike(ZONED_TIME), sent)
     return (envelopes.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
         v.alias("__v"), F.try_variant_get(v, "$.sensor_id", "string").alias("sensor_id"),
