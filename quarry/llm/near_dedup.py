@@ -6,7 +6,8 @@ soon as the posterior probability of reaching the similarity limit falls below a
 miss probability. Survivors are confirmed on their full sets. Only components matter, so
 a bucket first compares all members with its smallest one. Where members are then still in
 different components, their signatures are compared block by block, and only pairs that
-pass the sequential test leave a block.
+pass the sequential test leave a block. These members carry one more batch, a long sketch
+of single bits, which rules out most pairs just below the limit.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ HASHES = BANDS * ROWS
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, HASHES), np.uint64) | np.uint64(1)
+SKETCH = 2048  # one-bit hashes in the last batch for members of open buckets
+SKETCH_SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (2, SKETCH), np.uint64) | np.uint64(1)
 BLOCK = 256  # members of a bucket that one row holds
 
 
@@ -66,30 +69,34 @@ def shingle_set(text: str, size: int, known: dict) -> np.ndarray:
     return np.unique(total)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, seeds: np.ndarray = SEEDS) -> np.ndarray:
     """Minimum of each hash function over a set."""
-    low = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), 512):
-        low = np.minimum(low, (shingles[start: start + 512, None] * SEEDS[0] + SEEDS[1]).min(0))
+    low, step = np.full(seeds.shape[1], np.iinfo(np.uint64).max, np.uint64), (1 << 16) // seeds.shape[1]
+    for start in range(0, len(shingles), step):
+        low = np.minimum(low, (shingles[start: start + step, None] * seeds[0] + seeds[1]).min(0))
     return mix(low)
 
 
-def least_matches(threshold: float, miss: float, batch: int = BANDS) -> list[int]:
-    """Per batch, the fewest equal hashes that keep P(similarity >= threshold) at ``miss`` or above.
+def least_equal(n: int, threshold: float, miss: float, chance: float = 0.0) -> int:
+    """The fewest equal hashes of ``n`` that keep P(similarity >= threshold) at ``miss`` or above.
 
-    The posterior of the similarity after m of n equal hashes, from a uniform prior, is
-    Beta(m + 1, n - m + 1).
+    The prior of the similarity is uniform. Hashes of different minima agree with
+    probability ``chance``: a half for single bits, next to none for long ones.
     """
     s = (np.arange(20_000) + 0.5) / 20_000
-    out = []
-    for n in range(batch, HASHES + 1, batch):
-        for m in range(n + 1):
-            log = m * np.log(s) + (n - m) * np.log1p(-s)
-            density = np.exp(log - log.max())
-            if density[s >= threshold].sum() / density.sum() >= miss:
-                out.append(m)
-                break
-    return out
+    equal, other = np.log(chance + (1 - chance) * s), np.log((1 - chance) * (1 - s))
+
+    def likely(m: int) -> bool:
+        log = m * equal + (n - m) * other
+        density = np.exp(log - log.max())
+        return density[s >= threshold].sum() / density.sum() >= miss
+
+    return next(m for m in range(n + 1) if likely(m))
+
+
+def least_matches(threshold: float, miss: float, batch: int = BANDS) -> list[int]:
+    """The fewest equal hashes after each batch of a signature."""
+    return [least_equal(n, threshold, miss) for n in range(batch, HASHES + 1, batch)]
 
 
 def fingerprints(docs: DataFrame, size: int) -> DataFrame:
@@ -128,6 +135,17 @@ def full_sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(run, "set_key binary, shingles binary")
 
 
+def sketches(sets: DataFrame) -> DataFrame:
+    """Per shingle set, one bit of each of SKETCH minimum hashes."""
+    def run(batches):
+        for part in batches:
+            bits = [np.packbits((signature(np.frombuffer(s.as_py(), np.uint64), SKETCH_SEEDS) & np.uint64(1)).astype(bool))
+                    .tobytes() for s in part.column("shingles")]
+            yield pa.RecordBatch.from_arrays([part.column("set_key"), pa.array(bits, pa.binary())], ["set_key", "sketch"])
+
+    return sets.select("set_key", "shingles").mapInArrow(run, "set_key binary, sketch binary")
+
+
 def passing(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray, needed: list[int]) -> np.ndarray:
     """Positions of the pairs (a[left], b[right]) of signatures that pass every batch of the sequential test."""
     alive, same = np.arange(len(left)), np.zeros(len(left), np.int64)
@@ -153,10 +171,11 @@ def star_pairs(members: DataFrame, classes: DataFrame, needed: list[int]) -> Dat
     return with_both(pairs, classes, "signature", ("sa", "sb")).mapInArrow(run, "a binary, b binary")
 
 
-def open_pairs(members: DataFrame, classes: DataFrame, needed: list[int]) -> DataFrame:
+def open_pairs(members: DataFrame, classes: DataFrame, bits: DataFrame, needed: list[int], equal_bits: int) -> DataFrame:
     """Likely pairs of members of one bucket whose components (``root``) differ.
 
-    A row holds two blocks of at most about BLOCK members. A pair is tested in the first
+    A likely pair passes the sequential test and agrees on ``equal_bits`` of its sketches
+    (``bits``). A row holds two blocks of at most about BLOCK members. A pair is tested in the first
     band on which it agrees, so no pair appears twice.
     """
     def run(batches):
@@ -173,12 +192,17 @@ def open_pairs(members: DataFrame, classes: DataFrame, needed: list[int]) -> Dat
                 i, j = i[keep], j[keep]
                 agree = (a[i] == b[j]).reshape(-1, BANDS, ROWS).all(2)
                 first = agree.argmax(1) == band
-                out += [(left[x]["set_key"], right[y]["set_key"]) for x, y in zip(i[first], j[first], strict=True)]
+                i, j = i[first], j[first]
+                x, y = (np.frombuffer(b"".join(m["sketch"] for m in side), "<u8").reshape(-1, SKETCH // 64)
+                        for side in (left, right))
+                near = np.bitwise_count(x[i] ^ y[j]).sum(1, dtype=np.int64) <= SKETCH - equal_bits
+                out += [(left[x]["set_key"], right[y]["set_key"]) for x, y in zip(i[near], j[near], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in out], pa.binary()) for k in (0, 1)], ["a", "b"])
 
     block = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("n") / BLOCK))
-    blocks = (members.join(classes.select("set_key", "signature"), "set_key").withColumn("block", block)
-              .groupBy("bucket", "band", "block").agg(F.collect_list(F.struct("set_key", "root", "signature")).alias("side")))
+    blocks = (members.join(classes.select("set_key", "signature"), "set_key").join(bits, "set_key")
+              .withColumn("block", block).groupBy("bucket", "band", "block")
+              .agg(F.collect_list(F.struct("set_key", "root", "signature", "sketch")).alias("side")))
     others = blocks.select("bucket", "band", F.col("block").alias("other"), F.col("side").alias("right"))
     return (blocks.join(others, ["bucket", "band"]).where("block <= other")
             .select("band", (F.col("block") == F.col("other")).alias("same"), F.col("side").alias("left"), "right")
@@ -256,8 +280,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, miss:
     roots = components(stars, f"{folder}/star-components")
     placed = members.where("n > 2").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     still = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-    placed = placed.join(still.select("bucket"), "bucket", "left_semi")
-    rest = write_table(confirmed(open_pairs(placed, classes, needed), sets, percent), f"{folder}/rest")
+    placed = write_table(placed.join(still.select("bucket"), "bucket", "left_semi"), f"{folder}/open")
+    bits = write_table(sketches(sets.join(placed.select("set_key").distinct(), "set_key")), f"{folder}/sketches")
+    likely = open_pairs(placed, classes, bits, needed, least_equal(SKETCH, percent / 100, miss, chance=0.5))
+    rest = write_table(confirmed(likely, sets, percent), f"{folder}/rest")
     roots = components(stars.union(rest), f"{folder}/components")
 
     placed = classes.select("set_key", "id").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
