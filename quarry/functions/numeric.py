@@ -17,13 +17,6 @@ def money(x, precision: int = 18, scale: int = 2, half_even: bool = False) -> Co
     return r.cast(f"decimal({precision},{scale})")
 
 
-def safe_ratio(a, b) -> Column:
-    """``a / b``, or NULL when ``b`` is zero or NULL (no error under ANSI mode)."""
-    ca = F.col(a) if isinstance(a, str) else a
-    cb = F.col(b) if isinstance(b, str) else b
-    return F.try_divide(ca, cb)
-
-
 def exact_mean(x) -> Column:
     """Mean computed in decimal(28,12), so a later round is not preceded by a coarser one."""
     c = F.col(x) if isinstance(x, str) else x

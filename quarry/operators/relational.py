@@ -29,20 +29,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], desc
     return out.select(*keys, *[F.col(f"__pick.__row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (the scan stops after max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast only after checking the row count; otherwise leave the join to AQE.
-
-    Adaptive execution still turns a shuffle join into a broadcast at runtime
-    when the measured side is small, and splits skewed partitions when not.
-    """
-    return F.broadcast(df) if bounded(df, max_rows) else df
-
-
 def join_as_of(facts: DataFrame, versions: DataFrame, fact_key: str, version_key: str, at: str,
                valid_from: str = "valid_from", valid_to: str = "valid_to", how: str = "left") -> DataFrame:
     """Join each fact to the version of its key whose validity covers ``at`` (both ends inclusive).

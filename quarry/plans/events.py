@@ -246,7 +246,7 @@ def microbatch_load(events: DataFrame, target: str, batch_size: int = MICROBATCH
     above it, numbers them densely (range partitions and offsets, no single
     task), cuts them into batches, inserts valid events whose id is not yet in
     the fact (first write wins) and appends one audit row per batch (``skipped``
-    when a batch inserts nothing) and the new cursor. All tables under
+    when a batch inserts nothing or no event is new) and the new cursor. All tables under
     ``target`` are append-only, so a rerun over the same log inserts nothing.
     """
     from quarry.operators.relational import dense_keys
@@ -276,6 +276,11 @@ def microbatch_load(events: DataFrame, target: str, batch_size: int = MICROBATCH
         F.when(F.col("rows").isNull(), "skipped").otherwise("loaded").alias("status"),
         "min_event_time", "max_event_time")
     audit = write_table(audit, f"{run}/audit")
+    if audit.isEmpty():  # nothing after the cursor: the run still leaves a line
+        audit = spark.range(1).select(
+            F.lit(last_batch + 1).cast("bigint").alias("batch_no"), F.lit(cursor).cast("bigint").alias("cursor"),
+            F.lit(0).cast("bigint").alias("rows"), F.lit("skipped").alias("status"),
+            F.lit(None).cast("timestamp").alias("min_event_time"), F.lit(None).cast("timestamp").alias("max_event_time"))
     audit.write.mode("append").parquet(f"{target}/load_audit")
     (audit.agg(F.coalesce(F.max("cursor"), F.lit(cursor)).cast("bigint").alias("cursor"),
                F.coalesce(F.max("batch_no"), F.lit(last_batch)).cast("bigint").alias("last_batch"))

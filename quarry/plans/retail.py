@@ -92,8 +92,6 @@ def evaluate_orders(orders_raw: DataFrame, products: DataFrame, stores: DataFram
                         "base_price_eur", F.col("valid_from").alias("p_from"), F.col("valid_to").alias("p_to"))
     s = stores.select(F.col("store_id").alias("s_id"), "store_version_key", "store_name", "city", "region",
                       F.col("valid_from").alias("s_from"), F.col("valid_to").alias("s_to"))
-    p = p
-    s = s
     m = join_as_of(base, p, "product_id_clean", "p_id", "order_date", "p_from", "p_to")
     m = join_as_of(m, s, "store_id_clean", "s_id", "order_date", "s_from", "s_to")
 

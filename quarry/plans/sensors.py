@@ -67,13 +67,12 @@ def watermark_result(readings: DataFrame, delay_s: int, size: str, slide: str |
 def sensor_stream_windows(spark: SparkSession, root: str) -> DataFrame:
     """Land bronze, merge gold partials, and publish one-minute averages under a five-minute watermark.
 
-    Bronze and gold are written by checkpointed streams; the published
+    One checkpointed stream writes bronze and gold; the published
     windows are those a watermarked stream keeps when fed one record per
     micro-batch in broker order.
     """
     work = scratch(spark, "sensor-stream")
-    land_bronze(_stream(spark, root), f"{work}/bronze", f"{work}/bronze_checkpoint").awaitTermination()
-    run_gold_merge(_stream(spark, root), f"{work}/gold_partials", f"{work}/gold_checkpoint")
+    run_gold_merge(_stream(spark, root), f"{work}/bronze", f"{work}/gold_partials", f"{work}/checkpoint")
     bronze = spark.read.parquet(f"{work}/bronze").select(
         "topic", "partition", "offset", F.col("value").cast("binary").alias("value"), "timestamp")
     return watermark_result(decode(bronze), TUMBLING_DELAY_S, "1 minute", None, "avg")
@@ -97,7 +96,7 @@ def sensor_gold_merge(spark: SparkSession, root: str) -> DataFrame:
     """Gold per-minute averages merged from micro-batch partial sums; a replayed batch changes nothing."""
     work = scratch(spark, "sensor-gold")
     for _ in range(2):
-        run_gold_merge(_stream(spark, root), f"{work}/partials", f"{work}/checkpoint")
+        run_gold_merge(_stream(spark, root), f"{work}/bronze", f"{work}/partials", f"{work}/checkpoint")
     g = gold_from_partials(spark.read.parquet(f"{work}/partials"))
     return g.select("sensor_id", "window_start", "temperature_sum", "temperature_count", "reading_count",
                     "avg_temperature")

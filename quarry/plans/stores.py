@@ -33,9 +33,8 @@ def _daypart(hour: Column) -> Column:
 
 
 def hourly_efficiency(store_hours: DataFrame, store_snaps: DataFrame) -> DataFrame:
-    """Positive hours, each once, with revenue per visitor, level, daypart and store attributes."""
-    h = (store_hours.where((F.col("visitors") > 0) & (F.col("revenue_eur") > 0))
-         .dropDuplicates(["store_id", "measured_at"]))
+    """Positive hours, repeated rows once, with revenue per visitor, level, daypart and store attributes."""
+    h = (store_hours.where((F.col("visitors") > 0) & (F.col("revenue_eur") > 0)).distinct())
     ratio = F.col("revenue_eur") / F.col("visitors")
     dow = F.dayofweek("measured_at") - 1
     latest = first_per_key(store_snaps.select("store_id", "snapshot_month", "store_name", "region"),
@@ -91,7 +90,7 @@ def store_best_hours(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- the same results as DuckDB SQL (checked by tests)
 
 STORE_HOURLY_SQL_CTE = """
-WITH h AS (SELECT DISTINCT ON (store_id, measured_at) * FROM store_hours WHERE visitors > 0 AND revenue_eur > 0),
+WITH h AS (SELECT DISTINCT * FROM store_hours WHERE visitors > 0 AND revenue_eur > 0),
 s AS (SELECT DISTINCT ON (store_id) store_id, store_name, region FROM store_snapshots ORDER BY store_id, snapshot_month DESC),
 r AS (
   SELECT h.store_id, h.measured_at, s.store_name, s.region, h.visitors, h.revenue_eur,

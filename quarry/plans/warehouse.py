@@ -16,23 +16,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import dense_keys
+from quarry.operators.relational import dense_keys, first_per_key
 
 
 
 def build_dimension(df: DataFrame, natural_key: Sequence[str], attrs: Sequence[str], key_name: str) -> DataFrame:
     """Distinct members with surrogate keys 1..n in natural-key order (composite keys allowed).
 
-    When a member appears with several attribute values the smallest wins, so
-    each natural key gets exactly one key. A row with a NULL natural key is not
-    a member.
+    When a member appears with several sets of attributes, the row with the smallest
+    ones wins whole, so each natural key gets exactly one key. A row with a NULL natural
+    key is not a member.
     """
     nk = list(natural_key)
     present = F.lit(True)
     for k in nk:
         present = present & F.col(k).isNotNull()
     df = df.where(present)
-    members = df.groupBy(*nk).agg(*[F.min(a).alias(a) for a in attrs]) if attrs else df.select(*nk).distinct()
+    members = first_per_key(df.select(*nk, *attrs), nk, attrs) if attrs else df.select(*nk).distinct()
     return dense_keys(members, nk, key_name).select(key_name, *nk, *attrs)
 
 
@@ -128,7 +128,6 @@ def star_from_oltp(lines: DataFrame, headers: DataFrame, customers: DataFrame, a
     ``dedupe_lookups`` keeps one row per key (its smallest row) first, at the cost
     of one aggregation per lookup.
     """
-    from quarry.operators.relational import first_per_key
 
     def one_per_key(df: DataFrame, key: str) -> DataFrame:
         rest = [c for c in df.columns if c != key]

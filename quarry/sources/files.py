@@ -108,8 +108,9 @@ def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> None:
     """One directory per value of ``by``; rows are clustered by those columns first so each task
-    writes few files. A filter on the columns then skips other directories."""
-    df.repartition(*[F.col(c) for c in by]).write.mode(mode).partitionBy(*by).parquet(path)
+    writes few files, and a large value is split over several tasks. A filter on the columns then
+    skips other directories."""
+    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", table_comment: str | None = None,
@@ -145,8 +146,11 @@ def export_json(df: DataFrame, path: str, order_by: Sequence[str], mode: str = "
 
 def compact(spark: SparkSession, src: str, dst: str, rows_per_file: int = 1_000_000,
             target_files: int | None = None) -> DataFrame:
-    """Rewrite the table at ``src`` as few files of at most ``rows_per_file`` rows; rows unchanged."""
+    """Rewrite the table at ``src`` as few files of at most ``rows_per_file`` rows; rows unchanged.
+
+    The number of files follows from the data size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
+    """
     df = spark.read.parquet(src)
-    n = target_files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
-    df.repartition(n).write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(dst)
+    spread = df.repartition(target_files) if target_files else df.hint("rebalance")
+    spread.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(dst)
     return spark.read.parquet(dst)

@@ -158,13 +158,18 @@ def land_bronze(envelopes: DataFrame, path: str, checkpoint: str, available_now:
     return w.start()
 
 
-def merge_partials(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Store one micro-batch's per-sensor, per-minute sums and counts under its batch id.
+def merge_partials(batch: DataFrame, batch_id: int, bronze: str, path: str) -> None:
+    """Land one micro-batch in ``bronze`` and store its per-sensor, per-minute sums and counts.
 
-    Rewriting the partition of a batch id replaces, never adds, so a replayed
-    batch is harmless; the gold view sums the partials.
+    Only the records that this batch added to bronze are summed, so a copy delivered in
+    a later batch counts once. Rewriting the partition of a batch id replaces, never adds,
+    so a replayed batch is harmless; the gold view sums the partials.
     """
-    part = (minute_windows(decode(distinct_records(batch)))
+    land_batch(batch, batch_id, bronze)
+    landed = _earlier_batches(batch.sparkSession, bronze, batch_id + 1)
+    if landed is None:
+        return
+    part = (minute_windows(decode(landed.where(F.col("batch_id") == F.lit(batch_id))))
             .agg(F.sum("temperature").alias("temperature_sum"), F.count("temperature").alias("temperature_count"),
                  F.count(F.lit(1)).alias("reading_count"))
             .select("sensor_id", F.col("w.start").alias("window_start"), "temperature_sum", "temperature_count",
@@ -182,9 +187,9 @@ def gold_from_partials(partials: DataFrame) -> DataFrame:
     return g.withColumn("avg_temperature", F.try_divide(F.col("temperature_sum"), F.col("temperature_count")))
 
 
-def run_gold_merge(envelopes: DataFrame, partials_path: str, checkpoint: str) -> None:
-    """Run the gold merge as a stream to completion (``availableNow``)."""
-    q = (envelopes.writeStream.foreachBatch(lambda df, bid: merge_partials(df, bid, partials_path))
+def run_gold_merge(envelopes: DataFrame, bronze_path: str, partials_path: str, checkpoint: str) -> None:
+    """Land bronze and merge gold as one stream, run to completion (``availableNow``)."""
+    q = (envelopes.writeStream.foreachBatch(lambda df, bid: merge_partials(df, bid, bronze_path, partials_path))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 

@@ -12,12 +12,15 @@ from collections import Counter
 import duckdb
 
 
-def duck(root: str, sql: str) -> list[tuple]:
+def duck(root: str, sql: str, **more) -> list[tuple]:
+    """Rows of ``sql`` over the tables of ``root`` and the Arrow tables in ``more``."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, table in more.items():
+        con.register(name, table)
     return con.execute(sql).fetchall()
 
 

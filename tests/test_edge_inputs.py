@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.loading import pending_dates
 from quarry.operators.privacy import analyze_audit_log
-from quarry.sources.files import read_json
+from quarry.plans.warehouse import build_dimension
+from quarry.sources.files import compact, read_json, write_partitioned
 from quarry.streaming import events, sensors
 
 
@@ -61,3 +63,47 @@ def test_audit_statement_with_doubled_quotes(spark):
     line = 'AUDIT: SESSION,1,1,READ,SELECT,TABLE,raw.users,"select ""a"", email from users",<none>'
     parsed, touched = analyze_audit_log(spark.createDataFrame([(line,)], "value string"), ["email"])
     assert parsed.first().statement == 'select "a", email from users' and touched.count() == 1
+
+
+def test_copies_in_later_batches_count_once(spark, tmp_path):
+    """Three files, one per micro-batch; the later ones deliver earlier records again."""
+    def record(offset):
+        value = json.dumps({"sensor_id": "a", "temperature": 10.0 + offset, "event_time": "2026-01-02T03:04:05Z"})
+        return bytearray(b"a"), bytearray(value.encode()), "t", 0, offset, dt.datetime(2026, 1, 2, 3, 5), 0
+
+    files = [[0, 1, 1], [0, 1, 2], [2, 0, 3]]
+    for offsets in files:
+        spark.createDataFrame([record(o) for o in offsets], sensors.ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/queue")
+    bronze, partials = f"{tmp_path}/bronze", f"{tmp_path}/partials"
+    stream = sensors.read_envelopes(spark, f"{tmp_path}/queue", max_files_per_trigger=1)
+    sensors.run_gold_merge(stream, bronze, partials, f"{tmp_path}/checkpoint")
+
+    def gold():
+        return [(r.temperature_sum, r.reading_count) for r in sensors.gold_from_partials(spark.read.parquet(partials)).collect()]
+
+    assert sorted(r.offset for r in spark.read.parquet(bronze).collect()) == [0, 1, 2, 3]
+    assert gold() == [(46.0, 4)]
+    last = spark.createDataFrame([record(o) for o in files[2]], sensors.ENVELOPE_SCHEMA)
+    sensors.merge_partials(last, 3, bronze, partials)
+    assert gold() == [(46.0, 4)]
+
+
+def test_large_writes_spread_over_tasks(spark, tmp_path):
+    rows = spark.range(0, 200_000, 1, 8).select(F.lit("2026-01").alias("month"), F.xxhash64("id").alias("x"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256KB")
+    try:
+        write_partitioned(rows, f"{tmp_path}/months", ["month"])
+        compact(spark, f"{tmp_path}/months", f"{tmp_path}/compact", rows_per_file=10_000)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(list((tmp_path / "months/month=2026-01").glob("*.parquet"))) > 1
+    sizes = [pq.read_metadata(p).num_rows for p in (tmp_path / "compact").glob("*.parquet")]
+    assert sum(sizes) == 200_000 and max(sizes) <= 10_000
+
+
+def test_dimension_members_keep_whole_rows(spark):
+    rows = spark.createDataFrame([("k", "a", "z"), ("k", "b", "y")], "code string, name string, town string")
+    member = build_dimension(rows, ["code"], ["name", "town"], "code_key").first()
+    assert (member.name, member.town) == ("a", "z")

@@ -101,7 +101,10 @@ def test_microbatch_loader_rerun_inserts_nothing(spark, small):
     audit_rows = spark.read.parquet(f"{target}/load_audit").count()
     again = microbatch_load(log, target)
     assert again.count() == first
-    assert spark.read.parquet(f"{target}/load_audit").count() == audit_rows
+    audit = spark.read.parquet(f"{target}/load_audit")
+    assert audit.count() == audit_rows + 1
+    last = audit.orderBy(F.desc("batch_no")).first()
+    assert (last.status, last.rows, last.min_event_time) == ("skipped", 0, None)
     cursors = [r.cursor for r in spark.read.parquet(f"{target}/cursor").collect()]
     assert len(set(cursors)) == 1 and cursors[0] == log.where("event_type = 'order_created'").agg(
         F.max("event_sequence")).first()[0]
