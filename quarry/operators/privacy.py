@@ -106,16 +106,16 @@ AUDIT_FIELDS = ["audit_type", "statement_id", "substatement_id", "audit_class",
 def analyze_audit_log(lines: DataFrame, pii_columns: list[str], text_col: str = "value") -> tuple[DataFrame, DataFrame]:
     """Parse ``AUDIT:`` log lines into fields and find statements that touched a personal-data column.
 
-    The part after ``AUDIT:`` is CSV (quoted statements may hold commas). Returns
-    (parsed lines, statements whose text names one of ``pii_columns``, with the
+    The part after ``AUDIT:`` is CSV (quoted statements may hold commas and line breaks). Text
+    literals name no column. Returns (parsed lines with the columns of ``lines``, statements whose text names one of ``pii_columns``, with the
     columns named).
     """
-    body = F.regexp_extract(F.col(text_col), r"AUDIT:\s*(.*)$", 1)
+    body = F.regexp_extract(F.col(text_col), r"(?s)AUDIT:\s*(.*)$", 1)
     schema = ", ".join(f"{f} STRING" for f in AUDIT_FIELDS)
     parsed = (lines.where(F.col(text_col).contains("AUDIT:"))
-              .select(F.from_csv(body, schema, {"escape": '"'}).alias("a")).select("a.*"))
+              .select("*", F.from_csv(body, schema, {"escape": '"'}).alias("__audit")).select(*lines.columns, "__audit.*"))
     pattern = r"(?i)\b(" + "|".join(pii_columns) + r")\b"
     touched = (parsed.withColumn("pii_columns", F.array_distinct(F.regexp_extract_all(
-        F.lower(F.col("statement")), F.lit(pattern), 1)))
+        F.lower(F.regexp_replace("statement", "'[^']*'", "''")), F.lit(pattern), 1)))
         .where(F.size("pii_columns") > 0))
     return parsed, touched

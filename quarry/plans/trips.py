@@ -45,6 +45,16 @@ def trip_distance_bands(spark: SparkSession, root: str) -> DataFrame:
         (F.avg("trip_distance") * F.lit(KM_PER_MILE)).alias("avg_distance_km"))
 
 
+def trip_bands_metric(spark: SparkSession, root: str, eur_per_usd: float = 0.92) -> DataFrame:
+    """Valid trips per pickup zip and distance band, with kilometres and fares in euros at a stated rate."""
+    miles = F.col("trip_distance")
+    t = _trips(spark, root).where(F.col("pickup_zip").isNotNull() & (miles > 0) & (F.col("fare_amount") > 0))
+    band = F.when(miles < 2, "0-3.2").when(miles < 5, "3.2-8.0").otherwise("8.0+")
+    return t.groupBy("pickup_zip", band.alias("distance_band_km")).agg(
+        F.count(F.lit(1)).alias("trip_count"), (F.avg(miles) * F.lit(KM_PER_MILE)).alias("avg_trip_distance_km"),
+        (F.avg("fare_amount") * F.lit(eur_per_usd)).alias("avg_fare_amount_eur"))
+
+
 def holiday_effect(spark: SparkSession, root: str) -> DataFrame:
     days = [dt.date.fromisoformat(d) for d in HOLIDAYS]
     t = _trips(spark, root).withColumn("is_holiday", utc_date("pickup_ts").isin(days))

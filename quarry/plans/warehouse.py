@@ -13,10 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry import tables
+from quarry.functions.numeric import money
 from quarry.operators.relational import dense_keys, first_per_key
+from quarry.session import new_run_dir, write_table
 
 
 
@@ -139,3 +142,42 @@ def star_from_oltp(lines: DataFrame, headers: DataFrame, customers: DataFrame, a
                      (stores, "store_id")]:
         fact = fact.join(one_per_key(dim, key) if dedupe_lookups else dim, key, "left")
     return fact.withColumn("revenue", line_revenue("extended_price", "discount"))
+
+
+def sales_dimension_report(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions, revenue, share, customers and rank of every product, store, payment and segment.
+
+    The order priority stands for the payment method and the customer's market segment
+    for the segment. Lines without a known member form one group with a NULL member.
+    """
+    def lookup(table: str, key: str, *columns: str) -> DataFrame:
+        return first_per_key(tables.read(spark, root, table).select(key, *columns), [key], columns)
+
+    price, discount = F.col("l_extendedprice").cast("decimal(18,2)"), F.col("l_discount").cast("decimal(6,2)")
+    lines = (tables.read(spark, root, "lineitem")
+             .select("l_orderkey", "l_partkey", "l_suppkey", F.round(price * (1 - discount), 2).alias("amount"))
+             .join(lookup("orders", "o_orderkey", "o_custkey", "o_orderpriority"), F.expr("l_orderkey = o_orderkey"), "left")
+             .join(lookup("customer", "c_custkey", "c_mktsegment"), F.expr("o_custkey = c_custkey"), "left")
+             .join(lookup("part", "p_partkey", "p_name"), F.expr("l_partkey = p_partkey"), "left")
+             .join(lookup("supplier", "s_suppkey", "s_name"), F.expr("l_suppkey = s_suppkey"), "left"))
+    members = [("product", "p_partkey", "p_name"), ("store", "s_suppkey", "s_name"),
+               ("payment", "o_orderpriority", "o_orderpriority"), ("segment", "c_mktsegment", "c_mktsegment")]
+    each = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(k).cast("string").alias("member"),
+                                       F.col(n).alias("member_name")) for d, k, n in members]))
+    sums = lines.select("amount", "o_custkey", each).groupBy("dimension", "member", "member_name").agg(
+        F.count(F.lit(1)).alias("transactions"), F.count("amount").alias("priced"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
+        F.count_distinct("o_custkey").alias("customers"))
+    sums = write_table(sums.withColumn("below", -F.col("revenue")), f"{new_run_dir(spark, 'sales-report')}/members")
+    # Equal revenues share the first of their positions, counted from the start of the dimension.
+    placed = dense_keys(sums.select("dimension", "below", "member"), ["dimension", "below", "member"], "place")
+    firsts = placed.groupBy("dimension", "below").agg(F.min("place").alias("first"))
+    starts = placed.groupBy("dimension").agg(F.min("place").alias("start"))  # four rows
+    total = sums.where("dimension = 'payment'").agg(F.sum("revenue").alias("total"))  # one row
+    revenue = F.col("revenue")
+    return (sums.join(firsts, ["dimension", "below"]).join(F.broadcast(starts), "dimension").crossJoin(F.broadcast(total))
+            .select("dimension", "member", "member_name", "transactions", "revenue",
+                    money(F.try_divide(revenue * 100, F.col("total")), 9, 1).alias("revenue_share_pct"),
+                    money(F.try_divide(revenue, F.col("priced")), 24, 2).alias("avg_sale"), "customers",
+                    money(F.try_divide(revenue, F.col("customers")), 24, 2).alias("revenue_per_customer"),
+                    (F.col("first") - F.col("start") + 1).cast("int").alias("revenue_rank")))
