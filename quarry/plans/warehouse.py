@@ -172,10 +172,10 @@ def sales_dimension_report(spark: SparkSession, root: str) -> DataFrame:
     # Equal revenues share the first of their positions, counted from the start of the dimension.
     placed = dense_keys(sums.select("dimension", "below", "member"), ["dimension", "below", "member"], "place")
     firsts = placed.groupBy("dimension", "below").agg(F.min("place").alias("first"))
-    starts = placed.groupBy("dimension").agg(F.min("place").alias("start"))  # four rows
-    total = sums.where("dimension = 'payment'").agg(F.sum("revenue").alias("total"))  # one row
+    # Four rows; each dimension holds every line, so each has the whole revenue.
+    starts = placed.groupBy("dimension").agg(F.min("place").alias("start"), (-F.sum("below")).alias("total"))
     revenue = F.col("revenue")
-    return (sums.join(firsts, ["dimension", "below"]).join(F.broadcast(starts), "dimension").crossJoin(F.broadcast(total))
+    return (sums.join(firsts, ["dimension", "below"]).join(F.broadcast(starts), "dimension")
             .select("dimension", "member", "member_name", "transactions", "revenue",
                     money(F.try_divide(revenue * 100, F.col("total")), 9, 1).alias("revenue_share_pct"),
                     money(F.try_divide(revenue, F.col("priced")), 24, 2).alias("avg_sale"), "customers",
