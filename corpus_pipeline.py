@@ -17,8 +17,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    found = near_dedup.near_duplicates(docs)
+    """One document of each group of near copies (80 % common shingles or more), the one with the smallest id."""
+    found = near_dedup.near_duplicates(docs, percent=80)
     copies = found.where(~F.col("kept")).select(F.col("doc_id").alias("copy"))
     return docs.join(copies, docs.doc_id.eqNullSafe(copies.copy), "left_anti")
 
