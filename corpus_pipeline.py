@@ -17,10 +17,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies (80 % common shingles or more), the one with the smallest id."""
-    found = near_dedup.near_duplicates(docs, percent=80)
-    copies = found.where(~F.col("kept")).select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, docs.doc_id.eqNullSafe(copies.copy), "left_anti")
+    """One row of each group of near copies (80 % common shingles or more), the one with the smallest id.
+
+    Rows are told apart by a key of their own, so repeated and NULL ids do no harm. NULL ids
+    come last. Rows without words are copies of nothing and stay.
+    """
+    keyed = docs.withColumn("row_key", F.monotonically_increasing_id())
+    rows = write_table(keyed, f"{new_run_dir(spark, 'near-copies')}/rows")
+    found = near_dedup.near_duplicates(rows, percent=80, id_col="row_key").select("row_key", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = rows.select("row_key", "doc_id").join(found, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
