@@ -3,8 +3,9 @@
 Three patterns find assignments, access keys and long hex strings. Beyond them, long
 runs of key characters are candidates: a window slides over each, the counts of its
 characters follow every step by one entering and one leaving character, and a run whose
-window reaches the Shannon entropy set for its character class is a secret, unless an
-allow-list pattern (placeholders, alphabets, repeated digits) matches it.
+window reaches the Shannon entropy set for its alphabet is a secret. Allow-list patterns
+(placeholders, alphabets, rulers, paths) take out only what they match: a part beside it
+that is long enough for a candidate is judged by itself.
 """
 
 from __future__ import annotations
@@ -20,15 +21,20 @@ PATTERNS = (
 )
 # The same strings where only long ones matter, for a quick look at the text.
 QUICK = {"hex": r"[0-9a-f]{24}", "access": "AKIA[A-Z0-9]{16}"}
-CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
+LEAST = 24
+CANDIDATE = rf"[A-Za-z0-9+/_-]{{{LEAST},}}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
-ALLOWED = (r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|abcdefgh|01234567|12345678|xxxx|0000000|"
-           r"^[a-z]+([/_-][a-z]+)+$|--|__|//")
+# Placeholders and alphabets, the sample key of a cloud provider's manual, lists of words, rulers, paths.
+ALLOWED = (r"(?i:example|sample|dummy|placeholder|changeme|your[_-]|abcdefgh|01234567|12345678|xxxx|0000000)|"
+           r"wJalrXUtnFEMI/K7MDENG/bPxRfiCY|^[a-z]+(?:[/_-][a-z]+)+$|([+/_-])\1{3,}|"
+           r"(?:[A-Z]?[a-z]{2,}[/_-]+){2,}[A-Z]?[a-z]{2,}")
 # Runs that the patterns above report by themselves.
 REPORTED = r"^[0-9a-f]+$|^AKIA[A-Z0-9]+$"
 WINDOW = 20
-# Bits per character that the fullest window must reach, by character class.
-LIMITS = {"hex": 3.0, "letters": 4.1, "mixed": 3.7}
+# Bits per character that the fullest window must reach, by alphabet; the first that fits counts.
+# Of random runs of LEAST characters, 1 in 200 stays below.
+LIMITS = ((r"^(?:[0-9a-f]+|[0-9A-F]+)$", 2.98), (r"^[0-9a-fA-F]+$", 3.22), (r"^(?:[a-z]+|[A-Z]+)$", 3.28),
+          (r"^(?:[a-z0-9]+|[A-Z0-9]+)$", 3.48), (r"^[A-Za-z]+$", 3.62), ("", 3.68))
 
 
 def _bits(count: Column) -> Column:
@@ -60,10 +66,12 @@ def peak_entropy(run: Column, window: int = WINDOW) -> Column:
 
 
 def is_random(run: Column) -> Column:
-    """True for candidate runs random enough for their character class and not on the allow-list."""
-    limit = (F.when(run.rlike("^[0-9a-fA-F]+$"), LIMITS["hex"]).when(run.rlike("^[A-Za-z]+$"), LIMITS["letters"])
-             .otherwise(LIMITS["mixed"]))
-    return ~run.rlike(ALLOWED) & ~run.rlike(REPORTED) & (peak_entropy(run) >= limit)
+    """True for candidate runs with a part off the allow-list that is random enough for its alphabet."""
+    def reaches(part: Column) -> Column:
+        limit = F.coalesce(*[F.when(part.rlike(alphabet), bits) for alphabet, bits in LIMITS])
+        return (F.char_length(part) >= LEAST) & (peak_entropy(part) >= limit)
+
+    return ~run.rlike(REPORTED) & F.exists(F.split(run, ALLOWED, -1), reaches)
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
