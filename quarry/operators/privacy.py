@@ -103,19 +103,33 @@ AUDIT_FIELDS = ["audit_type", "statement_id", "substatement_id", "audit_class",
                 "object_name", "statement", "parameter"]
 
 
-def analyze_audit_log(lines: DataFrame, pii_columns: list[str], text_col: str = "value") -> tuple[DataFrame, DataFrame]:
+# A star that stands for all columns: in a select list or after RETURNING, alone or behind a table's name.
+ALL_COLUMNS = r'(?is)(?:\b(?:select|returning)(?:\s+(?:all|distinct))?|,)\s*(?:(?:\w+|"[^"]+")\s*\.\s*)*\*'
+
+
+def analyze_audit_log(lines: DataFrame, pii_columns: list[str], text_col: str = "value",
+                      object_columns: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse ``AUDIT:`` log lines into fields and find statements that touched a personal-data column.
 
     The part after ``AUDIT:`` is CSV (quoted statements may hold commas and line breaks). Text
-    literals name no column. Returns (parsed lines with the columns of ``lines``, statements whose text names one of ``pii_columns``, with the
-    columns named).
+    literals name no column. ``object_columns`` (object, column) lists what tables and views hold:
+    a star in a select list reads the personal columns of the statement's object. An object stands
+    for all whose name, without schema and trailing number, is the same. Returns (parsed lines with
+    the columns of ``lines``, statements that name or read one of ``pii_columns``, with these columns).
     """
     body = F.regexp_extract(F.col(text_col), r"(?s)AUDIT:\s*(.*)$", 1)
     schema = ", ".join(f"{f} STRING" for f in AUDIT_FIELDS)
     parsed = (lines.where(F.col(text_col).contains("AUDIT:"))
               .select("*", F.from_csv(body, schema, {"escape": '"'}).alias("__audit")).select(*lines.columns, "__audit.*"))
     pattern = r"(?i)\b(" + "|".join(pii_columns) + r")\b"
-    touched = (parsed.withColumn("pii_columns", F.array_distinct(F.regexp_extract_all(
-        F.lower(F.regexp_replace("statement", "'[^']*'", "''")), F.lit(pattern), 1)))
-        .where(F.size("pii_columns") > 0))
-    return parsed, touched
+    code = F.regexp_replace("statement", "'[^']*'", "''")
+    touched = parsed.withColumn("pii_columns", F.array_distinct(F.regexp_extract_all(F.lower(code), F.lit(pattern), 1)))
+    if object_columns is not None:
+        held = (object_columns.where(F.lower("column").isin([c.lower() for c in pii_columns]))
+                .groupBy(F.lower("object").alias("__object")).agg(F.array_sort(F.collect_set(F.lower("column"))).alias("__held")))
+        name = F.lower(F.regexp_extract("object_name", r'([^."]+?)(?:_\d+)?"?$', 1))
+        read = F.when(code.rlike(ALL_COLUMNS), F.col("__held"))
+        touched = (touched.join(held, name == F.col("__object"), "left")
+                   .withColumn("pii_columns", F.array_union("pii_columns", F.coalesce(read, F.array().cast("array<string>"))))
+                   .drop("__object", "__held"))
+    return parsed, touched.where(F.size("pii_columns") > 0)

@@ -8,9 +8,15 @@ from quarry import tables
 from quarry.operators.privacy import analyze_audit_log
 
 PERSONAL_COLUMNS = ["email", "phone", "first_name", "last_name", "author_name", "street", "postcode"]
+# Personal columns of the tables and views of each kind, in every schema.
+HELD = [("users", c) for c in ("email", "phone", "first_name", "last_name", "postcode")] + [("posts", "author_name")]
 
 
 def audit_log_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Logged statements that name a personal column, with who ran them, when and on which object."""
-    _, touched = analyze_audit_log(tables.read(spark, root, "audit_log"), PERSONAL_COLUMNS, "line")
+    """Logged statements that name a personal column or read all columns of an object that holds one.
+
+    Each comes with who ran it, when and on which object.
+    """
+    held = spark.createDataFrame(HELD, "object string, column string")
+    _, touched = analyze_audit_log(tables.read(spark, root, "audit_log"), PERSONAL_COLUMNS, "line", held)
     return touched.select("line_id", "logged_at", "user_name", "command", "object_name", "statement", "pii_columns")

@@ -32,3 +32,18 @@ def test_audit_log_lines_are_parsed(spark):
     assert parsed.count() == 2
     rows = touched.collect()
     assert len(rows) == 1 and rows[0].object_name == "public.users" and rows[0].pii_columns == ["email"]
+
+
+def test_a_star_reads_every_personal_column(spark):
+    # Statements below are made up for the test.
+    statements = [("marts.users_000012", "SELECT * FROM marts.users_000012"), ("users", "select u.id, u.* from users u"),
+                  ("users", "DELETE FROM users RETURNING *"), ("raw.users", "SELECT count(*) FROM raw.users"),
+                  ("users", "SELECT id, 2 * age FROM users"), ("users", "SELECT id, ', *' AS note FROM users"),
+                  ("raw.orders", "SELECT * FROM raw.orders"), ("users", "SELECT phone FROM users")]
+    lines = spark.createDataFrame([(i, f'AUDIT: SESSION,1,1,READ,SELECT,TABLE,{name},"{text}",<none>')
+                                   for i, (name, text) in enumerate(statements)], "n int, value string")
+    held = spark.createDataFrame([("users", "email"), ("users", "phone"), ("users", "age"), ("orders", "store")],
+                                 "object string, column string")
+    _, touched = analyze_audit_log(lines, ["email", "phone"], object_columns=held)
+    both = ["email", "phone"]
+    assert {r.n: r.pii_columns for r in touched.collect()} == {0: both, 1: both, 2: both, 7: ["phone"]}
