@@ -28,6 +28,8 @@ UNSEEN = frozenset("head title script style template noscript iframe object svg
 # An opening tag ends open elements of these kinds, as browsers do.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}}
+# All that may stand in a head; anything else ends it, as </head> may be left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes script style template".split())
 WORD = re.compile(r"[a-z]+")
 
 
@@ -44,6 +46,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if self.opened["head"] and (tag == "body" or tag not in IN_HEAD and self.tags[self.stack[-1]] == "head"):
+            self._end("head")
         if tag not in INLINE:
             if self.opened["p"]:
                 self._end("p")
@@ -81,6 +85,8 @@ class Page(HTMLParser):
             self._end(tag)
 
     def handle_data(self, data):
+        if self.tags[self.stack[-1]] == "head" and data.strip():
+            self._end("head")
         self.runs.append((self.stack[-1], data, self.links > 0))
 
     def features(self) -> list[list[str]]:
