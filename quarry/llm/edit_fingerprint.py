@@ -87,7 +87,7 @@ def edited(text: str, donor: str) -> str:
 
 
 COLUMNS = ("n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, "
-           "near_next double")
+           "near_next double, text_key binary")
 
 
 def compared(texts: list[str], donors: list[str]) -> dict[str, list]:
@@ -98,12 +98,15 @@ def compared(texts: list[str], donors: list[str]) -> dict[str, list]:
             "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in changed],
             "fingerprint": own, "edited_fingerprint": new,
             "near_edited": [likeness(a, b) for a, b in zip(own, new, strict=True)],
-            "near_next": [likeness(a, b) for a, b in zip(own, after, strict=True)]}
+            "near_next": [likeness(a, b) for a, b in zip(own, after, strict=True)],
+            "text_key": [hashlib.sha256(t.encode()).digest() for t in texts]}
 
 
 def edit_probe(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every document, its edited text and its successor in descending id order.
 
+    ``text_key`` is the SHA-256 of the text.
+
     The successor of the last document is the first. NULL texts count as empty; NULL ids
     come last, repeated ids follow each other by text. Documents are sorted by ranges;
     only the first and last text of each range meet in a second, small step.
@@ -115,7 +118,7 @@ def edit_probe(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     def rows(ids, found, part, first=None, last=None):
         n = len(ids)
-        types = [None, pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64()]
+        types = [None, pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.binary()]
         columns = [pa.array(v, t) for v, t in zip(found.values(), types[1:], strict=True)] if found else [
             pa.nulls(n, t) for t in types[1:]]
         return pa.RecordBatch.from_arrays([ids, *columns, pa.array([part] * n, pa.int64()), pa.array([first] * n, pa.string()),

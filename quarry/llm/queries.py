@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (bpe, edit_fingerprint, html_text, license_scan, near_dedup, packing, secrets, toxicity,
+from quarry.llm import (bpe, edit_classes, edit_fingerprint, html_text, license_scan, near_dedup, packing, secrets, toxicity,
                         vector_search, warc)
 from quarry.tables import read
 
@@ -89,5 +89,6 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Edit-distance fingerprints of every document, compared with an edited copy and with the next document."""
-    return edit_fingerprint.edit_probe(read(spark, root, "documents"))
+    """Edit-distance fingerprints of every document, compared with an edited copy and the next document, and its class."""
+    docs = read(spark, root, "documents")
+    return edit_classes.with_classes(edit_fingerprint.edit_probe(docs), docs)
