@@ -19,9 +19,9 @@ from quarry.session import new_run_dir, write_table
 SHARD, BLOCK, LARGEST = 2048, 128, 1 << 53
 
 
-def top_scores(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, high: np.ndarray, low: np.ndarray,
+def top_scores(query: np.ndarray, own: int, keys: np.ndarray, ids: np.ndarray, vectors: np.ndarray, high: np.ndarray, low: np.ndarray,
                k: int) -> list[tuple[int, int]]:
-    """The k best (score, id) of one shard for one query, ties to the smaller id; ``own`` is left out."""
+    """The k best (score, id) of one shard for one query, ties to the smaller id; the row with key ``own`` is left out."""
     bounds = high @ np.maximum(query, 0) + low @ np.minimum(query, 0)
     best: list[tuple[int, int]] = []
     for b in np.argsort(-bounds, kind="stable"):
@@ -29,14 +29,14 @@ def top_scores(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray
             break
         cut = slice(b * BLOCK, (b + 1) * BLOCK)
         scores = vectors[cut] @ query
-        near = np.flatnonzero((ids[cut] != own) & (scores >= best[-1][0] if len(best) == k else ids[cut] != own))
+        near = np.flatnonzero((keys[cut] != own) & (scores >= best[-1][0] if len(best) == k else keys[cut] != own))
         best += [(int(scores[i]), int(ids[cut][i])) for i in near]
         best = sorted(best, key=lambda p: (-p[0], p[1]))[:k]
     return best
 
 
 def shards(vectors: DataFrame, rows: int) -> DataFrame:
-    """Groups of at most ``rows`` vectors (id, vector) in id order, as binary matrices."""
+    """Groups of at most ``rows`` vectors (key, id, vector) in id order, as binary matrices."""
     def run(batches):
         part, made = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -47,11 +47,12 @@ def shards(vectors: DataFrame, rows: int) -> DataFrame:
                 matrix = np.array([v + [0] * (width - len(v)) for v in lists], "<i8")
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array([part << 32 | made], pa.int64()), "width": pa.array([width], pa.int64()),
+                    "keys": [np.array(piece.column("key").to_pylist(), "<i8").tobytes()],
                     "ids": [np.array(piece.column("id").to_pylist(), "<i8").tobytes()], "matrix": [matrix.tobytes()]})
                 made += 1
 
     return (vectors.repartitionByRange("id").sortWithinPartitions("id")
-            .mapInArrow(run, "shard bigint, width bigint, ids binary, matrix binary"))
+            .mapInArrow(run, "shard bigint, width bigint, keys binary, ids binary, matrix binary"))
 
 
 def top_k(table: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id_col: str = "vec_id",
@@ -60,27 +61,27 @@ def top_k(table: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id
 
     Components x become floor(scale * x). Columns: ``query_id``, ``rank`` (from 1),
     ``id_col``, ``score``. Rows without an id, and vectors that are NULL, empty or hold
-    NULL or non-finite components, take no part. Of rows that share an id the smallest
-    vector counts. Missing components of shorter vectors count as 0. Scores beyond 64 bits
+    NULL or non-finite components, take no part. Different vectors with one id are rows of
+    their own, each searched and found; whole rows that repeat count once. Missing components of shorter vectors count as 0. Scores beyond 64 bits
     are cut to the largest number.
     """
     folder = new_run_dir(table.sparkSession, "vectors")
     finite = F.forall(vector_col, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     usable = table.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & finite)
     vector = F.transform(vector_col, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("bigint"))
-    rows = usable.groupBy(F.col(id_col).cast("bigint").alias("id"), is_query.alias("asks")).agg(F.min(vector).alias("vector"))
-    rows = write_table(rows, f"{folder}/rows")
-    index = write_table(shards(rows.select("id", "vector"), SHARD), f"{folder}/index")
+    rows = usable.select(F.col(id_col).cast("bigint").alias("id"), is_query.alias("asks"), vector.alias("vector")).distinct()
+    rows = write_table(rows.withColumn("key", F.monotonically_increasing_id()), f"{folder}/rows")
+    index = write_table(shards(rows.select("key", "id", "vector"), SHARD), f"{folder}/index")
     numbers = [r[0] for r in index.select("shard").collect()]  # one number per SHARD vectors
-    asked = shards(rows.where("asks").select("id", "vector"), SHARD // 2).select(
+    asked = shards(rows.where("asks").select("key", "id", "vector"), SHARD // 2).select(
         F.explode(F.lit(numbers).cast("array<bigint>")).alias("shard"), F.col("width").alias("q_width"),
-        F.col("ids").alias("q_ids"), F.col("matrix").alias("q_matrix"))
+        F.col("keys").alias("q_keys"), F.col("ids").alias("q_ids"), F.col("matrix").alias("q_matrix"))
 
     def search(batches):
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
-                ids, own = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["q_ids"], "<i8")
+                keys, ids, own, asking = (np.frombuffer(row[n], "<i8") for n in ("keys", "ids", "q_keys", "q_ids"))
                 v = np.frombuffer(row["matrix"], "<i8").reshape(-1, row["width"])
                 q = np.frombuffer(row["q_matrix"], "<i8").reshape(-1, row["q_width"])
                 width = min(v.shape[1], q.shape[1])
@@ -89,12 +90,12 @@ def top_k(table: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id
                 v, q = (x.astype(float if size < LARGEST else object) for x in (v, q))  # both exact
                 starts = np.arange(0, len(v), BLOCK)
                 high, low = np.maximum.reduceat(v, starts), np.minimum.reduceat(v, starts)
-                found = [(int(o), n, max(-(1 << 63), min(s, (1 << 63) - 1)))
-                         for o, x in zip(own, q, strict=True) for s, n in top_scores(x, int(o), ids, v, high, low, k)]
-                columns = [pa.array([f[c] for f in found], pa.int64()) for c in range(3)]
-                yield pa.RecordBatch.from_arrays(columns, ["query_id", "id", "score"])
+                found = [(int(o), int(a), n, max(-(1 << 63), min(s, (1 << 63) - 1))) for o, a, x in zip(own, asking, q, strict=True)
+                         for s, n in top_scores(x, int(o), keys, ids, v, high, low, k)]
+                columns = [pa.array([f[c] for f in found], pa.int64()) for c in range(4)]
+                yield pa.RecordBatch.from_arrays(columns, ["query_key", "query_id", "id", "score"])
 
-    found = asked.join(index, "shard").mapInArrow(search, "query_id bigint, id bigint, score bigint")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    found = asked.join(index, "shard").mapInArrow(search, "query_key bigint, query_id bigint, id bigint, score bigint")
+    place = F.row_number().over(Window.partitionBy("query_key").orderBy(F.desc("score"), "id"))
     return (found.withColumn("rank", place).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
