@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (bpe, edit_classes, edit_fingerprint, html_text, license_scan, near_dedup, packing, secrets, toxicity,
-                        vector_search, warc)
+from quarry.llm import (bpe, edit_classes, edit_fingerprint, html_text, lexical_search, license_scan, near_dedup, packing,
+                        resampling, secrets, sharding, toxicity, vector_search, warc)
 from quarry.tables import read
 
 
@@ -92,3 +92,20 @@ def corpus_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Edit-distance fingerprints of every document, compared with an edited copy and the next document, and its class."""
     docs = read(spark, root, "documents")
     return edit_classes.with_classes(edit_fingerprint.edit_probe(docs), docs)
+
+
+def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match the words of each benchmark item best."""
+    return lexical_search.rank_documents(read(spark, root, "documents"), read(spark, root, "benchmark"), k=50)
+
+
+def shard_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Shard of every document among forty, and the shard it would have among forty-one."""
+    placed = sharding.place_documents(read(spark, root, "documents"), sharding.even_tree(40), sharding.even_tree(41))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def resample_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Draw the twentieth of the documents that resembles the benchmark texts most."""
+    drawn = resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"), percent=5)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
