@@ -18,6 +18,7 @@ from quarry.functions import utc_date, wall_clock
 from quarry.operators.relational import top_n_per_group
 from quarry.session import new_run_dir, write_table
 from quarry.sources.files import write_partitioned
+from quarry.sources.versioned import VersionedTable
 
 KM_PER_MILE = 1.60934
 # Distance bands in miles: (upper bound, label); the rest is long.
@@ -133,6 +134,23 @@ def taxi_medallion(spark: SparkSession, root: str) -> DataFrame:
     return medallion(_trips(spark, root), new_run_dir(spark, "taxi-medallion"))
 
 
+def correct_and_purge(table: VersionedTable, least_fare: float = 2.5, longest_trip: float = 50.0) -> DataFrame:
+    """Raise fares below the minimum fare, then delete implausibly long trips; each change is a version of its own.
+
+    Trips whose fare or distance is NULL are left alone. Doing it again changes nothing.
+    """
+    table.update(F.col("fare_amount") < least_fare, {"fare_amount": F.lit(least_fare)})
+    table.delete(F.col("trip_distance") > longest_trip)
+    return table.read()
+
+
+def trips_update_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Store the trips, correct their fares, purge implausible ones and return what is left."""
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'trips-versions')}/trips")
+    table.create(_trips(spark, root).select(*TRIP_COLUMNS))
+    return correct_and_purge(table)
+
+
 def approx_trip_profile(spark: SparkSession, root: str) -> DataFrame:
     """Column profile with exact rows, nulls, min and max and HyperLogLog++ distinct counts (5 % error)."""
     from quarry.operators.quality import profile
@@ -191,3 +209,8 @@ TRIP_DESCRIBE_SQL = " UNION ALL ".join(
     f"SELECT '{m}' AS measure, COUNT({m}) AS count, AVG({m}::DOUBLE) AS mean, STDDEV_SAMP({m}::DOUBLE) AS stddev, "
     f"MIN({m})::DOUBLE AS min, MAX({m})::DOUBLE AS max FROM trips"
     for m in ["trip_distance", "fare_amount", "total_amount", "passenger_count"])
+
+TRIPS_UPDATE_DELETE_SQL = """
+SELECT * REPLACE (CASE WHEN fare_amount < 2.5 THEN 2.5 ELSE fare_amount END AS fare_amount)
+FROM trips WHERE (trip_distance > 50) IS NOT TRUE
+"""
