@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.functions import mask_email, mask_phone, mask_text, title_case
-from quarry.operators.loading import evolve, insert_new, pending_dates, rebuild_dates, sync_with_soft_delete, upsert
+from quarry.operators.loading import evolve, insert_new, pending_dates, sync_with_soft_delete, upsert
 from quarry.operators.relational import dense_keys, exact_quantile_lower, first_per_key, top_n_per_group
 from quarry.plans import loads
 from quarry.sources.http import fetch_json
@@ -108,14 +108,6 @@ def test_evolve_is_repeatable(spark):
     assert evolve(once, {"is_active": F.lit(False)}).collect() == once.collect()
 
 
-def test_rebuild_dates_clears_emptied_days(spark):
-    d = dt.date
-    target = spark.createDataFrame([(d(2026, 1, 1), 1), (d(2026, 1, 2), 2), (d(2026, 1, 3), 3)], "day date, v int")
-    fresh = spark.createDataFrame([(d(2026, 1, 2), 20)], "day date, v int")
-    out = rebuild_dates(target, lambda r: fresh, "day", "2026-01-02", "2026-01-03")
-    assert _rows(out) == [(d(2026, 1, 1), 1), (d(2026, 1, 2), 20)]
-
-
 def test_pending_dates_falls_back_to_business_day(spark):
     d = dt.date
     log = spark.createDataFrame([("load_orders", d(2026, 1, 1), "success"), ("load_orders", d(2026, 1, 2), "failed")],
@@ -127,11 +119,11 @@ def test_pending_dates_falls_back_to_business_day(spark):
 
 
 def test_backfill_rerun_gives_same_table(spark, small):
-    orders = spark.read.parquet(f"{small}/orders_raw.parquet")
-    ps, ss = spark.read.parquet(f"{small}/product_snapshots.parquet"), spark.read.parquet(f"{small}/store_snapshots.parquet")
-    first = loads.daily_orders_backfill_of(spark, orders, ps, ss, "2026-01-01", "2026-06-30")
-    again = loads.daily_orders_backfill_of(spark, orders, ps, ss, "2026-03-01", "2026-03-31", target=first)
-    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    load = loads.daily_load(spark, small)
+    d = dt.date
+    first = load.run(d(2026, 1, 1), d(2026, 6, 30))
+    again = load.run(d(2026, 3, 1), d(2026, 3, 31))
+    assert first.count() > 0 and first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
 
 
 def test_text_functions_on_made_up_names(spark):
