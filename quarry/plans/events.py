@@ -264,7 +264,9 @@ def microbatch_load(events: DataFrame, target: str, batch_size: int = MICROBATCH
     fresh = parsed.withColumn("business_date", local_date("event_time")).select(*fact_cols)
     existing = _stored(spark, f"{target}/sales_fact")
     if existing is not None:
-        fresh = fresh.join(existing.select("event_id"), "event_id", "left_anti")
+        # A copy repeats its event's sequence, so only rows beyond the cursor can match: those of a run that broke off.
+        beyond = existing.where(F.col("event_sequence") > F.lit(cursor))
+        fresh = fresh.join(beyond.select("event_id"), "event_id", "left_anti")
     run = new_run_dir(spark, "microbatch-run")
     fresh = write_table(fresh, f"{run}/inserted")
     fresh.write.mode("append").parquet(f"{target}/sales_fact")

@@ -8,7 +8,7 @@ it sees with ``dropDuplicates`` state (copies are identical, so both agree).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import seconds_between
@@ -139,14 +139,33 @@ def read_event_stream(spark, folder: str, file_glob: str = "*.parquet", max_file
     return r.parquet(f"{folder}/{{{file_glob}}}")
 
 
-def _earlier(spark, path: str, batch_id: int):
-    """Rows of earlier micro-batches stored at ``path`` (partitioned by batch_id), or None."""
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def arrivals(events: DataFrame) -> DataFrame:
+    """What a micro-batch brings for the first time: events, and in rows of their own (``new_order``) order ids.
+
+    Both are recognised by keyed streaming state, so no stored table is read back. The ids of
+    orders come from valid events only.
+    """
+    orders = parse_order_payload(events).where("is_valid").select("order_id").dropDuplicates(["order_id"])
+    return events.dropDuplicates(["event_id"]).unionByName(orders.withColumnRenamed("order_id", "new_order"),
+                                                           allowMissingColumns=True)
+
+
+def judge_arrivals(batch: DataFrame) -> DataFrame:
+    """Parsed events of one micro-batch, with repeated orders marked.
+
+    An order is new if its id arrived in this batch for the first time; of several valid
+    events for it, the one with the lowest sequence creates it.
+    """
+    parsed = parse_order_payload(batch)
+    own = F.when(F.col("is_valid"), F.col("order_id"))
+    by_order = Window.partitionBy("__order")
+    marked = parsed.withColumn("__order", F.coalesce("new_order", spread_null_key(own, F.col("event_id")))).withColumns({
+        "__new": F.max("new_order").over(by_order),
+        "__first": F.min(F.when(F.col("is_valid"), F.col("event_sequence"))).over(by_order)})
+    repeated = F.col("is_valid") & (F.col("__new").isNull() | (F.col("event_sequence") > F.col("__first")))
+    return (marked.where(F.col("new_order").isNull())
+            .withColumn("reason", F.when(repeated, F.lit("duplicate_order_id")).otherwise(F.col("reason")))
+            .withColumn("is_valid", F.col("reason").isNull()).drop("__order", "__new", "__first", "new_order"))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -155,32 +174,14 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def apply_event_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Apply one micro-batch of order events to the worker's tables.
+    """Apply one micro-batch of :func:`arrivals` to the worker's tables.
 
     Every output is partitioned by ``batch_id`` and a batch rewrites only its
     own partition, so a batch replayed after a restart replaces what it wrote
-    before: each event counts once. Events already processed by earlier batches
-    and orders already created are recognised from the stored tables.
+    before: each event counts once.
     """
     spark = batch.sparkSession
-    fresh = first_per_key(batch, ["event_id"], ["event_sequence"])
-    seen = _earlier(spark, f"{out}/processed", batch_id)
-    if seen is not None:
-        # A redelivered copy repeats its event's sequence number, so only earlier events in this
-        # batch's sequence range can match; Parquet statistics skip the rest of the history.
-        lo, hi = batch.agg(F.min("event_sequence"), F.max("event_sequence")).first()
-        if lo is not None:
-            seen = seen.where(F.col("event_sequence").between(lo, hi))
-        fresh = fresh.join(seen.select("event_id").distinct(), "event_id", "left_anti")
-    parsed = parse_order_payload(fresh)
-    orders = _earlier(spark, f"{out}/order_fact", batch_id)
-    if orders is not None:
-        known = orders.select(F.col("order_id").alias("__known")).distinct()
-        parsed = (parsed.join(known, parsed["order_id"] == known["__known"], "left")
-                  .withColumn("reason", F.when(F.col("is_valid") & F.col("__known").isNotNull(),
-                                               F.lit("duplicate_order_id")).otherwise(F.col("reason")))
-                  .withColumn("is_valid", F.col("reason").isNull()).drop("__known"))
-    parsed = flag_repeated_orders(parsed)
+    parsed = judge_arrivals(batch)
     _write_batch(parsed, f"{out}/processed", batch_id)
     stored = spark.read.parquet(f"{out}/processed").where(F.col("batch_id") == batch_id).drop("batch_id")
     valid = stored.where("is_valid")
@@ -196,8 +197,11 @@ def apply_event_batch(batch: DataFrame, batch_id: int, out: str) -> None:
 
 
 def run_event_worker(events: DataFrame, out: str, checkpoint: str) -> None:
-    """Run the worker stream to completion (``availableNow``); rerunning resumes at the checkpoint."""
-    q = (events.writeStream.foreachBatch(lambda df, bid: apply_event_batch(df, bid, out))
+    """Run the worker stream to completion (``availableNow``); rerunning resumes at the checkpoint.
+
+    The checkpoint also holds the ids of all events and orders seen so far.
+    """
+    q = (arrivals(events).writeStream.foreachBatch(lambda df, bid: apply_event_batch(df, bid, out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 

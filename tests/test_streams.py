@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import events
 from quarry.streaming import sensors
-from quarry.streaming.events import live_summary, live_totals, read_event_stream, run_event_worker
+from quarry.streaming.events import EVENT_SCHEMA, live_summary, live_totals, read_event_stream, run_event_worker
 
 
 def _split(df, order_col, parts, folder):
@@ -119,3 +119,35 @@ def test_watermark_kept_plus_dropped_is_everything(spark, medium):
     dropped = sensors.watermark_dropped(readings, 300).select("partition", "offset")
     assert kept.count() + dropped.count() == readings.count()
     assert kept.intersect(dropped).count() == 0
+
+
+def test_worker_knows_orders_and_events_of_earlier_batches_without_reading_them(spark, tmp_path):
+    """Made-up events: a redelivery and a repeated order in later micro-batches, and two events for one order in one batch."""
+    import datetime as dt
+    import json
+
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+    def event(number, order, quantity=1):
+        body = {"order_id": order, "store_id": "ST-1", "product_id": "P-1", "quantity": quantity, "unit_price_eur": "2.00"}
+        return (f"e{number}", number, "order_created", "ST-1", at, json.dumps(body), at)
+
+    batches = [[event(1, "A"), event(4, "B", 5), event(3, "B", 3), event(2, "C", 0)],
+               [event(1, "A"), event(5, "A"), event(6, "C"), event(7, None)], [event(8, "C"), event(4, "B", 5), event(9, "D")]]
+    src = f"{tmp_path}/src"
+    os.makedirs(src)
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/chunks/chunk_{n:03d}")
+        _deliver(f"{tmp_path}/chunks", n, src)
+        run_event_worker(read_event_stream(spark, src), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        if n == 1:  # what earlier batches wrote is out of reach now
+            os.rename(f"{tmp_path}/out", f"{tmp_path}/first")
+
+    def read(name):
+        return [r for part in ("first", "out") for r in spark.read.parquet(f"{tmp_path}/{part}/{name}").collect()]
+
+    assert sorted((r.event_id, r.order_id, r.batch_id) for r in read("order_fact")) == [
+        ("e1", "A", 0), ("e3", "B", 0), ("e6", "C", 1), ("e9", "D", 2)]
+    assert sorted((r.event_id, r.reason) for r in read("dead_letters")) == [
+        ("e2", "invalid_quantity"), ("e4", "duplicate_order_id"), ("e5", "duplicate_order_id"), ("e7", "missing_order_id"),
+        ("e8", "duplicate_order_id")]
