@@ -22,6 +22,13 @@ def wall_clock(ts, zone: str = "UTC") -> Column:
     return F.convert_timezone(None, F.lit(zone), _col(ts).cast("timestamp_ntz"))
 
 
+def instant_of(ts_ntz, zone: str) -> Column:
+    """The instant at which clocks in ``zone`` show a wall-clock time."""
+    c = _col(ts_ntz)
+    seconds = F.date_format(c, "s.SSSSSS").cast("decimal(16,6)")
+    return F.make_timestamp(F.year(c), F.month(c), F.day(c), F.hour(c), F.minute(c), seconds, F.lit(zone))
+
+
 def utc_date(ts) -> Column:
     """Calendar date of an instant in UTC."""
     return F.to_date(wall_clock(ts, "UTC"))

@@ -16,10 +16,11 @@ Two equivalent routes are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.relational import first_per_key
 from quarry.session import shared_dir
 
 ENVELOPE_SCHEMA = T.StructType([
@@ -43,6 +44,12 @@ def read_envelopes(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     return r.parquet(f"{folder}/{{{file_glob}}}")
 
 
+def sent_at(value: Column) -> Column:
+    """The event time inside a record's value; NULL unless it is ISO-8601 with a zone in readable JSON."""
+    sent = F.try_variant_get(F.try_parse_json(value.cast("string")), "$.event_time", "string")
+    return F.try_to_timestamp(F.when(sent.rlike(ZONED_TIME), sent))
+
+
 def decode(envelopes: DataFrame) -> DataFrame:
     """Typed readings: sensor id, temperature (NULL kept), event time as an instant, broker time.
 
@@ -50,13 +57,11 @@ def decode(envelopes: DataFrame) -> DataFrame:
     ISO-8601 with a zone, are dropped.
     """
     v = F.try_parse_json(F.col("value").cast("string"))
-    sent = F.try_variant_get(v, "$.event_time", "string")
-    t_text = F.when(sent.rlike(ZONED_TIME), sent)
     return (envelopes.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
         v.alias("__v"), F.try_variant_get(v, "$.sensor_id", "string").alias("sensor_id"),
         F.try_variant_get(v, "$.temperature", "double").alias("temperature"),
-        F.try_to_timestamp(t_text).alias("event_time"))
+        sent_at(F.col("value")).alias("event_time"))
         .where(F.col("__v").isNotNull() & F.col("event_time").isNotNull()).drop("__v"))
 
 
@@ -210,6 +215,30 @@ def window_stream(readings: DataFrame, delay: str, size: str = "1 minute", slide
         "reading_count")
 
 
+def run_live_windows(envelopes: DataFrame, path: str, checkpoint: str, delay: str = "5 minutes", size: str = "1 minute") -> None:
+    """Keep per-sensor window averages in ``path`` from a stream of queue records, until it has no more.
+
+    Readings older than ``delay`` before the newest one of earlier micro-batches are ignored, and
+    the state of windows and records that old is dropped, so state stays bounded on an endless
+    stream. Each micro-batch stores the windows that it changed; a replayed batch replaces its own.
+    """
+    readings = (decode(envelopes).withWatermark("event_time", delay).dropDuplicatesWithinWatermark(RECORD_ID))
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        (changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+    query = (window_stream(readings, "", size).writeStream.outputMode("update").foreachBatch(store)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def current_windows(changes: DataFrame) -> DataFrame:
+    """The newest state of every window that :func:`run_live_windows` stored."""
+    newest = first_per_key(changes, ["sensor_id", "window_start", "window_end"], ["batch_id"], descending=True)
+    return newest.drop("batch_id")
+
+
 def consumer_lag(envelopes: DataFrame, committed: DataFrame) -> DataFrame:
     """End offset (greatest offset + 1) minus the committed offset, per topic partition."""
     ends = envelopes.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))

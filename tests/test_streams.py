@@ -151,3 +151,24 @@ def test_worker_knows_orders_and_events_of_earlier_batches_without_reading_them(
     assert sorted((r.event_id, r.reason) for r in read("dead_letters")) == [
         ("e2", "invalid_quantity"), ("e4", "duplicate_order_id"), ("e5", "duplicate_order_id"), ("e7", "missing_order_id"),
         ("e8", "duplicate_order_id")]
+
+
+def test_live_windows_ignore_late_readings_and_repeated_records(spark, tmp_path):
+    """Made-up readings in four micro-batches; window 10:00 is revised while it is open, then closed."""
+    import datetime as dt
+
+    def record(offset, minute, second, temperature):
+        value = f'{{"sensor_id": "s", "temperature": {temperature}, "event_time": "2026-01-01T10:{minute:02d}:{second:02d}Z"}}'
+        return (bytearray(b"s"), bytearray(value.encode()), "t", 0, offset, dt.datetime(2026, 1, 1, 11), 0)
+
+    batches = [[record(0, 0, 5, 10), record(1, 2, 0, 1)], [record(0, 0, 5, 10), record(2, 0, 30, 20)],
+               [record(3, 30, 0, 5)], [record(4, 0, 45, 99), record(5, 31, 0, 7), record(3, 30, 0, 5)]]
+    seen = []
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, sensors.ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/src/part-{n}")
+        stream = sensors.read_envelopes(spark, f"{tmp_path}/src", "part-*")
+        sensors.run_live_windows(stream, f"{tmp_path}/windows", f"{tmp_path}/checkpoint")
+        now = sensors.current_windows(spark.read.parquet(f"{tmp_path}/windows"))
+        seen.append({r.window_start.minute: (r.avg_temperature, r.reading_count) for r in now.collect()})
+    assert seen == [{0: (10.0, 1), 2: (1.0, 1)}, {0: (15.0, 2), 2: (1.0, 1)}, {0: (15.0, 2), 2: (1.0, 1), 30: (5.0, 1)},
+                    {0: (15.0, 2), 2: (1.0, 1), 30: (5.0, 1), 31: (7.0, 1)}]
