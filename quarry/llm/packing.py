@@ -11,6 +11,7 @@ gathered anywhere.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -21,11 +22,14 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.bpe import PRE_TOKEN, ByteBpe, text_slices
 from quarry.session import new_run_dir, write_table
 
 MAX_COMBINATIONS = 60_000
+# White space as the pre-token pattern knows it, in runs too long for the compiled encoder's pattern search.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 PLAN_SCHEMA = "length bigint, first bigint, last bigint, sequence_base bigint, offset bigint"
 
 
@@ -37,6 +41,7 @@ class FastIds:
         self.special, self.special_split = spec.special, spec.special_split
         order = [int(i) for i in spec.first] + spec.merged.tolist()
         self.ids = np.array(order, "<u4")
+        self.width = "<u2" if spec.size <= 1 << 16 else "<u4"  # how ids are stored
         ranks = {spec.token_bytes[i]: r for r, i in enumerate(order)}
         self.encoding = tiktoken.Encoding("pieces", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks,
                                           special_tokens={})
@@ -44,9 +49,23 @@ class FastIds:
     def encode(self, text: str) -> np.ndarray:
         pieces = self.special_split.split(text) if self.special_split else [text]
         out = [np.array([self.special[p]], "<u4") if p in self.special else
-               self.ids[np.array(self.encoding.encode_ordinary(p), np.int64)] for p in pieces]
+               self.ids[np.array(self._plain(p), np.int64)] for p in pieces]
         return out[0] if len(out) == 1 else np.concatenate(out)
 
+    def _plain(self, text: str) -> list[int]:
+        """Ranks of a text without special tokens.
+
+        A run of white space is one pre-token, but for its last character if a word follows: that
+        one begins the next pre-token. Long runs are cut out by this rule.
+        """
+        out, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            out += self.encoding.encode_ordinary(text[done: run.start()])
+            out += self.encoding._encode_single_piece(text[run.start(): end])
+            done = end
+        return out + self.encoding.encode_ordinary(text[done:]) if done else self.encoding.encode_ordinary(text)
+
 
 @lru_cache(maxsize=2)
 def load(path: str) -> FastIds:
@@ -154,38 +173,51 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int, end_id: int, kee
             out |= {k: pa.array(v, pa.int64()) for k, v in cols.items()}
             out["part"] = pa.array([part] * len(at), pa.int64())
             if keep_ids:
-                out["ids"] = pa.array([b.astype("i4") for b in bodies], pa.list_(pa.int32()))
+                out["ids"] = pa.array([b.astype(encoder.width).tobytes() for b in bodies], pa.binary())
             yield pa.RecordBatch.from_pydict(out)
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     schema = (f"id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, nth bigint, part bigint"
-              + ", ids array<int>" * keep_ids)
+              + ", ids binary" * keep_ids)
     return source.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, keep_ids: bool = True,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Place every token of every document, one row per piece.
+def as_lists(df: DataFrame, tokenizer: str) -> DataFrame:
+    """The table with its stored ``ids`` as lists of numbers."""
+    def run(batches):
+        width = np.dtype(load(tokenizer).width)
+        for batch in batches:
+            packed = batch.column("ids").cast(pa.large_binary())
+            ends = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset: packed.offset + len(packed) + 1]
+            data = packed.buffers()[2]
+            ids = np.frombuffer(data, np.uint8)[ends[0]: ends[-1]].view(width).astype("i4") if data else np.zeros(0, "i4")
+            lists = pa.ListArray.from_arrays(pa.array(((ends - ends[0]) // width.itemsize).astype("i4")), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([lists if n == "ids" else batch.column(n) for n in batch.schema.names], batch.schema.names)
 
-    Columns: ``id_col``, ``start`` (tokens of the document before the piece), ``length``,
-    ``ids_crc32``, ``doc_tokens``, ``sequence_id`` (dense from 0), ``offset`` in the
-    sequence and, with ``keep_ids``, the piece's ``ids``. Each document ends with
-    ``end_id``, so an empty or NULL text is one piece of one token. Repeated rows are
-    packed each. An empty table gives an empty result.
+    schema = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())) if f.name == "ids" else f for f in df.schema])
+    return df.mapInArrow(run, schema)
+
+
+def place_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, keep_ids: bool, id_col: str, text_col: str) -> DataFrame:
+    """The result of :func:`pack_documents`, with ``ids`` as they are stored.
+
+    Places follow from two tables of counts. Both are stored first, so the planner knows
+    their sizes and, while they are small, brings them to the pieces instead of moving ids.
     """
     spark, run_dir = docs.sparkSession, new_run_dir(docs.sparkSession, "packing")
     pieces = write_table(cut_documents(docs, tokenizer, window, end_id, keep_ids, id_col, text_col),
                          f"{run_dir}/pieces")
     counts = pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = write_table(counts.select("part", "length", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")),
+                         f"{run_dir}/starts")
     histogram = np.zeros(window + 1, np.int64)
-    for length, n in counts.groupBy("length").agg(F.sum("n")).collect():  # at most ``window`` rows
+    for length, n in starts.groupBy("length").agg(F.sum("n")).collect():  # at most ``window`` rows
         histogram[length] = n
     plan = spark.createDataFrame(plan_sequences(histogram, window), PLAN_SCHEMA)
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     number = F.col("before") + F.col("nth")
-    numbered = pieces.join(starts, ["part", "length"]).withColumn("number", number)
+    numbered = pieces.join(starts.drop("n"), ["part", "length"]).withColumn("number", number)
     placed = numbered.join(F.broadcast(plan), "length").where(
         (F.col("number") >= F.col("first")) & (F.col("number") < F.col("last")))
     return placed.select(id_col, "start", "length", "ids_crc32", "doc_tokens",
@@ -193,12 +225,29 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                          "offset", *["ids"] * keep_ids)
 
 
-def packed_sequences(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Join placed pieces to whole sequences: ``sequence_id``, ``n_tokens``, ``ids`` and ``doc_ids`` in order.
+def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, keep_ids: bool = True,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Place every token of every document, one row per piece.
+
+    Columns: ``id_col``, ``start`` (tokens of the document before the piece), ``length``,
+    ``ids_crc32``, ``doc_tokens``, ``sequence_id`` (dense from 0), ``offset`` in the
+    sequence and, with ``keep_ids``, the piece's ``ids``. Each document ends with
+    ``end_id``, so an empty or NULL text is one piece of one token. Repeated rows are
+    packed each. An empty table gives an empty result.
+    """
+    placed = place_pieces(docs, tokenizer, window, end_id, keep_ids, id_col, text_col)
+    return as_lists(placed, tokenizer) if keep_ids else placed
+
+
+def pack_sequences(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """Whole sequences that hold every document: ``sequence_id``, ``n_tokens``, ``ids`` and ``doc_ids`` in order.
 
-    A sequence holds at most one window of tokens, so no group outgrows a task.
+    Rows are treated as by :func:`pack_documents`. A sequence holds at most one window of
+    tokens, so no group outgrows a task, and ids are moved once.
     """
+    placed = place_pieces(docs, tokenizer, window, end_id, True, id_col, text_col)
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids", F.col(id_col).alias("doc"))))
-    return (pieces.groupBy("sequence_id").agg(in_order.alias("p"))
-            .select("sequence_id", F.flatten("p.ids").alias("ids"), F.col("p.doc").alias("doc_ids"))
-            .select("sequence_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "doc_ids"))
+    whole = placed.groupBy("sequence_id").agg(in_order.alias("p"), F.sum("length").alias("n_tokens"))
+    joined = F.aggregate("p.ids", F.lit(b"").cast("binary"), lambda done, piece: F.concat(done, piece))
+    return as_lists(whole.select("sequence_id", "n_tokens", joined.alias("ids"), F.col("p.doc").alias("doc_ids")), tokenizer)

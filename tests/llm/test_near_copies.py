@@ -11,6 +11,8 @@ def test_one_row_of_each_group_stays(spark, small):
             (2, text["c"]), (3, text["c"]), (3, text["d"]),  # id 3 stands on a copy and on a text of its own
             (4, text["e"]), (4, text["e"]), (5, None), (5, "")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
+    marked = table.selectExpr("*", "doc_id row_key", "'x' row_key_0")
+    assert corpus_pipeline.drop_near_copies(spark, marked, small).where("row_key_0 = 'x' and row_key <=> doc_id").count() == 7
     kept = corpus_pipeline.drop_near_copies(spark, table, small)
     assert kept.columns == table.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
