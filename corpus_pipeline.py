@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,10 @@ from quarry.tables import read
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that a model trained on the folder's labels does not call toxic."""
+    """Documents that a model trained on the folder's labels does not call toxic.
+
+    A NULL text counts as empty; repeated rows are judged alike. No documents give no documents.
+    """
     return toxicity.keep_clean(docs, toxicity.train(docs, read(spark, root, "labels")))
 
 
@@ -22,16 +27,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     Rows are told apart by a key of their own, so repeated and NULL ids do no harm. NULL ids
     come last. Rows without words are copies of nothing and stay.
     """
-    keyed = docs.withColumn("row_key", F.monotonically_increasing_id())
-    rows = write_table(keyed, f"{new_run_dir(spark, 'near-copies')}/rows")
-    found = near_dedup.near_duplicates(rows, percent=80, id_col="row_key").select("row_key", "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = rows.select("row_key", "doc_id").join(found, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row_key"), "row_key", "left_semi").drop("row_key")
+    key = next(name for n in itertools.count() if (name := f"row_key_{n}") not in docs.columns)
+    rows = write_table(docs.withColumn(key, F.monotonically_increasing_id()), f"{new_run_dir(spark, 'near-copies')}/rows")
+    found = near_dedup.near_duplicates(rows, percent=80, id_col=key).select(key, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col(key).alias("row"))
+    first = rows.select(key, "doc_id").join(found, key).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first.row").alias(key)), key, "left_semi").drop(key)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with secrets masked and their length kept true."""
+    """All documents, with secrets masked and their length kept true; NULL texts stay NULL, repeated rows stay."""
     masked = secrets.mask_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -39,8 +44,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Training sequences of at most 2048 tokens that hold every document."""
-    return packing.packed_sequences(packing.pack_documents(docs, vocabulary()))
+    """Training sequences of at most 2048 tokens that hold every document.
+
+    An empty or NULL text is packed as its end mark alone, repeated rows each; no documents give no sequences.
+    """
+    return packing.pack_sequences(docs, vocabulary())
 
 
 STAGES = [("toxicity", drop_toxic), ("near copies", drop_near_copies), ("secrets", hide_secrets), ("packing", pack)]
