@@ -73,3 +73,13 @@ def mask_phone(c) -> Column:
 def first_entry(map_col) -> Column:
     """Key and value of a map's first entry in document order (as parsed by ``from_json``), or NULL."""
     return F.try_element_at(F.map_entries(_col(map_col)), F.lit(1))
+
+
+def split_name(full: Column) -> tuple[Column, Column]:
+    """First and last name of a full name: the text before its first space, and all after it.
+
+    A name without a space has an empty last name; hyphens don't split.
+    """
+    name = F.trim(full)
+    first = F.substring_index(name, " ", 1)
+    return first, F.ltrim(F.substring(name, F.char_length(first) + 1, F.char_length(name)))

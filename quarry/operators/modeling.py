@@ -104,6 +104,18 @@ def time_dimension(spark: SparkSession) -> DataFrame:
                                   h.between(*BUSINESS_HOURS).alias("is_business_hour"))
 
 
+def extend_keys(known: DataFrame, members: DataFrame, natural: str, key: str) -> DataFrame:
+    """The registry ``known`` (``natural``, ``key``) with numbers for members that it lacks.
+
+    Members keep their number for good; new ones follow the greatest in order of ``natural``.
+    Members without a natural key get none. Store the result and hand it to the next load.
+    """
+    from quarry.operators.relational import dense_keys
+    new = members.select(natural).where(F.col(natural).isNotNull()).distinct().join(known.select(natural), natural, "left_anti")
+    top = known.agg(F.max(key)).first()[0] or 0
+    return known.select(natural, key).unionByName(dense_keys(new, [natural], key).withColumn(key, F.col(key) + F.lit(top)))
+
+
 def scd2_apply(dim: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str], effective: str,
                surrogate: str, valid_from: str = "valid_from", valid_to: str = "valid_to",
                is_current: str = "is_current") -> DataFrame:

@@ -84,7 +84,7 @@ def audit_grants(grants: DataFrame, register: DataFrame, roles_col: str = "role"
     """Access matrix (role x object) and grants that expose a forbidden personal column.
 
     ``grants``: role, object, column (NULL column = whole object). ``register``:
-    object, column, forbidden_roles (array of roles that may not read it).
+    object, column, forbidden_roles (array of roles that may not read it; NULL: none may).
     Returns (matrix with one row per role and object and its granted columns,
     violations with one row per offending grant).
     """
@@ -94,7 +94,8 @@ def audit_grants(grants: DataFrame, register: DataFrame, roles_col: str = "role"
         register, "object").select(roles_col, "object", "column", "forbidden_roles")
     single = grants.where(F.col("column").isNotNull()).join(register, ["object", "column"]).select(
         roles_col, "object", "column", "forbidden_roles")
-    hits = whole.unionByName(single).where(F.array_contains("forbidden_roles", F.col(roles_col)))
+    hits = whole.unionByName(single).where(
+        F.coalesce(F.array_contains("forbidden_roles", F.col(roles_col)), F.lit(True)))
     return matrix, hits.select(roles_col, "object", "column").distinct()
 
 

@@ -8,10 +8,11 @@ aggregation, which absorb the store that holds a large share of the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import tables
+from quarry.functions.time import BUSINESS_ZONE, instant_of
 from quarry.functions import epoch_bin, local_date, money, seconds_between
 from quarry.operators.relational import exact_quantile_lower, first_per_key
 from quarry.session import new_run_dir, write_table
@@ -193,6 +194,26 @@ def sales_views_local_date(spark: SparkSession, root: str) -> DataFrame:
         money(F.try_divide(F.col("gross_eur"), F.col("orders")), 18, 2).alias("avg_order_eur"))
 
 
+def late_sales_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of each Tallinn business date as known at its close, at the next local midnight, and as they ended up."""
+    return restated_sales(valid_orders(spark, root))
+
+
+def restated_sales(orders: DataFrame) -> DataFrame:
+    """Per business date the orders and revenue in time, late, and in all; an order processed at the close is late."""
+    date = local_date("event_time")
+    close = instant_of(F.date_add(date, 1).cast("timestamp_ntz"), BUSINESS_ZONE)
+    late, amount = F.col("processed_at") >= close, line_amount()
+
+    def revenue(which: Column, name: str) -> Column:
+        return F.sum(F.when(which, amount).otherwise(F.lit(0).cast("decimal(18,2)"))).cast("decimal(18,2)").alias(name)
+
+    return orders.groupBy(date.alias("business_date")).agg(
+        F.count_if(~late).alias("orders_at_close"), revenue(~late, "revenue_at_close"),
+        F.count_if(late).alias("late_orders"), revenue(late, "late_revenue"),
+        F.count(F.lit(1)).alias("final_orders"), revenue(F.lit(True), "final_revenue"), F.max("processed_at").alias("settled_at"))
+
+
 def period_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs by business date, then one period row with basket size as a ratio of sums."""
     v = valid_orders(spark, root).withColumn("business_date", local_date("event_time"))
@@ -479,3 +500,12 @@ g AS (SELECT CAST(timezone('Europe/Tallinn', event_time) AS DATE) AS business_da
       FROM ok LEFT JOIN cat ON ok.product_id = cat.pid GROUP BY 1, 2)
 SELECT *, CAST(((2 * CAST(gross_eur * 100 AS BIGINT) + orders) // (2 * orders)) / 100.0 AS DECIMAL(18,2)) AS avg_order_eur FROM g
 """
+
+LATE_SALES_RESTATEMENT_SQL = VALIDATED_SQL_CTE + """
+, o AS (SELECT CAST(timezone('Europe/Tallinn', event_time) AS DATE) AS business_date, quantity * unit_price_eur AS amount, processed_at FROM ok),
+c AS (SELECT *, processed_at >= timezone('Europe/Tallinn', CAST(business_date + 1 AS TIMESTAMP)) AS late FROM o)
+SELECT business_date, COUNT(*) FILTER (WHERE NOT late) AS orders_at_close, COALESCE(SUM(amount) FILTER (WHERE NOT late), 0) AS revenue_at_close,
+       COUNT(*) FILTER (WHERE late) AS late_orders, COALESCE(SUM(amount) FILTER (WHERE late), 0) AS late_revenue,
+       COUNT(*) AS final_orders, SUM(amount) AS final_revenue, MAX(processed_at) AS settled_at
+FROM c GROUP BY 1
+"""

@@ -15,7 +15,8 @@ from quarry import tables
 from quarry.functions import collapse_spaces, format_key, mask_email, mask_phone, mask_text, short_code, title_case, \
     utc_date
 from quarry.functions.numeric import exact_mean, money
-from quarry.operators.modeling import scd2_on_change
+from quarry.functions.text import split_name
+from quarry.operators.modeling import extend_keys, scd2_on_change
 from quarry.operators.privacy import (MASK, MONTH, NULL, RAW, REDACT, column_policy, generalize_month,
                                       generalize_thousands, role_view, row_policy, small_groups)
 from quarry.operators.quality import check_references
@@ -255,6 +256,25 @@ def small_group_report(spark: SparkSession, root: str) -> DataFrame:
         "country", "postcode", F.col("registered_year").cast("int").alias("registered_year"), "people")
 
 
+def load_customers(listed: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The customer dimension of a list (customer_id, full_name, city), and the key registry for the next load.
+
+    ``keys`` (customer_id, customer_key) is the registry of earlier loads: customers keep their key for good.
+    """
+    keys = write_table(extend_keys(keys, listed, "customer_id", "customer_key"), f"{new_run_dir(listed.sparkSession, 'customer-keys')}/keys")
+    first, last = split_name(F.col("full_name"))
+    return listed.join(keys, "customer_id").select("customer_key", "customer_id", first.alias("first_name"), last.alias("last_name"), "city"), keys
+
+
+def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with dense keys, and their full names split into first and last name."""
+    newest = first_per_key(tables.read(spark, root, "user_loads").select("user_id", "loaded_at", "name", "location"), ["user_id"], ["loaded_at"],
+                           descending=True)
+    full = F.when(F.coalesce("name.first", "name.last").isNotNull(), F.concat_ws(" ", "name.first", "name.last"))
+    listed = newest.select(F.col("user_id").alias("customer_id"), full.alias("full_name"), F.col("location.city").alias("city"))
+    return load_customers(listed, spark.createDataFrame([], "customer_id bigint, customer_key bigint"))[0]
+
+
 # --------------------------------------------------------------------------- the same results as DuckDB SQL (checked by tests)
 
 NEWEST_USERS_SQL_CTE = """
@@ -424,3 +444,12 @@ SELECT user_id,
        country, CAST(date_trunc('month', CAST(timezone('UTC', registered_at) AS DATE)) AS DATE) AS registered_at
 FROM nu
 """
+
+CUSTOMER_DIMENSION_SQL = """
+WITH u AS (SELECT user_id, location.city AS city, trim(CASE WHEN name.first IS NULL THEN name.last WHEN name.last IS NULL THEN name.first
+                  ELSE name.first || ' ' || name.last END) AS full_name,
+                  ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY loaded_at DESC) AS rn FROM user_loads)
+SELECT ROW_NUMBER() OVER (ORDER BY user_id) AS customer_key, user_id AS customer_id, split_part(full_name, ' ', 1) AS first_name,
+       CASE WHEN full_name IS NOT NULL THEN trim(regexp_extract(full_name, '^[^ ]*(.*)$', 1)) END AS last_name, city
+FROM u WHERE rn = 1
+"""
