@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry import tables
 from quarry.functions import blank_to_null, money
@@ -47,6 +48,43 @@ TABLE_COMMENTS = {
     "quality_overview": "Raw, clean and rejected row counts of the run.",
     "daily_product_sales": "Daily sales per store and product from clean orders.",
 }
+# What the columns of these tables mean.
+COLUMN_COMMENTS = {
+    "product_version_key": "Version of the product that was valid on the date: product id and first day.",
+    "store_version_key": "Version of the store that was valid on the date: store id and first day.",
+    "product_id": "Product number of the shop catalog.",
+    "product_name": "Product name in that version.",
+    "category": "Product category in that version; empty if the catalog names none.",
+    "base_price_eur": "List price in euros in that version.",
+    "store_id": "Store number of the store register.",
+    "store_name": "Store name in that version.",
+    "city": "City of the store; empty if the register names none.",
+    "region": "Sales region of the store.",
+    "valid_from": "First day on which the version holds.",
+    "valid_to": "Last day on which the version holds; 9999-12-31 while it is the newest.",
+    "is_current": "Whether the version is the newest of its member.",
+    "staging_row_id": "Row of the raw order extract.",
+    "order_id": "Order number given by the shop.",
+    "order_date": "Day on which the order was placed.",
+    "rule_name": "Quality rule that the row fails.",
+    "failed_value": "Value that broke the rule, as received.",
+    "quantity": "Pieces ordered.",
+    "unit_price_eur": "Price charged per piece in euros.",
+    "line_amount_eur": "Quantity times unit price, rounded to cents.",
+    "source_updated_at": "Last change of the order in the shop system.",
+    "loaded_at": "Arrival of the row in the warehouse.",
+    "raw_order_rows": "Rows received.",
+    "clean_order_rows": "Rows that pass every rule.",
+    "rejected_row_count": "Rows that fail at least one rule.",
+    "total_rule_failures": "Failed rules over all rows.",
+    "rejected_row_percent": "Rejected rows in per cent of those received.",
+    "sales_date": "Day of the sales.",
+    "order_count": "Clean order lines of the day.",
+    "total_quantity": "Pieces sold.",
+    "gross_sales_eur": "Sum of line amounts in euros.",
+    "first_source_updated_at": "Earliest last change among the day's orders.",
+    "last_source_updated_at": "Latest last change among the day's orders.",
+}
 
 
 # --------------------------------------------------------------------------- histories
@@ -176,8 +214,8 @@ def _inputs(spark: SparkSession, root: str):
 def _histories(spark: SparkSession, root: str, run_dir: str | None):
     orders, psnap, ssnap = _inputs(spark, root)
     run_dir = run_dir or new_run_dir(spark, "orders-quality")
-    products, stores = write_tables([(product_history(psnap), f"{run_dir}/product_history"),
-                                     (store_history(ssnap), f"{run_dir}/store_history")])
+    products, stores = write_tables([(described(product_history(psnap), "product_history"), f"{run_dir}/product_history"),
+                                     (described(store_history(ssnap), "store_history"), f"{run_dir}/store_history")])
     return orders, products, stores, run_dir
 
 
@@ -191,14 +229,11 @@ def clean_orders_of(spark: SparkSession, root: str) -> DataFrame:
     return clean_rows(evaluated_orders(spark, root))
 
 
-def attach_comments(df: DataFrame, table_comment: str, column_comments: dict[str, str] | None = None) -> DataFrame:
-    """Attach column descriptions as field metadata (kept in Parquet and the catalog)."""
-    column_comments = column_comments or {}
-    out = df
+def described(df: DataFrame, table: str) -> DataFrame:
+    """Attach the descriptions of a table and its columns as field metadata, which Parquet and the catalog keep."""
     for c in df.columns:
-        text = column_comments.get(c, f"{c.replace('_', ' ')}")
-        out = out.withMetadata(c, {"comment": text, "table_comment": table_comment})
-    return out
+        df = df.withMetadata(c, {"comment": COLUMN_COMMENTS[c], "table_comment": TABLE_COMMENTS[table]})
+    return df
 
 
 # --------------------------------------------------------------------------- registered jobs
@@ -213,12 +248,12 @@ def orders_quality_run(spark: SparkSession, root: str) -> DataFrame:
     orders, products, stores, run_dir = _histories(spark, root, None)
     evaluated = write_table(evaluate_orders(orders, products, stores), f"{run_dir}/evaluated_orders")
     _, _, mart = write_tables([
-        (attach_comments(rule_failures(evaluated), TABLE_COMMENTS["order_rule_failures"]), f"{run_dir}/order_rule_failures"),
-        (attach_comments(quality_overview_of(evaluated), TABLE_COMMENTS["quality_overview"]), f"{run_dir}/quality_overview"),
-        (attach_comments(daily_product_sales(clean_rows(evaluated)), TABLE_COMMENTS["daily_product_sales"]),
+        (described(rule_failures(evaluated), "order_rule_failures"), f"{run_dir}/order_rule_failures"),
+        (described(quality_overview_of(evaluated), "quality_overview"), f"{run_dir}/quality_overview"),
+        (described(daily_product_sales(clean_rows(evaluated)), "daily_product_sales"),
          f"{run_dir}/daily_product_sales"),
     ])
-    write_table(attach_comments(clean_rows(evaluated), TABLE_COMMENTS["clean_orders"]), f"{run_dir}/clean_orders")
+    write_table(described(clean_rows(evaluated), "clean_orders"), f"{run_dir}/clean_orders")
     return mart
 
 
@@ -303,8 +338,13 @@ def mart_json_export(spark: SparkSession, root: str) -> DataFrame:
     from quarry.sources.files import export_json
     path = f"{new_run_dir(spark, 'mart-export')}/monthly_sales_json"
     export_json(mart.coalesce(1), path, ["month"])
-    back = spark.read.schema(mart.schema).json(path)
-    return back.select(F.row_number().over(Window.orderBy("month")).cast("int").alias("position"), *mart.columns)
+    return read_numbered(spark, path, mart.schema)
+
+
+def read_numbered(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The records of a small ordered JSON-lines export with their line numbers, as they stand in the file."""
+    lines = spark.read.schema(schema).json(path).coalesce(1)
+    return lines.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), *schema.names)
 
 
 def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import write_table
+
 # Timestamps keep microseconds and their zone offset in CSV text.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Charsets outside Java's standard set (such as windows-1257) need this setting on read and write.
@@ -24,7 +26,10 @@ def _allow_charset(spark: SparkSession, encoding: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
              encoding: str = "UTF-8", null_value: str = "") -> DataFrame:
-    """Typed CSV load with a header line; any malformed row fails the whole load.
+    """Typed scan of a CSV with a header line; a malformed row is an error where its columns are read.
+
+    Spark reads only the columns that a query needs, so use :func:`load_csv` where a bad row
+    must fail the load whatever is done with it later.
 
     Fields equal to ``null_value`` are NULL (with a marker such as ``\\N`` an
     empty field stays an empty string).
@@ -36,6 +41,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: st
             .option("ignoreTrailingWhiteSpace", False).option("mode", "FAILFAST").csv(path))
 
 
+def load_csv(spark: SparkSession, path: str, target: str, schema: T.StructType | str, sep: str = ",",
+             encoding: str = "UTF-8", null_value: str = "") -> DataFrame:
+    """Store a CSV as a typed table at ``target`` and return it. One malformed row fails the whole load."""
+    return write_table(read_csv(spark, path, schema, sep, encoding, null_value), target)
+
+
 def scan_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Query a CSV in place with inferred column types (exploration only; it reads the file twice)."""
     return spark.read.option("header", True).option("sep", sep).option("inferSchema", True).csv(path)

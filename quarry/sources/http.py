@@ -3,7 +3,8 @@
 Each request row is fetched by the task that holds it (``mapInPandas``), so the
 fan-out over places and dates is spread across executors. The transport is
 injected: production passes an HTTP client, tests and replays pass recorded
-replies. Retry policy: 5xx, 429 and unreadable JSON are retried after
+replies. Retry policy: 5xx, 429, unreadable JSON and a missing answer (the transport
+raises an ``OSError``, such as a timeout) are retried after
 ``2 ** (attempt - 1)`` seconds; any other 4xx fails at once.
 """
 
@@ -30,11 +31,16 @@ def retryable(status: int) -> bool:
 
 
 def fetch_one(request: dict, transport: Transport, attempts: int, sleep: Callable[[float], None]):
-    """Fetch one request; returns (status, body, attempts used, outcome)."""
+    """Fetch one request; returns (status, body, attempts used, outcome). Status 0 stands for no answer."""
     status, body = 0, None
     for n in range(1, attempts + 1):
-        status, body = transport(request, n)
-        if status == 200:
+        try:
+            status, body = transport(request, n)
+        except OSError:
+            status, body = 0, None
+        if status == 0:
+            outcome = "no_answer"
+        elif status == 200:
             try:
                 json.loads(body or "")
                 return status, body, n, "ok"

@@ -7,11 +7,15 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.operators.modeling import time_dimension
-from quarry.sources.files import (export_json, load_mapped, materialize, read_csv, read_json, read_snapshots,
+from quarry.plans import retail
+from quarry.sources.files import (export_json, load_csv, load_mapped, materialize, read_csv, read_json, read_snapshots,
                                   write_csv, write_partitioned)
+from quarry.sources.http import fetch_one
 
 
 def test_snapshots_are_stamped_with_their_month(spark):
@@ -80,3 +84,41 @@ def test_time_dimension_bands(spark):
     rows = {r.hour: (r.time_of_day, r.is_business_hour) for r in time_dimension(spark).collect()}
     assert rows[5] == ("night", False) and rows[6] == ("morning", False) and rows[12] == ("noon", True)
     assert rows[17] == ("afternoon", True) and rows[22] == ("evening", False) and rows[23] == ("night", False)
+
+
+def test_one_bad_value_fails_a_load_that_never_reads_its_column(spark, tmp_path):
+    """The price of the second row is no number; the text is made up for the test."""
+    path = tmp_path / "orders.csv"
+    path.write_text("id;price\n1;2.50\n2;cheap\n")
+    with pytest.raises(Exception, match="MALFORMED|malformed|Malformed"):
+        load_csv(spark, str(path), f"{tmp_path}/orders", "id int, price decimal(10,2)", sep=";").count()
+    path.write_text("id;price\n1;2.50\n2;3\n")
+    assert load_csv(spark, str(path), f"{tmp_path}/sound", "id int, price decimal(10,2)", sep=";").count() == 2
+
+
+def test_a_missing_answer_is_asked_for_again():
+    waits = []
+
+    def transport(request, attempt):
+        if attempt <= request["silent"]:
+            raise TimeoutError("no answer")
+        return 200, "{}"
+
+    assert fetch_one({"silent": 2}, transport, 3, waits.append) == (200, "{}", 3, "ok")
+    assert fetch_one({"silent": 9}, transport, 3, waits.append) == (0, None, 3, "gave_up_no_answer")
+    assert waits == [1, 2, 1, 2]
+
+
+def test_exported_records_are_numbered_as_they_stand_in_the_file(spark, tmp_path):
+    (tmp_path / "part-0.json").write_text('{"month":"b"}\n{"month":"c"}\n{"month":"a"}\n')
+    rows = retail.read_numbered(spark, str(tmp_path), StructType.fromDDL("month string")).collect()
+    assert [(r.position, r.month) for r in rows] == [(1, "b"), (2, "c"), (3, "a")]
+
+
+def test_columns_of_published_tables_say_what_they_mean(spark, small):
+    daily = retail.orders_quality_run(spark, small)
+    folder = daily.inputFiles()[0].rsplit("/daily_product_sales/", 1)[0]
+    for table in retail.TABLE_COMMENTS:
+        for field in spark.read.parquet(f"{folder}/{table}").schema:
+            assert field.metadata["comment"].rstrip(".").lower() != field.name.replace("_", " ")
+            assert field.metadata["table_comment"] == retail.TABLE_COMMENTS[table]
