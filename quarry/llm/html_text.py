@@ -30,6 +30,8 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option
         "td": {"td", "th"}, "th": {"td", "th"}}
 # All that may stand in a head; anything else ends it, as </head> may be left out.
 IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes script style template".split())
+# Parts of lists and tables tell nothing that the whole doesn't, however many there are.
+PARTS = frozenset("li dt dd tr td th tbody thead tfoot".split())
 WORD = re.compile(r"[a-z]+")
 
 
@@ -65,7 +67,7 @@ class Page(HTMLParser):
         words = WORD.findall(" ".join(found.get(k) or "" for k in ("class", "id", "role")).lower())
         above = self.stack[-1]
         self.parent.append(above)
-        self.cues.append([f"<{tag}>", *sorted({"." + w for w in words})])
+        self.cues.append([f"<{tag}>"] * (tag not in PARTS) + sorted({"." + w for w in words}))
         self.marks.append(found.get("data-main"))
         self.tags.append(tag)
         self.stack.append(len(self.tags) - 1)
@@ -99,8 +101,8 @@ class Page(HTMLParser):
         for i in range(len(own) - 1, 0, -1):
             own[self.parent[i]] += own[i]
             links[self.parent[i]] += links[i]
-        return [[*cues, "links"] if 2 * linked > length else cues
-                for cues, linked, length in zip(self.cues, links, own, strict=True)]
+        return [[*cues, "links"] if 2 * linked > length and tag not in PARTS else cues
+                for tag, cues, linked, length in zip(self.tags, self.cues, links, own, strict=True)]
 
 
 FRAME, CONTENT, BOILERPLATE = range(3)
