@@ -1,56 +1,149 @@
 """Classes of texts that are few edits apart, found by bands of sampled fingerprint positions.
 
-Texts whose fingerprints agree on all digits of a band share a bucket. Each member is first
+Texts whose walks agree on all samples of a band share a bucket. Each member is first
 compared with the smallest of its bucket. Where members are then still in different classes,
-the bucket is split into blocks that meet pairwise, and pairs of like fingerprints go on.
-Every link is confirmed by the edit distance of the full texts.
+the bucket is split into blocks that meet pairwise. Only pairs of like fingerprints go on,
+and every link is confirmed by counting edits between the full texts.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.edit_fingerprint import PER_OCTAVE, WEIGHTS
+from quarry.llm.edit_fingerprint import KEY_BYTES, WEIGHTS, likeness, write_compact
 from quarry.llm.near_dedup import BASE, components, mix, with_both
-from quarry.session import new_run_dir, write_table
+from quarry.session import new_run_dir
 
-DIGITS, STEP = 6, 4  # sampled positions of a band, and from the start of one band to the next
-OCTAVES, SKIPPED = 5, 3  # octaves with bands; the first ones only show how a text begins
+RUN = 8  # characters that line two texts up
 BLOCK = 256  # members of a bucket that one row holds
-ALIKE = 0.15  # least likeness of fingerprints for pairs of blocks
+ALIKE = 0.15  # least likeness of fingerprints; of copies with 5 % of edits, 1 in 100 lies below
+
+
+def matrix(prints: list[str], width: int, blank: bytes) -> np.ndarray:
+    return np.frombuffer(b"".join(p.encode().ljust(width, blank) for p in prints), np.uint8).reshape(-1, width)
 
 
-def buckets(fingerprint: str) -> np.ndarray:
-    """Keys of the bands in the last octaves, which stand for most of the text.
+def similar_lengths(pairs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose lengths allow an edit distance of ``percent`` %, with the distance ``most`` that is allowed."""
+    sized = with_both(pairs, prints, "n_chars", ("x", "y")).withColumn("most", F.floor(F.greatest("x", "y") * percent / 100))
+    return sized.where(F.abs(F.col("x") - F.col("y")) <= F.col("most")).select("a", "b", "most")
 
-    An edit disturbs one stretch of a fingerprint, so a band takes neighbouring samples.
+
+def similar_counts(pairs: DataFrame, prints: DataFrame) -> DataFrame:
+    """Pairs (a, b, most) whose counts of character pairs allow ``most`` edits: four changed counts each."""
+    def run(batches):
+        for part in batches:
+            x, y = (np.frombuffer(b"".join(part.column(c).to_pylist()), "<u2").reshape(part.num_rows, -1).astype(np.int64) for c in "xy")
+            near = np.abs(x - y).sum(1) <= 4 * part.column("most").to_numpy()
+            yield part.select(["a", "b", "most"]).filter(pa.array(near))
+
+    counts = prints.select("set_key", "pairs")
+    both = pairs.join(counts.toDF("a", "x"), "a").join(counts.toDF("b", "y"), "b")
+    return both.mapInArrow(run, "a bigint, b bigint, most bigint")
+
+
+def runs(text: str, size: int) -> np.ndarray:
+    """A 40-bit hash of the ``size`` characters from each position on."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    count = max(len(codes) - size + 1, 0)
+    total = np.zeros(count, np.uint64)
+    for k in range(size):
+        total = total * BASE + codes[k: k + count] + np.uint64(1)
+    return (mix(total) >> np.uint64(24)).astype(np.int64)
+
+
+def distance(x: str, y: str) -> int:
+    """Edit distance of two short texts, a column of the table at once as the bits of a number."""
+    if not x or not y:
+        return len(x) + len(y)
+    places, full, top = {}, (1 << len(x)) - 1, 1 << len(x) - 1
+    for k, c in enumerate(x):
+        places[c] = places.get(c, 0) | 1 << k
+    up, down, found = full, 0, len(x)
+    for c in y:
+        same = places.get(c, 0)
+        flat = (((same & up) + up) ^ up) | same | down
+        plus, minus = down | full & ~(flat | up), up & flat
+        found += bool(plus & top) - bool(minus & top)
+        plus = plus << 1 | 1
+        up, down = (minus << 1 | ~(flat | plus)) & full, plus & flat
+    return found
+
+
+@functools.lru_cache(maxsize=128)
+def single(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Runs that a text holds once, and where."""
+    found, at, times = np.unique(runs(text, RUN), return_index=True, return_counts=True)
+    return found[times == 1], at[times == 1]
+
+
+def near(x: str, y: str, most: int) -> bool:
+    """Whether ``most`` edits turn one text into the other, with both lined up by common runs.
+
+    Runs of characters that occur once in each text, in the same order in both, line the texts
+    up, and edit distances are taken between them. Their sum is never below the edit distance
+    of the texts, and much cheaper for long ones.
     """
-    digits = np.frombuffer(fingerprint.ljust(PER_OCTAVE).encode(), np.uint8).astype(np.uint64)
-    whole = len(digits) // PER_OCTAVE
-    first = max(whole + 1 - OCTAVES, min(SKIPPED, whole - 1))
-    starts = np.arange(first * PER_OCTAVE, len(digits) - DIGITS + 1, STEP)
-    key = starts.astype(np.uint64)
-    for k in range(DIGITS):
-        key = mix(key * BASE + digits[starts + k])
-    return key.view(np.int64)
-
-
-def listed(prints: DataFrame) -> DataFrame:
-    """One row (set_key, bucket) per band of each fingerprint."""
+    (fx, ix), (fy, iy) = single(x), single(y)
+    _, p, q = np.intersect1d(fx, fy, assume_unique=True, return_indices=True)
+    i, j = ix[p], iy[q]
+    order = np.argsort(i)
+    i, j = i[order], j[order]
+    if len(i):
+        # Neighbours of equal shift form a piece; the chain of pieces with most runs, in order in both texts, stays.
+        piece = np.cumsum(np.diff(i - j, prepend=i[0] - j[0]) != 0)
+        first = np.flatnonzero(np.diff(piece, prepend=-1))
+        last = np.append(first[1:], len(i)) - 1
+        weight, before = (last - first + 1).astype(np.int64), np.full(len(first), -1)
+        for t in range(1, len(first)):
+            fits = np.where(j[last[:t]] < j[first[t]], weight[:t], 0)
+            if fits.max() > 0:
+                before[t] = fits.argmax()
+                weight[t] += fits.max()
+        chain, t = np.zeros(len(first), bool), int(weight.argmax())
+        while t >= 0:
+            chain[t], t = True, before[t]
+        i, j = i[chain[piece]], j[chain[piece]]
+    i, j = (np.concatenate([[-RUN], v, [len(t)]]) for v, t in ((i, x), (j, y)))
+    gx, gy = np.diff(i) - RUN, np.diff(j) - RUN
+    least = int(np.abs(gx - gy).sum())
+    if least > most:
+        return False
+    if int((np.maximum(gx, gy) - np.minimum(np.minimum(gx, gy), 0)).sum()) <= most:
+        return True
+    for k in np.flatnonzero(np.minimum(gx, gy) > 0):
+        p, q = i[k] + RUN, j[k] + RUN
+        least += distance(x[p: p + gx[k]], y[q: q + gy[k]]) - abs(int(gx[k] - gy[k]))
+        if least > most:
+            return False
+    return True
+
+
+def near_texts(both: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts (x, y) that are ``percent`` % of the longer one apart at most."""
     def run(batches):
         for part in batches:
-            keys = pa.array([buckets(f) for f in part.column("fingerprint").to_pylist()], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([part.column("set_key"), keys], ["set_key", "buckets"])
+            found = [near(x, y, max(len(x), len(y)) * percent // 100)
+                     for x, y in zip(*(part.column(c).to_pylist() for c in "xy"), strict=True)]
+            yield part.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-    return (prints.select("set_key", "fingerprint").mapInArrow(run, "set_key binary, buckets array<bigint>")
-            .select("set_key", F.explode("buckets").alias("bucket")))
+    return both.mapInArrow(run, "a bigint, b bigint")
 
 
-def matrix(prints: list[str], width: int, blank: bytes) -> np.ndarray:
-    return np.frombuffer(b"".join(p.encode().ljust(width, blank) for p in prints), np.uint8).reshape(-1, width)
+def star_pairs(members: DataFrame, prints: DataFrame) -> DataFrame:
+    """Pairs of each bucket's smallest member with the others whose fingerprints are alike."""
+    def run(batches):
+        for part in batches:
+            near = [likeness(x, y) >= ALIKE for x, y in zip(*(part.column(c).to_pylist() for c in "xy"), strict=True)]
+            yield part.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    pairs = members.where("set_key <> center").select(F.col("center").alias("a"), F.col("set_key").alias("b")).distinct()
+    return with_both(pairs, prints, "fingerprint", ("x", "y")).mapInArrow(run, "a bigint, b bigint")
 
 
 def block_pairs(members: DataFrame, prints: DataFrame) -> DataFrame:
@@ -67,55 +160,60 @@ def block_pairs(members: DataFrame, prints: DataFrame) -> DataFrame:
                     for j in np.flatnonzero((a[i] == b) @ WEIGHTS[:width] >= ALIKE * most):
                         if m["root"] != right[j]["root"] and m["set_key"] < right[j]["set_key"]:
                             out.append((m["set_key"], right[j]["set_key"]))
-            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in out], pa.binary()) for k in (0, 1)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in out], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     block = F.pmod(F.xxhash64("set_key"), F.ceil(F.col("n") / BLOCK))
     blocks = (members.join(prints.select("set_key", "fingerprint"), "set_key").withColumn("block", block)
               .groupBy("bucket", "block").agg(F.collect_list(F.struct("set_key", "root", "fingerprint")).alias("left")))
     others = blocks.select("bucket", F.col("left").alias("right"))
-    return blocks.join(others, "bucket").select("left", "right").mapInArrow(run, "a binary, b binary").distinct()
+    return blocks.join(others, "bucket").select("left", "right").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full texts are at most ``percent`` % of the longer one apart."""
-    longer = F.greatest(F.char_length("x"), F.char_length("y"))
-    most = F.floor(longer * percent / 100).cast("int")
-    return (with_both(pairs, texts, "text", ("x", "y")).withColumn("most", most)
-            .where((F.abs(F.char_length("x") - F.char_length("y")) <= F.col("most")) & F.expr("levenshtein(x, y, most) >= 0"))
-            .select("a", "b"))
+def confirmed(pairs: DataFrame, docs: DataFrame, prints: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Stored pairs (a, b) whose full texts are at most ``percent`` % of the longer one apart.
+
+    Lengths and counts of character pairs rule out most pairs, so few texts are fetched.
+    """
+    pairs = write_compact(similar_lengths(pairs, prints, percent), f"{folder}/likely")
+    pairs = write_compact(similar_counts(pairs, prints), f"{folder}/likelier")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    wanted = write_compact(wanted.join(prints.select("set_key", "text_key"), "set_key"), f"{folder}/wanted")
+    key = F.substring(F.unhex(F.sha2("text", 256)), 1, KEY_BYTES)
+    texts = write_compact(docs.withColumn("text_key", key).join(wanted, "text_key").select("set_key", "text")
+                          .dropDuplicates(["set_key"]), f"{folder}/texts")
+    return write_compact(near_texts(with_both(pairs, texts, "text", ("x", "y")), percent), f"{folder}/links")
 
 
 def with_classes(probe: DataFrame, docs: DataFrame, percent: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``edit_probe(docs)`` with ``class_id`` and ``class_size`` instead of ``text_key``.
+    """The rows of ``edit_probe(docs)`` with ``class_id`` and ``class_size`` instead of ``text_key``, ``bands`` and ``pairs``.
 
-    Texts are linked when their edit distance is at most ``percent`` % of the longer one.
+    Texts are linked when at most ``percent`` % of the longer one is edited, see ``near``.
     ``class_id`` is the smallest id reachable over links, ``class_size`` the number of rows.
     An empty text is linked with nothing.
     """
     folder = new_run_dir(docs.sparkSession, "edit-classes")
-    prints = write_table(probe.where("n_chars > 0").groupBy(F.col("text_key").alias("set_key")).agg(
-        F.any_value("fingerprint").alias("fingerprint"), F.min(id_col).alias("id"), F.count("*").alias("rows")), f"{folder}/prints")
-    bands = listed(prints)
-    shared = bands.groupBy("bucket").agg(F.count("*").alias("n"), F.min("set_key").alias("center")).where("n > 1")
-    members = write_table(bands.join(shared, "bucket"), f"{folder}/members")
-    text = F.col(text_col).cast("string")
-    texts = docs.select(F.unhex(F.sha2(text, 256)).alias("set_key"), text.alias("text"))
-    texts = write_table(texts.join(members.select("set_key").distinct(), "set_key", "left_semi").dropDuplicates(["set_key"]),
-                        f"{folder}/texts")
-
-    pairs = members.where("set_key <> center").select(F.col("center").alias("a"), F.col("set_key").alias("b")).distinct()
-    stars = write_table(confirmed(pairs, texts, percent), f"{folder}/stars")
+    prints = probe.where("n_chars > 0").groupBy("text_key").agg(
+        F.any_value(F.struct("fingerprint", "bands", "pairs", "n_chars")).alias("found"), F.min(id_col).alias("id"), F.count("*").alias("rows"))
+    prints = write_compact(prints.select(F.monotonically_increasing_id().alias("set_key"), "text_key", "found.*", "id", "rows"),
+                           f"{folder}/prints")
+    listed = prints.select("set_key", F.explode("bands").alias("bucket"))
+    shared = listed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("set_key").alias("center")).where("n > 1")
+    members = write_compact(listed.join(shared, "bucket"), f"{folder}/members")
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+
+    stars = confirmed(star_pairs(members, prints), texts, prints, percent, f"{folder}/stars")
     roots = components(stars, f"{folder}/star-components")
     placed = members.where("n > 2").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     still = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-    placed = write_table(placed.join(still.select("bucket"), "bucket", "left_semi"), f"{folder}/open")
-    rest = write_table(confirmed(block_pairs(placed, prints), texts, percent), f"{folder}/rest")
+    placed = write_compact(placed.join(still.select("bucket"), "bucket", "left_semi"), f"{folder}/open")
+    rest = confirmed(block_pairs(placed, prints), texts, prints, percent, f"{folder}/rest")
     roots = components(stars.union(rest), f"{folder}/components")
 
-    placed = prints.select("set_key", "id", "rows").join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    placed = prints.select("text_key", "set_key", "id", "rows").join(roots, "set_key", "left").withColumn(
+        "root", F.coalesce("root", "set_key"))
     named = placed.groupBy("root").agg(F.min("id").alias("class_id"), F.sum("rows").alias("class_size"))
-    owner = placed.join(named, "root").select(F.col("set_key").alias("text_key"), "class_id", "class_size")
+    owner = placed.join(named, "root").select("text_key", "class_id", "class_size")
     empty = F.col("n_chars") == 0
-    return (probe.join(owner, "text_key", "left").drop("text_key")
+    return (probe.join(owner, "text_key", "left").drop("text_key", "bands", "pairs")
             .withColumn("class_id", F.when(empty, F.col(id_col)).otherwise(F.col("class_id")))
             .withColumn("class_size", F.when(empty, F.lit(1)).otherwise(F.col("class_size"))))

@@ -11,6 +11,8 @@ fingerprints weighs each sample by the stretch of text that it stands for.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import new_run_dir, write_table
+from quarry.llm.near_dedup import BASE, mix, powers
+from quarry.session import new_run_dir
 
 PERIOD, CLASSES, PER_OCTAVE, OCTAVES = 4096, 64, 32, 36
+KEY_BYTES = 16  # of a SHA-256; enough to tell any number of texts apart
+BANDS, BANDED, STRIDE, DIGITS = 8, 6, 2, 10  # bands in each of the last octaves, those octaves, and the samples of a band
+PAIR_BINS = 256  # counts of character pairs that each text carries
+LENGTHS = 1.25  # texts of a bucket differ in length by this factor at most
 
 
 def tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,10 +47,12 @@ def tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 STEP, SAMPLES, WEIGHTS = tables()
+SHIFTS = np.random.default_rng(5).random((OCTAVES, BANDS))
+STARTS = ((1 + np.random.default_rng(17).random((OCTAVES, BANDS))) * (1 << np.arange(OCTAVES))[:, None]).astype(np.int64)
 
 
-def fingerprints(texts: list[str]) -> list[str]:
-    """One hexadecimal digit per sampled position of each text; an empty text has none. All walks move together."""
+def walks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text, a number for each character and the output position where the walk leaves it. All walks move together."""
     lengths = np.array([len(t) for t in texts], np.int64)
     order = np.argsort(-lengths, kind="stable")
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]) if len(texts) else lengths
@@ -58,17 +67,44 @@ def fingerprints(texts: list[str]) -> list[str]:
         place = place + STEP[kinds[at[:n]] + place % PERIOD]
         ends[at[:n]] = place
         at = at[:n] + 1
-    digits = np.frombuffer(b"0123456789abcdef", np.uint8)
-    out = []
     for start, length in zip(starts, lengths, strict=True):
-        if not length:
-            out.append("")
-            continue
-        walk = ends[start: start + length]
-        reach = SAMPLES[: np.searchsorted(SAMPLES, walk[-1])]
-        read = mixed[start + np.searchsorted(walk, reach, side="right")]
-        out.append(digits[(read >> np.uint32(6)) & np.uint32(15)].tobytes().decode())
-    return out
+        yield mixed[start: start + length], ends[start: start + length]
+
+
+def sampled(codes: np.ndarray, walk: np.ndarray) -> str:
+    """One hexadecimal digit per sampled position of a walk; an empty text has none."""
+    if not len(walk):
+        return ""
+    digits = np.frombuffer(b"0123456789abcdef", np.uint8)
+    read = codes[np.searchsorted(walk, SAMPLES[: np.searchsorted(SAMPLES, walk[-1])], side="right")]
+    return digits[(read >> np.uint32(6)) & np.uint32(15)].tobytes().decode()
+
+
+def fingerprints(texts: list[str]) -> list[str]:
+    return [sampled(*w) for w in walks(texts)]
+
+
+def bands(codes: np.ndarray, walk: np.ndarray) -> np.ndarray:
+    """Buckets of a text: one per band of neighbouring samples in the last octaves of its walk.
+
+    Edits disturb a walk for a stretch, so the samples of a band lie close together. Texts of
+    one bucket are of similar length, with other limits in each band.
+    """
+    if not len(walk):
+        return np.zeros(0, np.int64)
+    last = int(walk[-1]).bit_length() - 1
+    octaves = np.arange(max(0, last + 1 - BANDED), last + 1)
+    starts, shifts = STARTS[octaves].ravel(), SHIFTS[octaves].ravel()
+    names = (octaves[:, None] * BANDS + np.arange(BANDS)).ravel()
+    inside = starts + STRIDE * DIGITS <= walk[-1]
+    if not inside.any():  # a very short text: its beginning
+        starts, shifts, names, inside = np.zeros(1, np.int64), shifts[:1], names[:1], np.ones(1, bool)
+    starts, shifts, names = starts[inside], shifts[inside], names[inside]
+    at = np.minimum(starts[:, None] + STRIDE * np.arange(DIGITS), walk[-1] - 1).astype(np.int32)
+    read = codes[np.searchsorted(walk, at, side="right")]
+    sizes = np.floor(np.log(len(walk)) / np.log(LENGTHS) + shifts).astype(np.uint64)
+    key = mix(mix(names.astype(np.uint64) * BASE + sizes) + (mix(read + BASE) * powers(BASE, DIGITS)[1:]).sum(1))
+    return key.view(np.int64)
 
 
 def likeness(a: str, b: str) -> float:
@@ -80,32 +116,64 @@ def likeness(a: str, b: str) -> float:
     return float((WEIGHTS[: len(x)] * (x == y[: len(x)])).sum() / WEIGHTS[: len(y)].sum())
 
 
+def grams(text: str, size: int, bins: int) -> np.ndarray:
+    """How many runs of ``size`` characters of a text fall in each of ``bins`` bins; one edit changes 2 * size counts at most."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    count = max(len(codes) - size + 1, 0)
+    total = np.zeros(count, np.uint64)
+    for k in range(size):
+        total = total * BASE + codes[k: k + count] + np.uint64(1)
+    return np.bincount((mix(total) % np.uint64(bins)).astype(np.int64), minlength=bins)
+
+
 def edited(text: str, donor: str) -> str:
     """``text`` with its last third replaced by as many first characters of ``donor``."""
     third = len(text) // 3
     return text[: len(text) - third] + donor[:third]
 
 
-COLUMNS = ("n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, "
-           "near_next double, text_key binary")
+COLUMNS = {"n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(), "edited_fingerprint": pa.string(),
+           "near_edited": pa.float64(), "near_next": pa.float64(), "text_key": pa.binary(), "bands": pa.list_(pa.int64()),
+           "pairs": pa.binary()}
+SCHEMA = ("n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, "
+          "near_next double, text_key binary, bands array<bigint>, pairs binary")
 
 
-def compared(texts: list[str], donors: list[str]) -> dict[str, list]:
-    """The result columns for texts and the document that follows each."""
-    changed = [edited(t, d) for t, d in zip(texts, donors, strict=True)]
-    own, new, after = fingerprints(texts), fingerprints(changed), fingerprints(donors)
-    return {"n_chars": [len(t) for t in texts],
-            "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in changed],
-            "fingerprint": own, "edited_fingerprint": new,
-            "near_edited": [likeness(a, b) for a, b in zip(own, new, strict=True)],
-            "near_next": [likeness(a, b) for a, b in zip(own, after, strict=True)],
-            "text_key": [hashlib.sha256(t.encode()).digest() for t in texts]}
+def compared(chain: list[str]) -> list[list]:
+    """The result columns for all texts of a chain but the last, each compared with the one after it."""
+    texts = chain[:-1]
+    changed = [edited(t, d) for t, d in zip(texts, chain[1:], strict=True)]
+    own, buckets = zip(*((sampled(*w), bands(*w)) for w in walks(chain)), strict=True)
+    new = fingerprints(changed)
+    return [[len(t) for t in texts], [hashlib.sha256(t.encode()).hexdigest() for t in changed], own[:-1], new,
+            [likeness(a, b) for a, b in zip(own, new, strict=False)], [likeness(a, b) for a, b in pairwise(own)],
+            [hashlib.sha256(t.encode()).digest()[:KEY_BYTES] for t in texts], buckets[:-1],
+            [np.minimum(grams(t, 2, PAIR_BINS), 65535).astype("<u2").tobytes() for t in texts]]
+
+
+def write_compact(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new ``path`` and return the table read back, with as little disk as possible.
+
+    Shuffle files go as soon as the table that they were made for is stored.
+    """
+    setting, spark = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", df.sparkSession
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+    return spark.read.parquet(path)
 
 
 def edit_probe(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every document, its edited text and its successor in descending id order.
 
-    ``text_key`` is the SHA-256 of the text.
+    ``text_key`` holds the first KEY_BYTES bytes of the text's SHA-256, ``bands`` its buckets,
+    ``pairs`` its counts of character pairs.
 
     The successor of the last document is the first. NULL texts count as empty; NULL ids
     come last, repeated ids follow each other by text. Documents are sorted by ranges;
@@ -114,13 +182,12 @@ def edit_probe(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     folder = new_run_dir(docs.sparkSession, "edit-fingerprints")
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    names = ["id", *[c.split()[0] for c in COLUMNS.split(", ")], "part", "first_text", "last_text"]
+    names = ["id", *COLUMNS, "part", "first_text", "last_text"]
 
     def rows(ids, found, part, first=None, last=None):
         n = len(ids)
-        types = [None, pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.binary()]
-        columns = [pa.array(v, t) for v, t in zip(found.values(), types[1:], strict=True)] if found else [
-            pa.nulls(n, t) for t in types[1:]]
+        columns = [pa.array(v, t) if found else pa.nulls(n, t)
+                   for v, t in zip(found or COLUMNS, COLUMNS.values(), strict=True)]
         return pa.RecordBatch.from_arrays([ids, *columns, pa.array([part] * n, pa.int64()), pa.array([first] * n, pa.string()),
                                            pa.array([last] * n, pa.string())], names)
 
@@ -134,14 +201,14 @@ def edit_probe(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 if held:
                     ids, texts = pa.concat_arrays([held[0], ids]), [held[1], *texts]
                 if len(texts) > 1:
-                    yield rows(ids[:-1], compared(texts[:-1], texts[1:]), part)
+                    yield rows(ids[:-1], compared(texts), part)
                 held = ids[-1:], texts[-1]
         if held:
             yield rows(held[0], None, part, first, held[1])
 
     ordered = source.repartitionByRange(F.desc_nulls_last("id")).sortWithinPartitions(F.desc_nulls_last("id"), "text")
     extra = "part bigint, first_text string, last_text string"
-    done = write_table(ordered.mapInArrow(run, f"id {kind}, {COLUMNS}, {extra}"), f"{folder}/ranges")
+    done = write_compact(ordered.mapInArrow(run, f"id {kind}, {SCHEMA}, {extra}"), f"{folder}/ranges")
     # One row per range of documents: its last text meets the first text of the next range.
     seams = done.where("last_text is not null").select("id", "part", "first_text", "last_text")
     by_part = Window.orderBy("part")
@@ -151,8 +218,8 @@ def edit_probe(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     def join(batches):
         for batch in batches:
-            found = compared(batch.column("last_text").to_pylist(), batch.column("donor").to_pylist())
-            yield rows(batch.column("id"), found, 0).select(names[:-3])
+            for i, (last, donor) in enumerate(zip(batch.column("last_text").to_pylist(), batch.column("donor").to_pylist(), strict=True)):
+                yield rows(batch.column("id").slice(i, 1), compared([last, donor]), 0).select(names[:-3])
 
-    out = done.where("last_text is null").select(names[:-3]).union(seams.mapInArrow(join, f"id {kind}, {COLUMNS}"))
+    out = done.where("last_text is null").select(names[:-3]).union(seams.mapInArrow(join, f"id {kind}, {SCHEMA}"))
     return out.withColumnRenamed("id", id_col)

@@ -22,3 +22,27 @@ def test_classes_of_edited_copies(spark):
     found = edit_classes.with_classes(edit_fingerprint.edit_probe(table), table).collect()
     assert {r.doc_id: (r.class_id, r.class_size) for r in found} == {
         **{i: (i % 20, 5 + (i % 20 == 3)) for i in range(100)}, 100: (100, 1), 101: (101, 1), 102: (3, 6), 103: (103, 1)}
+
+
+def test_edits_between_common_runs():
+    """Against the full table of edit distances, on random texts that are made up for the test."""
+    def table(a, b):
+        row = list(range(len(b) + 1))
+        for i, c in enumerate(a, 1):
+            corner, row[0] = row[0], i
+            for j, d in enumerate(b, 1):
+                corner, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, corner + (c != d))
+        return row[-1]
+
+    rng = random.Random(1)
+    for _ in range(200):
+        text = "".join(rng.choices(rng.choice(["ab", "abcdefghijklmnop "]), k=rng.randrange(120)))
+        other = list(text)
+        for _ in range(rng.randrange(6)):
+            if other:
+                other[rng.randrange(len(other))] = rng.choice(["", "x", "yz"])
+        other = "".join(other)
+        apart = table(text, other)
+        assert edit_classes.distance(text, other) == apart
+        assert not any(edit_classes.near(text, other, most) for most in range(apart))
+        assert edit_classes.near(text, other, len(text) + len(other))
