@@ -144,31 +144,52 @@ def star_from_oltp(lines: DataFrame, headers: DataFrame, customers: DataFrame, a
     return fact.withColumn("revenue", line_revenue("extended_price", "discount"))
 
 
+def dimension_sums(lines: DataFrame, per_task: int = 250_000) -> DataFrame:
+    """Transactions, priced lines, revenue and distinct customers of every member of the four dimensions.
+
+    A customer's lines meet in one task, so customers are told apart there and only counts go
+    on. The number of tasks follows the number of lines, at about ``per_task`` lines each;
+    lines without a customer are dealt by their order.
+    """
+    lines = lines.withColumn("__lone", F.when(F.col("o_custkey").isNull(), F.col("l_orderkey")))
+    members = [("product", "p_partkey"), ("store", "s_suppkey"), ("payment", "o_orderpriority"), ("segment", "c_mktsegment")]
+    each = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(k).cast("string").alias("member")) for d, k in members]))
+    by_customer = (lines.repartition(lines.count() // per_task + 1, "o_custkey", "__lone")
+                   .select("amount", "o_custkey", "__lone", each).groupBy("dimension", "member", "o_custkey", "__lone")
+                   .agg(F.count(F.lit(1)).alias("transactions"), F.count("amount").alias("priced"), F.sum("amount").alias("revenue")))
+    return by_customer.groupBy("dimension", "member").agg(
+        F.sum("transactions").alias("transactions"), F.sum("priced").alias("priced"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(24,2)").alias("revenue"), F.count("o_custkey").alias("customers"))
+
+
 def sales_dimension_report(spark: SparkSession, root: str) -> DataFrame:
     """Transactions, revenue, share, customers and rank of every product, store, payment and segment.
 
     The order priority stands for the payment method and the customer's market segment
     for the segment. Lines without a known member form one group with a NULL member.
     """
+    folder = new_run_dir(spark, "sales-report")
+
     def lookup(table: str, key: str, *columns: str) -> DataFrame:
         return first_per_key(tables.read(spark, root, table).select(key, *columns), [key], columns)
 
+    def names(dimension: str, table: str, key: str, name: str) -> DataFrame:
+        return lookup(table, key, name).select(F.lit(dimension).alias("dimension"), F.col(key).cast("string").alias("member"),
+                                               F.col(name).alias("name"))
+
     price, discount = F.col("l_extendedprice").cast("decimal(18,2)"), F.col("l_discount").cast("decimal(6,2)")
+    parts, suppliers = (tables.read(spark, root, t).select(k).distinct() for t, k in (("part", "p_partkey"), ("supplier", "s_suppkey")))
     lines = (tables.read(spark, root, "lineitem")
              .select("l_orderkey", "l_partkey", "l_suppkey", F.round(price * (1 - discount), 2).alias("amount"))
              .join(lookup("orders", "o_orderkey", "o_custkey", "o_orderpriority"), F.expr("l_orderkey = o_orderkey"), "left")
              .join(lookup("customer", "c_custkey", "c_mktsegment"), F.expr("o_custkey = c_custkey"), "left")
-             .join(lookup("part", "p_partkey", "p_name"), F.expr("l_partkey = p_partkey"), "left")
-             .join(lookup("supplier", "s_suppkey", "s_name"), F.expr("l_suppkey = s_suppkey"), "left"))
-    members = [("product", "p_partkey", "p_name"), ("store", "s_suppkey", "s_name"),
-               ("payment", "o_orderpriority", "o_orderpriority"), ("segment", "c_mktsegment", "c_mktsegment")]
-    each = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(k).cast("string").alias("member"),
-                                       F.col(n).alias("member_name")) for d, k, n in members]))
-    sums = lines.select("amount", "o_custkey", each).groupBy("dimension", "member", "member_name").agg(
-        F.count(F.lit(1)).alias("transactions"), F.count("amount").alias("priced"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
-        F.count_distinct("o_custkey").alias("customers"))
-    sums = write_table(sums.withColumn("below", -F.col("revenue")), f"{new_run_dir(spark, 'sales-report')}/members")
+             .join(parts, F.expr("l_partkey = p_partkey"), "left").join(suppliers, F.expr("l_suppkey = s_suppkey"), "left"))
+    lines = write_table(lines.select("l_orderkey", "o_custkey", "p_partkey", "s_suppkey", "o_orderpriority", "c_mktsegment", "amount"),
+                        f"{folder}/lines")
+    named = names("product", "part", "p_partkey", "p_name").union(names("store", "supplier", "s_suppkey", "s_name"))
+    name = F.when(F.col("dimension").isin("product", "store"), F.col("name")).otherwise(F.col("member"))
+    sums = dimension_sums(lines).join(named, ["dimension", "member"], "left").withColumn("member_name", name).drop("name")
+    sums = write_table(sums.withColumn("below", -F.col("revenue")), f"{folder}/members")
     # Equal revenues share the first of their positions, counted from the start of the dimension.
     placed = dense_keys(sums.select("dimension", "below", "member"), ["dimension", "below", "member"], "place")
     firsts = placed.groupBy("dimension", "below").agg(F.min("place").alias("first"))

@@ -35,6 +35,18 @@ def test_sales_report_of_every_dimension(spark, tmp_path):
     }
 
 
+def test_sales_sums_with_as_many_tasks_as_lines_need(spark, capsys):
+    rows = [(i, i % 3 if i % 4 else None, i % 2, None, "HIGH", "TOOLS", Decimal(i)) for i in range(40)]
+    lines = spark.createDataFrame(rows, "l_orderkey long, o_custkey long, p_partkey long, s_suppkey long, o_orderpriority string, "
+                                        "c_mktsegment string, amount decimal(18,2)")
+    sums = warehouse.dimension_sums(lines, per_task=4)
+    sums.explain()
+    assert "hashpartitioning(o_custkey#" in (plan := capsys.readouterr().out) and ", 11), REPARTITION_BY_NUM" in plan
+    assert {(r.dimension, r.member): (r.transactions, r.priced, int(r.revenue), r.customers) for r in sums.collect()} == {
+        ("product", "0"): (20, 20, 380, 3), ("product", "1"): (20, 20, 400, 3), ("store", None): (40, 40, 780, 3),
+        ("payment", "HIGH"): (40, 40, 780, 3), ("segment", "TOOLS"): (40, 40, 780, 3)}
+
+
 def test_trip_metric_in_kilometres_and_euros(spark, tmp_path):
     spark.createDataFrame([(1, 1.0, 10.0), (1, 2.0, 20.0), (1, 4.0, 40.0), (1, 5.0, 1.0), (None, 1.0, 1.0), (1, 0.0, 1.0)],
                           "pickup_zip int, trip_distance double, fare_amount double").write.parquet(f"{tmp_path}/trips.parquet")
