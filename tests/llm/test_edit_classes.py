@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pyarrow as pa
+
 from quarry.llm import edit_classes, edit_fingerprint
+from quarry.session import passing_dir
 
 
 def test_classes_of_edited_copies(spark):
@@ -46,3 +50,20 @@ def test_edits_between_common_runs():
         assert edit_classes.distance(text, other) == apart
         assert not any(edit_classes.near(text, other, most) for most in range(apart))
         assert edit_classes.near(text, other, len(text) + len(other))
+
+
+def test_long_texts_are_walked_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(edit_fingerprint, "PIECE", 100)
+    texts = ["a" * 60] * 5 + ["b" * 350] + ["", "c"] * 10
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    found = [p.column("text").to_pylist() for p in edit_fingerprint.pieces(batch)]
+    assert sum(found, []) == texts
+    assert all(sum(map(len, p[:-1])) <= 100 for p in found)
+
+
+def test_passing_tables_are_removed(spark):
+    with passing_dir(spark, "test") as folder:
+        spark.range(3).write.parquet(f"{folder}/rows")
+        place = folder.removeprefix("file:")
+        assert os.path.isdir(place)
+    assert not os.path.exists(place)
