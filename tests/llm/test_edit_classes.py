@@ -6,6 +6,7 @@ import os
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from quarry.llm import edit_classes, edit_fingerprint
 from quarry.session import passing_dir
@@ -67,3 +68,24 @@ def test_passing_tables_are_removed(spark):
         place = folder.removeprefix("file:")
         assert os.path.isdir(place)
     assert not os.path.exists(place)
+
+
+def test_texts_that_only_begin_alike_stay_in_their_blocks(spark, monkeypatch):
+    monkeypatch.setattr(edit_classes, "BLOCK", 8)
+    rng = random.Random(8)
+    start = "".join(rng.choices("abcdefgh ", k=500))
+    texts = [start + "".join(rng.choices(rng.sample("abcdefghijklmnopqrstuvwxyz", 9), k=1500)) for _ in range(30)]
+    texts.append(texts[4][:1000] + "xyz" + texts[4][1010:])
+    rows = [(i, 0, i, 31, len(t), p, edit_fingerprint.grams(t, 2, edit_fingerprint.PAIR_BINS).astype("<u2").tobytes())
+            for i, (t, p) in enumerate(zip(texts, edit_fingerprint.fingerprints(texts), strict=True))]
+    table = spark.createDataFrame(rows, "set_key long, bucket long, root long, n long, n_chars long, fingerprint string, pairs binary")
+    pairs = edit_classes.block_pairs(table.select("set_key", "bucket", "root", "n"), table, 5).collect()
+    assert [(r.a, r.b) for r in pairs] == [(4, 30)]
+
+
+def test_slices_of_ids_keep_all_rows_in_order(spark):
+    ids = [*range(50), 7, 7, None, None]
+    parts = edit_fingerprint.id_slices(spark.createDataFrame([(i,) for i in ids], "id long"))
+    found = [[r.id for r in p.orderBy(F.desc_nulls_last("id")).collect()] for p in parts]
+    assert len(found) == edit_fingerprint.SLICES and all(found)
+    assert sum(found, []) == [*sorted(ids[:-2], reverse=True), None, None]
