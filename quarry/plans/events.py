dual_time_windows: shuffle typed order fields once per key

Symptom: the query shuffled several times more data than it reads.
Evidence: on 346,791 events it wrote 75 MB and read 112 MB of shuffle. The shuffle by event id carried the JSON payloads and was read twice, once for the orders and once for each order's first event.
Fix: other event types are left out in the scan, payloads are parsed before the shuffle by event id, and only the needed columns travel. A rank that keeps each order's first event within its partition before the shuffle replaces the self-join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 561 -> 328 s, shuffle 0.79 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 210 -> 126 MB; at 6 GB of input CPU 1892 -> 880 s, shuffle 4.80 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.13 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 543 -> 360 s, shuffle 0.79 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 210 -> 126 MB.

@@ -1,13 +1,16 @@
 """Webshop order-event jobs: validation, dead letters, the live summary and event-log reports.
 
 Events arrive at least once, so every job starts from one row per event id.
-Per-order checks are grouped aggregates joined back (never windows over a
-possibly hot key); per-store figures are hash aggregates with partial
+Per-order checks are grouped aggregates joined back, or ranks of which each
+partition passes on only the first, so a hot order id never gathers its rows in
+one task; per-store figures are hash aggregates with partial
 aggregation, which absorb the store that holds a large share of the log.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +36,13 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return tables.read(spark, root, "order_events")
 
 
-def validated(spark: SparkSession, root: str) -> DataFrame:
-    return validate_events(_events(spark, root))
+def validated(spark: SparkSession, root: str, valid_columns: Sequence[str] | None = None) -> DataFrame:
+    return validate_events(_events(spark, root), valid_columns=valid_columns)
 
 
-def valid_orders(spark: SparkSession, root: str) -> DataFrame:
-    return validated(spark, root).where("is_valid")
+def valid_orders(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Valid events with all columns, or with the named ones only, which shuffles far less."""
+    return validated(spark, root, columns) if columns else validated(spark, root).where("is_valid")
 
 
 def order_event_dedupe(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +106,7 @@ def late_event_log(spark: SparkSession, root: str) -> DataFrame:
 
 def dual_time_windows(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute order bins per store by event time and by processing time, in one aggregation."""
-    v = valid_orders(spark, root)
+    v = valid_orders(spark, root, "store_id", "quantity", "unit_price_eur", "event_time", "processed_at")
     bases = F.array(
         F.struct(F.lit("event_time").alias("time_basis"), epoch_bin("event_time", BIN_SECONDS).alias("window_start")),
         F.struct(F.lit("processing_time").alias("time_basis"),

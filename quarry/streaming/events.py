@@ -8,6 +8,8 @@ it sees with ``dropDuplicates`` state (copies are identical, so both agree).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,12 +83,20 @@ def parse_order_payload(events: DataFrame) -> DataFrame:
             .drop("__v", "__price"))
 
 
-def flag_repeated_orders(parsed: DataFrame) -> DataFrame:
+def flag_repeated_orders(parsed: DataFrame, drop: bool = False) -> DataFrame:
     """Mark a valid event whose order id an earlier valid event (by sequence) already created.
 
     The earliest sequence per order id is a grouped minimum (partial
     aggregation before the shuffle), joined back on the order id.
+    With ``drop``, such events are left out instead. That takes one shuffle and no join:
+    Spark applies ``rank = 1`` before the shuffle too, so an id with many events stays cheap.
     """
+    if drop:
+        # An event without a sequence is no repeat, so it gets a key of its own.
+        key = spread_null_key(F.when(F.col("is_valid") & F.col("event_sequence").isNotNull(), F.col("order_id")),
+                              F.col("event_id"))
+        rank = F.rank().over(Window.partitionBy("__key").orderBy("event_sequence"))
+        return parsed.withColumn("__key", key).withColumn("__rank", rank).where("__rank = 1").drop("__key", "__rank")
     first = (parsed.where("is_valid").groupBy(F.col("order_id").alias("__oid"))
              .agg(F.min("event_sequence").alias("__first_seq")))
     # Only valid events look up their order; the others (often the bulk of a log, with
@@ -98,8 +108,18 @@ def flag_repeated_orders(parsed: DataFrame) -> DataFrame:
             .withColumn("is_valid", F.col("reason").isNull()).drop("__key", "__oid", "__first_seq"))
 
 
-def validate_events(events: DataFrame, repeated_orders: bool = True) -> DataFrame:
-    """Deduplicate, parse and check every event; one row per event id with ``is_valid`` and ``reason``."""
+def validate_events(events: DataFrame, repeated_orders: bool = True, valid_columns: Sequence[str] | None = None) -> DataFrame:
+    """Deduplicate, parse and check every event; one row per event id with ``is_valid`` and ``reason``.
+
+    With ``valid_columns``, only valid events are returned, with these columns. Other event types are then
+    left out in the scan (all copies of an event have one type), and payloads are parsed before the shuffle
+    by event id, which carries the few typed fields instead of the JSON text.
+    """
+    if valid_columns is not None:
+        needed = dict.fromkeys(["event_id", "event_sequence", "is_valid", "order_id", *valid_columns])
+        created = parse_order_payload(events.where(F.col("event_type") == CREATED)).select(*needed)
+        valid = dedupe_events(created).where("is_valid")
+        return (flag_repeated_orders(valid, drop=True) if repeated_orders else valid).select(*valid_columns)
     parsed = parse_order_payload(dedupe_events(events))
     return flag_repeated_orders(parsed) if repeated_orders else parsed
 
