sales_net_of_cancellations: join orders and cancellations once, with few columns

Symptom: the query shuffled many times more data than it reads.
Evidence: on 346,791 events it wrote 76 MB and read 193 MB of shuffle. Whole events, payloads included, were shuffled by event id and read four times, and the join ran twice: for the stores and for the orphans.
Fix: valid orders travel with the needed columns only, cancellations are picked out in the scan, and one aggregation gives both the stores and the orphans, which are the group without a store. The table is now scanned twice, once per event type.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 632 -> 351 s, shuffle 0.77 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 202 -> 144 MB; at 6 GB of input CPU 2355 -> 828 s, shuffle 5.00 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.58 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 622 -> 322 s, shuffle 0.77 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 202 -> 144 MB.

@@ -146,30 +146,25 @@ def order_threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_net_of_cancellations(spark: SparkSession, root: str) -> DataFrame:
-    """Per-store sales net of cancellations, whichever arrives first; orphan cancellations in a NULL-store row."""
-    orders = valid_orders(spark, root).select(F.trim("order_id").alias("oid"), "store_id",
-                                               line_amount().alias("amount"))
-    parsed = parse_order_payload(dedupe_events(_events(spark, root)).where(F.col("event_type") == CANCELLED))
+    """Per-store sales net of cancellations, whichever arrives first; orphan cancellations in a NULL-store row.
+
+    Valid orders always name a store, so the group without one holds exactly the orphans.
+    """
+    orders = valid_orders(spark, root, "order_id", "store_id", "quantity", "unit_price_eur").select(
+        F.trim("order_id").alias("oid"), "store_id", line_amount().alias("amount"))
+    # All copies of an event have one type, so the others are left out before the shuffle by event id.
+    cancelled = _events(spark, root).where(F.col("event_type") == CANCELLED)
+    parsed = parse_order_payload(dedupe_events(cancelled.select("event_id", "event_sequence", "event_type", "payload")))
     cancels = (parsed.where(F.try_parse_json("payload").isNotNull() & F.col("order_id").isNotNull()
                             & (F.trim("order_id") != ""))
                .select(F.trim("order_id").alias("oid")).distinct().withColumn("cancelled", F.lit(True)))
-    j = orders.join(cancels, "oid", "full")
     zero = F.lit(0).cast("decimal(18,2)")
-    per_store = (j.where(F.col("store_id").isNotNull() | F.col("amount").isNotNull())
-                 .groupBy("store_id")
-                 .agg(F.count(F.lit(1)).alias("gross_orders"),
-                      F.count_if(F.coalesce("cancelled", F.lit(False))).alias("cancelled_orders"),
-                      F.sum("amount").cast("decimal(18,2)").alias("gross_amount"),
-                      F.sum(F.when(F.col("cancelled").isNull(), F.col("amount")).otherwise(zero))
-                      .cast("decimal(18,2)").alias("net_amount")))
-    per_store = per_store.withColumn("net_orders", F.col("gross_orders") - F.col("cancelled_orders"))
-    orphans = (j.where(F.col("amount").isNull() & F.col("store_id").isNull())
-               .agg(F.count(F.lit(1)).alias("cancelled_orders")).where("cancelled_orders > 0")
-               .select(F.lit(None).cast("string").alias("store_id"), F.lit(0).cast("bigint").alias("gross_orders"),
-                       "cancelled_orders", F.lit(0).cast("bigint").alias("net_orders"),
-                       zero.alias("gross_amount"), zero.alias("net_amount")))
-    cols = ["store_id", "gross_orders", "cancelled_orders", "net_orders", "gross_amount", "net_amount"]
-    return per_store.select(*cols).unionByName(orphans.select(*cols))
+    kept = F.col("cancelled").isNull()
+    amount = F.when(F.col("store_id").isNull(), zero).otherwise(F.col("amount"))
+    return (orders.join(cancels, "oid", "full").groupBy("store_id")
+            .agg(F.count("store_id").alias("gross_orders"), F.count("cancelled").alias("cancelled_orders"),
+                 F.count_if(kept).alias("net_orders"), F.sum(amount).cast("decimal(18,2)").alias("gross_amount"),
+                 F.sum(F.when(kept, F.col("amount")).otherwise(zero)).cast("decimal(18,2)").alias("net_amount")))
 
 
 def latest_store_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -57,3 +57,30 @@ def test_dual_time_windows_shuffles_each_order_once_per_key(spark, small):
     assert plan.count("Exchange hashpartitioning") == 3  # event id, order id, bin
     assert "Join" not in plan
     assert plan.count("WindowGroupLimit") == 2  # also before the shuffle, for an order id with many events
+
+
+def test_cancellations_count_once_and_orphans_stand_apart(spark, tmp_path):
+    new, gone = events.CREATED, events.CANCELLED
+    log = _log(spark, [
+        ("a", 1, gone, _order("o1")), ("b", 2, new, _order("o1")), ("b", 2, new, _order("o1")),  # cancelled before it came
+        ("c", 3, new, _order(" o2", quantity=2)), ("d", 4, gone, _order("o2 ")), ("e", 5, gone, _order("o2")),
+        ("f", 6, new, _order("o3", quantity=3)), ("g", 7, gone, "{"), ("h", 8, gone, _order(" ")), ("i", 9, gone, _order(None)),
+        ("j", 10, gone, _order("o8")), ("k", 11, gone, _order("o8")), ("l", 12, gone, _order("o9")),  # two orders that never came
+        ("m", 13, new, _order("o4", store_id="t")), ("n", 14, new, _order("o9", quantity=0)),
+    ])
+    log.write.parquet(f"{tmp_path}/order_events.parquet")
+    found = jobs.sales_net_of_cancellations(spark, str(tmp_path)).collect()
+    assert sorted((str(r[0]), *map(float, r[1:])) for r in found) == [
+        ("None", 0, 2, 0, 0, 0), ("s", 3, 2, 1, 15, 7.5), ("t", 1, 0, 1, 2.5, 2.5)]
+
+
+def test_no_events_give_no_net_sales(spark, tmp_path):
+    _log(spark, []).write.parquet(f"{tmp_path}/order_events.parquet")
+    assert jobs.sales_net_of_cancellations(spark, str(tmp_path)).collect() == []
+
+
+def test_net_sales_join_orders_and_cancellations_once(spark, small):
+    plan = _plan(jobs.sales_net_of_cancellations(spark, small))
+    assert plan.count("Join") == 1
+    assert plan.count("FileScan") == 2  # orders and cancellations, each with its filter
+    assert plan.count("Exchange hashpartitioning") == 6
