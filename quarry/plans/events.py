order_event_store_enrich: shuffle valid orders with only the columns they keep

Symptom: the query shuffled several times more data than it reads.
Evidence: on 346,791 events it wrote 71 MB and read 109 MB of shuffle. Whole events with their JSON payloads were shuffled by event id, read twice, and joined with each order's first event.
Fix: the query names the columns it returns, so only typed fields of possible orders are shuffled, once by event id and once by order id. How the store register is joined stays Spark's choice, by the register's size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 514 -> 311 s, shuffle 0.75 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 193 -> 151 MB; at 6 GB of input CPU 1858 -> 804 s, shuffle 4.61 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.96 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 496 -> 309 s, shuffle 0.75 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 193 -> 151 MB.

@@ -176,7 +176,7 @@ def latest_store_rows(spark: SparkSession, root: str) -> DataFrame:
 def order_event_store_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Valid order events with store name and region from the latest register row (kept when unknown)."""
     stores = latest_store_rows(spark, root).select("store_id", "store_name", "region")
-    v = valid_orders(spark, root)
+    v = valid_orders(spark, root, "event_id", "store_id", "order_id", "product_id", "quantity", "unit_price_eur", "event_time")
     return v.join(stores, "store_id", "left").select("event_id", "store_id", "store_name", "region", "order_id",
                                                      "product_id", "quantity", "unit_price_eur", "event_time")
 

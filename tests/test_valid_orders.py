@@ -84,3 +84,22 @@ def test_net_sales_join_orders_and_cancellations_once(spark, small):
     assert plan.count("Join") == 1
     assert plan.count("FileScan") == 2  # orders and cancellations, each with its filter
     assert plan.count("Exchange hashpartitioning") == 6
+
+
+def test_orders_get_the_latest_store_row_or_none(spark, tmp_path):
+    log = _log(spark, [("a", 1, events.CREATED, _order("o1")), ("a", 1, events.CREATED, _order("o1")),
+                       ("b", 2, events.CREATED, _order("o1", store_id="t")), ("c", 3, events.CREATED, _order("o2", store_id="S")),
+                       ("d", 4, events.CREATED, _order("o3", store_id="s ")), ("e", 5, events.CANCELLED, _order("o2"))])
+    log.write.parquet(f"{tmp_path}/order_events.parquet")
+    months = [("s", dt.date(2026, 1, 1), "old", "north"), ("s", dt.date(2026, 2, 1), "new", "south")]
+    (spark.createDataFrame(months, "store_id string, snapshot_month date, store_name string, region string")
+     .write.parquet(f"{tmp_path}/store_snapshots.parquet"))
+    found = jobs.order_event_store_enrich(spark, str(tmp_path)).collect()
+    assert sorted((r.event_id, r.store_id, r.store_name, r.region) for r in found) == [
+        ("a", "s", "new", "south"), ("c", "S", None, None), ("d", "s ", None, None)]
+
+
+def test_store_names_join_orders_shuffled_twice(spark, small):
+    plan = _plan(jobs.order_event_store_enrich(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 3  # event id, order id; store id of the register
+    assert plan.count("Join") == 1
